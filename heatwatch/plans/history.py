@@ -20,6 +20,43 @@ from heatwatch.plans import defaults
 from heatwatch.sources.tables import all_readings, archive_readings, read_archive, topic_readings
 
 
+
+# Reference SQL (DuckDB, over views named like the tables) restating three archive jobs.
+# ``c`` is the exact value in hundredths; means round half up to one decimal.
+SERIES_BATCH_TRENDS_SQL = """
+WITH r AS (
+  SELECT timestamp, CASE WHEN isfinite(temperature) THEN CAST(round(CAST(temperature AS DOUBLE) * 100) AS BIGINT) END AS c FROM temp_archive
+  WHERE timestamp IS NOT NULL AND machine_id IS NOT NULL AND temperature IS NOT NULL
+    AND timestamp BETWEEN 0 AND 253402300799
+)
+SELECT 'batch_trends' AS metric, 'fleet' AS series, (timestamp // 86400) * 86400000 AS ts_ms,
+       CASE WHEN count(c) = 0 THEN NULL ELSE sign(sum(c)) * ((2 * abs(sum(c)) + 10 * count(c)) // (20 * count(c))) / 10.0 END AS value
+FROM r GROUP BY timestamp // 86400
+"""
+
+MACHINE_TYPE_DAILY_TREND_SQL = """
+WITH r AS (
+  SELECT DATE '1970-01-01' + CAST(timestamp // 86400 AS INTEGER) AS date,
+         regexp_replace(machine_id, '_[0-9]+$', '') AS machine_type,
+         temperature, CASE WHEN isfinite(temperature) THEN CAST(round(CAST(temperature AS DOUBLE) * 100) AS BIGINT) END AS c
+  FROM temp_archive
+  WHERE timestamp IS NOT NULL AND machine_id IS NOT NULL AND temperature IS NOT NULL
+    AND timestamp BETWEEN 0 AND 253402300799
+)
+SELECT date, machine_type, count(*) AS readings,
+       count(*) FILTER (WHERE (temperature > CAST(80.0 AS FLOAT) OR isnan(temperature))) AS alerts,
+       CASE WHEN count(c) = 0 THEN NULL ELSE sign(sum(c)) * ((2 * abs(sum(c)) + 10 * count(c)) // (20 * count(c))) / 10.0 END AS avg_temp
+FROM r GROUP BY date, machine_type
+"""
+
+ARCHIVE_PARTITION_STATS_SQL = """
+SELECT year, month, day, count(*) AS rows,
+       count(*) FILTER (WHERE timestamp IS NULL OR machine_id IS NULL OR temperature IS NULL) AS incomplete,
+       count(DISTINCT machine_id) AS machines, min(timestamp) AS min_ts, max(timestamp) AS max_ts,
+       count(*) FILTER (WHERE (temperature > CAST(80.0 AS FLOAT) OR isnan(temperature))) AS alerts
+FROM temp_archive GROUP BY year, month, day
+"""
+
 def _complete_history(spark, data_dir, calendar_range=False) -> DataFrame:
     return complete(all_readings(spark, data_dir), calendar_range=calendar_range)
 

@@ -16,6 +16,17 @@ from heatwatch.sources.archive import backfill_alerts, compact_archive, current_
 from heatwatch.sources.tables import ARCHIVE, archive_readings, read_archive, read_archive_days, table_path
 
 
+
+# Reference SQL (DuckDB) for the range scan with its default days and the alert backfill.
+ARCHIVE_RANGE_SCAN_SQL = """
+SELECT timestamp, machine_id, temperature, date, year, month, day FROM temp_archive
+WHERE year * 10000 + month * 100 + day BETWEEN 20250501 AND 20250507
+"""
+
+ALERT_BACKFILL_SQL = """
+SELECT timestamp, machine_id, temperature FROM temp_archive WHERE (temperature > CAST(80.0 AS FLOAT) OR isnan(temperature))
+"""
+
 def archive_range_scan(spark: SparkSession, data_dir: str, first_day: dt.date = defaults.SCAN_FIRST_DAY, last_day: dt.date = defaults.SCAN_LAST_DAY) -> DataFrame:
     """Archive rows whose stored day lies in the range (partition-pruned on a day-partitioned archive)."""
     return read_archive_days(spark, table_path(data_dir, ARCHIVE), first_day, last_day)

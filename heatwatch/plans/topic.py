@@ -11,6 +11,20 @@ from heatwatch.plans import defaults
 from heatwatch.sources.tables import archive_readings, read_messages, topic_readings
 
 
+
+# Reference SQL (DuckDB) for the two jobs over raw topic records.
+TOPIC_OFFSETS_SUMMARY_SQL = """
+SELECT topic, "partition", count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(*) AS gaps, min(timestamp) AS first_time,
+       max(timestamp) AS last_time, count(*) FILTER (WHERE value IS NULL) AS tombstones
+FROM temp_messages GROUP BY topic, "partition"
+"""
+
+DUPLICATE_PAYLOADS_SQL = """
+SELECT value, count(*) AS copies, min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM temp_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2
+"""
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record as one reading with the fixed schema, keyed by partition/offset."""
     return topic_readings(spark, data_dir, keep=("partition", "offset"))
