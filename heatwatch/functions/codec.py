@@ -35,32 +35,31 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def decode_value(value: Column) -> Column:
-    """Parse a message value into a struct<timestamp, machine_id, temperature>."""
-    text = payload_text(value)
-    parsed = F.from_json(text, READING_SCHEMA)
-    # Only rows whose temperature came out NULL are parsed a second time, as text, to
-    # recognise a quoted bare "INF"; all other rows keep the single parse.
-    temperature = F.when(
-        parsed.temperature.isNull()
-        & (F.from_json(text, _TEMPERATURE_TEXT).temperature == F.lit(_UNSIGNED_INF)),
-        F.lit(float("inf")).cast("float"),
-    ).otherwise(parsed.temperature)
-    return F.struct(
-        parsed.timestamp.alias("timestamp"),
-        parsed.machine_id.alias("machine_id"),
-        temperature.alias("temperature"),
-    )
-
-
 def decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Messages (a ``value`` column, batch or stream) to readings.
 
     ``keep`` names message columns carried along, such as ``partition`` and ``offset``.
     One row out per row in; the three reading fields come last.
+
+    The payload is parsed exactly once per message. The parsed struct is emitted by a
+    one-element ``explode`` (one row out per row in): filters on the reading fields,
+    such as a completeness check, then stay above the parse. Through a plain projection
+    the optimizer would push them below it and substitute the parse expression into
+    every conjunct, parsing each payload once per conjunct.
     """
-    return messages.select(*keep, decode_value(F.col("value")).alias("_r")).select(
-        *keep, "_r.timestamp", "_r.machine_id", "_r.temperature"
+    text = messages.select(*keep, payload_text(F.col("value")).alias("_txt"))
+    parsed = text.select(*keep, F.explode(F.array(F.from_json(F.col("_txt"), READING_SCHEMA))).alias("_r"), "_txt")
+    # Only rows whose temperature came out NULL are parsed a second time, as text, to
+    # recognise a quoted bare "INF"; every other row keeps the single parse.
+    quoted_inf = F.from_json(F.col("_txt"), _TEMPERATURE_TEXT).temperature == F.lit(_UNSIGNED_INF)
+    temperature = F.when(F.col("_r.temperature").isNull() & quoted_inf, F.lit(float("inf")).cast("float")).otherwise(
+        F.col("_r.temperature")
+    )
+    return parsed.select(
+        *keep,
+        F.col("_r.timestamp").alias("timestamp"),
+        F.col("_r.machine_id").alias("machine_id"),
+        temperature.alias("temperature"),
     )
 
 

@@ -30,6 +30,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-distribute a small input that arrives in fewer splits than there are cores.
+
+    A table stored as one large row group is read by one task, and decoding its JSON
+    payloads would then use one core. Spreading it by its record key lets the decode
+    run on every core; an input large enough to have as many splits as cores (every
+    large table) is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records as a topic source delivers them (key, value, partition, offset, ...)."""
     return read_table(spark, data_dir, MESSAGES)
@@ -42,9 +56,10 @@ def topic_readings(spark: SparkSession, data_dir: str, keep=("partition", "offse
     """
     messages = read_messages(spark, data_dir)
     cols = [F.col(c).alias("arrival") if c == "timestamp" else F.col(c) for c in keep]
-    renamed = messages.select(*cols, "value")
+    keys = [c for c in ("partition", "offset") if c not in keep]
+    spread_out = spread(messages.select(*keys, *cols, "value"), ["partition", "offset"])
     keep_names = tuple("arrival" if c == "timestamp" else c for c in keep)
-    return decode(renamed, keep=keep_names)
+    return decode(spread_out, keep=keep_names)
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
