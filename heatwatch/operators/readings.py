@@ -45,3 +45,21 @@ def latest_of(ts: Column, temperature: Column) -> Column:
     the same answer for any arrival order or partitioning.
     """
     return F.max(F.struct(ts.alias("ts"), temperature.alias("temperature")))
+
+
+def latest_alert_code(ts: Column, temperature: Column, threshold: float = DEFAULT_THRESHOLD) -> Column:
+    """Aggregate: encodes whether the latest reading is an alert, as ``max(2 * ts + alert)``.
+
+    The latest reading has the greatest timestamp and, among equal timestamps, the
+    highest temperature (NaN highest). Being an alert only grows with temperature, so
+    the latest reading alerts exactly when some reading at the greatest timestamp does,
+    which is what the maximum of ``2 * ts + alert`` records. Unlike a maximum over a
+    struct it is a fixed-width value, so Spark uses a hash aggregate. Timestamps must lie
+    within +-2**62 (every caller restricts them to a calendar range first).
+    """
+    return F.max(ts * F.lit(2) + is_alert(temperature, threshold).cast("bigint"))
+
+
+def latest_is_alert(code: Column) -> Column:
+    """Decode :func:`latest_alert_code`."""
+    return F.pmod(code, F.lit(2)) == F.lit(1)

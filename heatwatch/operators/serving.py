@@ -15,7 +15,7 @@ from heatwatch.functions.bands import ALERT_STEPS, CURVE_STEPS, GAUGE_STEPS, ban
 from heatwatch.functions.calendar import SECONDS_PER_DAY, event_date, utc_iso_seconds
 from heatwatch.functions.exact import DEFAULT_THRESHOLD, cents, is_alert, mean_1dp, round_1dp
 from heatwatch.operators.readings import alerts as alert_filter
-from heatwatch.operators.readings import in_range, latest_of
+from heatwatch.operators.readings import in_range, latest_alert_code, latest_is_alert, latest_of
 
 # Page size rules of the alert list: the default limit and the hard cap.
 ALERT_LIMIT_DEFAULT = 100
@@ -92,9 +92,10 @@ def alert_count_panel(readings: DataFrame, start: int, end: int, threshold: floa
 def snapshot_parts(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD, keys=()) -> DataFrame:
     """Per ``keys`` group: alerts, cent sum/count, maximum and the sorted critical ids.
 
-    Two aggregation levels: per (keys, machine) first, whose rows carry each machine's
-    latest reading and partial sums, then per keys. The id list therefore grows with
-    the number of machines, not with the number of readings.
+    Two aggregation levels: per (keys, machine) first, whose rows carry whether each
+    machine's latest reading alerts and its partial sums, then per keys. The id list
+    therefore grows with the number of machines, not with the number of readings.
+    Both levels are fixed-width hash aggregates. ``readings`` lie in a time window.
     """
     c = cents(F.col("temperature"))
     per_machine = readings.groupBy(*keys, "machine_id").agg(
@@ -102,9 +103,9 @@ def snapshot_parts(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD, ke
         F.sum(c).alias("_sum"),
         F.count(c).alias("_n"),
         F.max(c).alias("_max"),
-        latest_of(F.col("timestamp"), F.col("temperature")).alias("_l"),
+        latest_alert_code(F.col("timestamp"), F.col("temperature"), threshold).alias("_l"),
     )
-    crit = is_alert(F.col("_l.temperature"), threshold)
+    crit = latest_is_alert(F.col("_l"))
     return per_machine.groupBy(*keys).agg(
         F.sum("_alerts").alias("total_alerts"),
         F.sum("_sum").alias("_sum"),
