@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from heatwatch.functions.bands import ALERT_STEPS, CURVE_STEPS, GAUGE_STEPS, band
 from heatwatch.functions.calendar import SECONDS_PER_DAY, event_date, utc_iso_seconds
 from heatwatch.functions.exact import DEFAULT_THRESHOLD, cents, is_alert, mean_1dp, round_1dp
+from heatwatch.operators.ranking import global_rank
 from heatwatch.operators.readings import alerts as alert_filter
 from heatwatch.operators.readings import in_range, latest_alert_code, latest_is_alert, latest_of
 
@@ -70,17 +71,12 @@ def latest_per_machine(readings: DataFrame) -> DataFrame:
 def critical_machines(readings: DataFrame, start: int, end: int, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Machines whose latest reading in the range is above the threshold, hottest first.
 
-    The ranking is over one row per critical machine (already aggregated).
+    Ranked over one row per critical machine, without gathering them into one task.
     """
     latest = latest_per_machine(in_range(readings, start, end))
     hot = latest.where(is_alert(F.col("temperature"), threshold))
-    w = Window.orderBy(F.col("temperature").desc(), F.col("machine_id").asc())
-    return hot.select(
-        F.row_number().over(w).cast("int").alias("rank"),
-        "machine_id",
-        "temperature",
-        band(F.col("temperature"), GAUGE_STEPS).alias("band"),
-    )
+    ranked = global_rank(hot, [F.col("temperature").desc(), F.col("machine_id").asc()])
+    return ranked.select("rank", "machine_id", "temperature", band(F.col("temperature"), GAUGE_STEPS).alias("band"))
 
 
 def alert_count_panel(readings: DataFrame, start: int, end: int, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
