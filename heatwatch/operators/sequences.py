@@ -22,6 +22,13 @@ from heatwatch.functions.exact import DEFAULT_THRESHOLD, is_alert, is_finite
 DEFAULT_CHUNK_S = 3600
 
 
+def chunk_seconds(rows: int, span_s: int, target_rows: int = 2_000_000, hot_share: float = 1 / 3, max_s: int = DEFAULT_CHUNK_S) -> int:
+    """Chunk width that keeps one (machine, chunk) window near ``target_rows`` rows even
+    if a single machine sent ``hot_share`` of all ``rows`` evenly over ``span_s``."""
+    hot_rate = max(rows * hot_share, 1) / max(span_s, 1)
+    return int(max(1, min(max_s, target_rows // max(hot_rate, 1e-9))))
+
+
 def _chunked(readings: DataFrame, chunk_s: int, threshold: float) -> DataFrame:
     return readings.select(
         "machine_id",

@@ -17,7 +17,7 @@ from heatwatch.operators import sequences, series, stats
 from heatwatch.operators.readings import alerts, complete
 from heatwatch.operators.serving import history_panel, latest_per_machine
 from heatwatch.plans import defaults
-from heatwatch.sources.tables import all_readings, archive_readings, read_archive, topic_readings
+from heatwatch.sources.tables import all_readings, archive_readings, read_archive, read_messages, topic_readings
 
 
 
@@ -129,13 +129,34 @@ def unified_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def overheat_episodes(spark: SparkSession, data_dir: str, chunk_s: int = sequences.DEFAULT_CHUNK_S) -> DataFrame:
-    """Runs of consecutive alerting readings per machine over all history."""
+def _volume(spark: SparkSession, data_dir: str, with_archive: bool) -> tuple[int, int]:
+    """(rows, seconds spanned) of the inputs, from cheap column aggregates (no decoding)."""
+    topic = read_messages(spark, data_dir).agg(
+        F.count(F.lit(1)).alias("n"), F.unix_seconds(F.min("timestamp")).alias("lo"), F.unix_seconds(F.max("timestamp")).alias("hi")
+    ).first()
+    rows, lo, hi = topic["n"], topic["lo"], topic["hi"]
+    if with_archive:
+        arch = read_archive(spark, data_dir).agg(F.count(F.lit(1)).alias("n"), F.unix_seconds(F.min("date")).alias("lo")).first()
+        rows += arch["n"]
+        lo = min(x for x in (lo, arch["lo"]) if x is not None) if (lo is not None or arch["lo"] is not None) else None
+    span = (hi - lo) if (lo is not None and hi is not None) else 86400
+    return rows, max(span, 1)
+
+
+def overheat_episodes(spark: SparkSession, data_dir: str, chunk_s: int | None = None) -> DataFrame:
+    """Runs of consecutive alerting readings per machine over all history.
+
+    The chunk width follows the data volume (see ``sequences.chunk_seconds``) unless given.
+    """
+    if chunk_s is None:
+        chunk_s = sequences.chunk_seconds(*_volume(spark, data_dir, with_archive=True))
     return sequences.overheat_episodes(_complete_history(spark, data_dir, calendar_range=True), chunk_s=chunk_s)
 
 
-def machine_status_changes(spark: SparkSession, data_dir: str, chunk_s: int = sequences.DEFAULT_CHUNK_S) -> DataFrame:
+def machine_status_changes(spark: SparkSession, data_dir: str, chunk_s: int | None = None) -> DataFrame:
     """Moments when a machine turns critical or recovers (decoded topic)."""
+    if chunk_s is None:
+        chunk_s = sequences.chunk_seconds(*_volume(spark, data_dir, with_archive=False))
     return sequences.status_changes(complete(topic_readings(spark, data_dir, keep=())), chunk_s=chunk_s)
 
 

@@ -74,3 +74,13 @@ def test_odd_tables_match_direct_scan(spark, odd_dir, chunk_s):
     got = rows_multiset(overheat_episodes(df, chunk_s=chunk_s), cols)
     assert got == rows_multiset([dict(zip(cols, r)) for r in exp_eps])
     df.unpersist()
+
+
+def test_chunk_width_follows_volume():
+    from heatwatch.operators.sequences import chunk_seconds
+
+    # Small tables keep hour-long chunks; at 6e12 rows over 70 days, with a third on one
+    # machine (about 3.3e5 rows a second), a 6-second chunk holds about 2e6 rows.
+    assert chunk_seconds(464_588, 7 * 86400) == 3600
+    assert chunk_seconds(6 * 10**12, 70 * 86400) == 6
+    assert chunk_seconds(10**10, 7 * 86400) == 362
