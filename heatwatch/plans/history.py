@@ -17,6 +17,8 @@ from heatwatch.operators import sequences, series, stats
 from heatwatch.operators.readings import alerts, complete
 from heatwatch.operators.serving import history_panel, latest_per_machine
 from heatwatch.plans import defaults
+from heatwatch.session import fresh_dir
+from heatwatch.sources.archive import write_rollup
 from heatwatch.sources.tables import all_readings, archive_readings, read_archive, read_messages, topic_readings
 
 
@@ -86,9 +88,15 @@ def daily_machine_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.daily_machine_stats(_complete_history(spark, data_dir, calendar_range=True))
 
 
-def hourly_machine_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per machine and hour: readings, alerts, mean, minimum and maximum."""
-    return stats.hourly_machine_rollup(_complete_history(spark, data_dir, calendar_range=True))
+def hourly_machine_rollup(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Per machine and hour: readings, alerts, mean, minimum and maximum.
+
+    The rollup is written as a table partitioned by day (to ``table_path``, or a new
+    folder under the shared folder) and read back.
+    """
+    path = table_path or fresh_dir(spark, "hourly-rollup")
+    write_rollup(stats.hourly_machine_rollup(_complete_history(spark, data_dir, calendar_range=True)), path)
+    return spark.read.parquet(path).select("machine_id", "hour_start", "readings", "alerts", "avg_temp", "min_temp", "max_temp")
 
 
 def machine_type_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:

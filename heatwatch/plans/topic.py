@@ -8,6 +8,8 @@ from heatwatch.functions.calendar import with_calendar
 from heatwatch.operators import quality
 from heatwatch.operators.readings import alerts, in_range, with_bands
 from heatwatch.plans import defaults
+from heatwatch.session import fresh_dir
+from heatwatch.sources.archive import route_validated
 from heatwatch.sources.tables import archive_readings, read_messages, topic_readings
 
 
@@ -52,11 +54,17 @@ def temperature_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's decoded reading with ``valid`` and the first rule it breaks."""
-    return quality.validate(decode_messages(spark, data_dir)).select(
-        "partition", "offset", "timestamp", "machine_id", "temperature", "valid", "reason"
-    )
+def validate_readings(spark: SparkSession, data_dir: str, archive_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
+    """Each record's decoded reading with ``valid`` and the first rule it breaks.
+
+    Valid readings are written onward to the archive (day-partitioned) and invalid
+    records, with their raw value, partition, offset and reason, to a quarantine folder
+    (by default new folders under the shared folder). Returns the validation table.
+    """
+    run = None if (archive_path and quarantine_path) else fresh_dir(spark, "validated")
+    checked = quality.validate(topic_readings(spark, data_dir, keep=("partition", "offset", "value")))
+    route_validated(checked, archive_path or f"{run}/archive", quarantine_path or f"{run}/quarantine")
+    return checked.select("partition", "offset", "timestamp", "machine_id", "temperature", "valid", "reason")
 
 
 def decode_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -222,3 +222,14 @@ def route_validated(validated: DataFrame, archive_path: str, quarantine_path: st
         )
     finally:
         validated.unpersist()
+
+
+def write_rollup(rollup: DataFrame, path: str) -> None:
+    """Store an hourly rollup as a table partitioned by its UTC day (``day`` DATE).
+
+    Rows are range-partitioned by (day, machine) before writing: each day partition gets
+    few files, and a day too large for one task is split between several.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("hour_start") / 86400).cast("int"))
+    laid_out = rollup.withColumn("day", day).repartitionByRange("day", "machine_id")
+    laid_out.write.mode("append").partitionBy("day").parquet(path)

@@ -57,7 +57,8 @@ def topic_readings(spark: SparkSession, data_dir: str, keep=("partition", "offse
     messages = read_messages(spark, data_dir)
     cols = [F.col(c).alias("arrival") if c == "timestamp" else F.col(c) for c in keep]
     keys = [c for c in ("partition", "offset") if c not in keep]
-    spread_out = spread(messages.select(*keys, *cols, "value"), ["partition", "offset"])
+    payload = [] if "value" in keep else ["value"]
+    spread_out = spread(messages.select(*keys, *cols, *payload), ["partition", "offset"])
     keep_names = tuple("arrival" if c == "timestamp" else c for c in keep)
     return decode(spread_out, keep=keep_names)
 
