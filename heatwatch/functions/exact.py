@@ -59,12 +59,12 @@ def ratio_half_up(numerator: Column, denominator: Column, scale: int) -> Column:
 
 def mean_1dp(sum_cents: Column, count: Column) -> Column:
     """Mean of exact two-decimal values from their cent sum and count, to one decimal."""
-    return ratio_half_up(sum_cents, count * F.lit(100), 1)
+    return ratio_half_up(sum_cents, count.cast("decimal(38,0)") * F.lit(100), 1)
 
 
 def percent_2dp(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` rounded half up to two decimals."""
-    return ratio_half_up(part * F.lit(100), whole, 2)
+    return ratio_half_up(part.cast("decimal(38,0)") * F.lit(100), whole, 2)
 
 
 def cents_to_double(c: Column) -> Column:

@@ -51,6 +51,30 @@ SELECT date, machine_type, count(*) AS readings,
 FROM r GROUP BY date, machine_type
 """
 
+# The seven days ending 2025-05-31 (the default), with their unweighted mean.
+HISTORY_TREND_PANEL_SQL = """
+WITH days AS (SELECT DATE '2025-05-25' + CAST(i AS INTEGER) AS date FROM range(7) t(i)),
+r AS (
+  SELECT DATE '1970-01-01' + CAST(timestamp // 86400 AS INTEGER) AS date,
+         CASE WHEN isfinite(temperature) THEN CAST(round(CAST(temperature AS DOUBLE) * 100) AS BIGINT) END AS c
+  FROM temp_archive
+  WHERE timestamp IS NOT NULL AND machine_id IS NOT NULL AND temperature IS NOT NULL
+    AND timestamp BETWEEN 1748131200 AND 1748735999
+),
+m AS (
+  SELECT date, CASE WHEN count(c) = 0 THEN NULL
+                    ELSE sign(sum(c)) * ((2 * abs(sum(c)) + 10 * count(c)) // (20 * count(c))) / 10.0 END AS avg_temp
+  FROM r GROUP BY date
+),
+t AS (SELECT days.date, m.avg_temp FROM days LEFT JOIN m USING (date)),
+p AS (
+  SELECT sum(CAST(round(avg_temp * 10) AS BIGINT)) AS s, count(avg_temp) AS n FROM t
+)
+SELECT t.date, t.avg_temp,
+       CASE WHEN p.n = 0 THEN NULL ELSE sign(p.s) * ((2 * abs(p.s) + p.n) // (2 * p.n)) / 10.0 END AS period_mean
+FROM t, p
+"""
+
 ARCHIVE_PARTITION_STATS_SQL = """
 SELECT year, month, day, count(*) AS rows,
        count(*) FILTER (WHERE timestamp IS NULL OR machine_id IS NULL OR temperature IS NULL) AS incomplete,

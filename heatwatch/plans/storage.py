@@ -23,6 +23,17 @@ SELECT timestamp, machine_id, temperature, date, year, month, day FROM temp_arch
 WHERE year * 10000 + month * 100 + day BETWEEN 20250501 AND 20250507
 """
 
+# Compaction changes files, never rows: the answer is the archive itself.
+ARCHIVE_COMPACTION_SQL = """
+SELECT timestamp, machine_id, temperature, date, year, month, day FROM temp_archive
+"""
+
+# A lossless round trip gives back every triple as often as it went in.
+WIRE_ROUNDTRIP_SQL = """
+SELECT timestamp, machine_id, temperature, count(*) AS copies_in, count(*) AS copies_out
+FROM temp_archive GROUP BY timestamp, machine_id, temperature
+"""
+
 ALERT_BACKFILL_SQL = """
 SELECT timestamp, machine_id, temperature FROM temp_archive WHERE (temperature > CAST(80.0 AS FLOAT) OR isnan(temperature))
 """
