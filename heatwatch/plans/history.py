@@ -16,7 +16,7 @@ from heatwatch.functions.exact import cents, mean_1dp
 from heatwatch.operators import sequences, series, stats
 from heatwatch.operators.readings import alerts, complete
 from heatwatch.operators.serving import history_panel, latest_per_machine
-from heatwatch.plans import defaults
+from heatwatch.plans import defaults, topic
 from heatwatch.session import fresh_dir
 from heatwatch.sources.archive import write_rollup
 from heatwatch.sources.tables import all_readings, archive_readings, read_archive, read_messages, topic_readings
@@ -252,3 +252,113 @@ def _day_sums(readings: DataFrame, prefix: str) -> DataFrame:
     return readings.groupBy(event_date(F.col("timestamp")).alias("date")).agg(
         F.sum(c).alias(f"{prefix}_s"), F.count(c).alias(f"{prefix}_n")
     )
+
+
+# Reference SQL for the jobs over archive plus decoded topic (DuckDB).
+_HISTORY = f"""SELECT timestamp, machine_id, temperature FROM temp_archive
+UNION ALL SELECT timestamp, machine_id, temperature FROM ({topic.DECODED_TOPIC_SQL})"""
+_COMPLETE = f"SELECT *, {topic.SQL_CENTS} AS ct FROM ({_HISTORY}) WHERE {topic.SQL_COMPLETE}"
+_COMPLETE_CAL = f"{_COMPLETE} AND {topic.SQL_IN_CALENDAR}"
+_LATEST_ORDER = "ORDER BY timestamp DESC, temperature DESC"
+
+MACHINE_STATS_SQL = f"""
+WITH c AS ({_COMPLETE}),
+l AS (SELECT machine_id, temperature AS last_temp, timestamp AS last_ts FROM c
+      QUALIFY row_number() OVER (PARTITION BY machine_id {_LATEST_ORDER}) = 1),
+a AS (SELECT machine_id, count(*) AS readings, {topic.sql_mean("ct")} AS mean_temp, max(ct) / 100.0 AS max_temp
+      FROM c GROUP BY machine_id)
+SELECT a.machine_id, readings, mean_temp, max_temp, last_temp, last_ts FROM a JOIN l USING (machine_id)
+"""
+
+ALERT_SHARE_MACHINE_SQL = f"""
+WITH a AS (SELECT machine_id, count(*) AS alerts FROM ({_COMPLETE}) WHERE {topic.SQL_ALERT} GROUP BY machine_id)
+SELECT machine_id, alerts, {topic.sql_percent("alerts", "(SELECT sum(alerts) FROM a)")} AS percent FROM a
+"""
+
+ALERT_SHARE_TYPE_SQL = f"""
+WITH a AS (SELECT regexp_replace(machine_id, '_[0-9]+$', '') AS machine_type, count(*) AS alerts
+           FROM ({_COMPLETE}) WHERE {topic.SQL_ALERT} GROUP BY 1)
+SELECT machine_type, alerts, {topic.sql_percent("alerts", "(SELECT sum(alerts) FROM a)")} AS percent FROM a
+"""
+
+ALERT_SHARE_DAILY_SQL = f"""
+WITH a AS (SELECT {topic.SQL_EVENT_DATE} AS date, machine_id, count(*) AS alerts
+           FROM ({_COMPLETE_CAL}) WHERE {topic.SQL_ALERT} GROUP BY 1, 2),
+t AS (SELECT date, sum(alerts) AS total FROM a GROUP BY date)
+SELECT a.date, machine_id, alerts, {topic.sql_percent("alerts", "total")} AS percent FROM a JOIN t USING (date)
+"""
+
+DAILY_MACHINE_STATS_SQL = f"""
+WITH c AS (SELECT *, {topic.SQL_EVENT_DATE} AS date FROM ({_COMPLETE_CAL})),
+l AS (SELECT machine_id, date, temperature AS last_temp FROM c
+      QUALIFY row_number() OVER (PARTITION BY machine_id, date {_LATEST_ORDER}) = 1),
+a AS (SELECT machine_id, date, count(*) AS readings, count(*) FILTER (WHERE {topic.SQL_ALERT}) AS alerts,
+             {topic.sql_mean("ct")} AS avg_temp, max(ct) / 100.0 AS max_temp FROM c GROUP BY machine_id, date)
+SELECT a.machine_id, a.date, readings, alerts, avg_temp, max_temp, last_temp FROM a JOIN l USING (machine_id, date)
+"""
+
+HOURLY_MACHINE_ROLLUP_SQL = f"""
+SELECT machine_id, timestamp // 3600 * 3600 AS hour_start, count(*) AS readings,
+       count(*) FILTER (WHERE {topic.SQL_ALERT}) AS alerts, {topic.sql_mean("ct")} AS avg_temp,
+       min(ct) / 100.0 AS min_temp, max(ct) / 100.0 AS max_temp
+FROM ({_COMPLETE_CAL}) GROUP BY machine_id, timestamp // 3600
+"""
+
+LATEST_READINGS_SQL = f"""
+SELECT machine_id, timestamp AS latest_ts, temperature AS latest_temp, {topic.SQL_ALERT} AS critical
+FROM ({_COMPLETE_CAL}) QUALIFY row_number() OVER (PARTITION BY machine_id {_LATEST_ORDER}) = 1
+"""
+
+SERIES_TEMPERATURE_SQL = f"""
+SELECT 'temperature' AS metric, machine_id AS series, timestamp // 60 * 60000 AS ts_ms, {topic.sql_mean("ct")} AS value
+FROM ({_COMPLETE_CAL}) GROUP BY machine_id, timestamp // 60
+"""
+
+SERIES_ALERTS_SQL = f"""
+SELECT 'alerts' AS metric, 'fleet' AS series, timestamp // 60 * 60000 AS ts_ms, CAST(count(*) AS DOUBLE) AS value
+FROM ({_COMPLETE_CAL}) WHERE {topic.SQL_ALERT} GROUP BY timestamp // 60
+"""
+
+SERIES_MACHINE_STATUS_SQL = f"""
+SELECT 'machine_status' AS metric, machine_id AS series, timestamp // 60 * 60000 AS ts_ms,
+       CASE WHEN {topic.SQL_ALERT} THEN 1.0 ELSE 0.0 END AS value
+FROM ({_COMPLETE_CAL}) QUALIFY row_number() OVER (PARTITION BY machine_id, timestamp // 60 {_LATEST_ORDER}) = 1
+"""
+
+MACHINE_STATUS_CHANGES_SQL = f"""
+WITH r AS (
+  SELECT machine_id, timestamp, temperature, {topic.SQL_ALERT} AS critical,
+         lag({topic.SQL_ALERT}) OVER (PARTITION BY machine_id ORDER BY timestamp, temperature) AS prev
+  FROM ({topic.DECODED_TOPIC_SQL}) WHERE {topic.SQL_COMPLETE}
+)
+SELECT machine_id, timestamp, temperature, critical FROM r WHERE critical != coalesce(prev, false)
+"""
+
+OVERHEAT_EPISODES_SQL = f"""
+WITH r AS (
+  SELECT machine_id, timestamp, temperature, {topic.SQL_ALERT} AS hot,
+         sum(CASE WHEN {topic.SQL_ALERT} THEN 0 ELSE 1 END) OVER (
+           PARTITION BY machine_id ORDER BY timestamp, temperature ROWS UNBOUNDED PRECEDING) AS grp
+  FROM ({_COMPLETE_CAL})
+)
+SELECT machine_id, min(timestamp) AS start_ts, max(timestamp) AS end_ts, count(*) AS readings,
+       max(CASE WHEN isfinite(temperature) THEN temperature END) AS peak_temp
+FROM r WHERE hot GROUP BY machine_id, grp
+"""
+
+TREND_RESTATEMENT_SQL = f"""
+WITH late AS (
+  SELECT {topic.SQL_EVENT_DATE} AS date, {topic.SQL_CENTS} AS ct FROM ({topic.DECODED_TOPIC_SQL})
+  WHERE {topic.SQL_COMPLETE} AND timestamp BETWEEN 0 AND 1748735999
+),
+arch AS (
+  SELECT {topic.SQL_EVENT_DATE} AS date, {topic.SQL_CENTS} AS ct FROM temp_archive
+  WHERE {topic.SQL_COMPLETE} AND timestamp BETWEEN 0 AND 1748735999
+),
+days AS (SELECT date, count(*) AS late_rows FROM late GROUP BY date),
+a AS (SELECT date, ct FROM arch WHERE date IN (SELECT date FROM days)),
+b AS (SELECT date, ct FROM a UNION ALL SELECT date, ct FROM late),
+am AS (SELECT date, {topic.sql_mean("ct")} AS archived_avg FROM a GROUP BY date),
+bm AS (SELECT date, {topic.sql_mean("ct")} AS restated_avg FROM b GROUP BY date)
+SELECT days.date, late_rows, archived_avg, restated_avg FROM days LEFT JOIN am USING (date) LEFT JOIN bm USING (date)
+"""

@@ -26,7 +26,7 @@ from heatwatch.operators.serving import (
     recent_alerts,
     snapshot_history,
 )
-from heatwatch.plans import defaults
+from heatwatch.plans import defaults, topic
 from heatwatch.sources.tables import all_readings, topic_readings
 
 
@@ -116,3 +116,88 @@ def temperature_curve_panel(spark: SparkSession, data_dir: str, start: int = def
 def alert_distribution_panel(spark: SparkSession, data_dir: str, start: int = defaults.RANGE_START, end: int = defaults.RANGE_END) -> DataFrame:
     """Pie: alert count and percent of all alerts per machine in the range."""
     return stats.alert_share(alerts(in_range(_topic(spark, data_dir), start, end)))
+
+
+# Reference SQL for the default answers (DuckDB). The clock is 2025-06-07T23:59:59Z and
+# the panels' range the hour ending then.
+_TOPIC_COMPLETE = f"SELECT *, {topic.SQL_CENTS} AS ct FROM ({topic.DECODED_TOPIC_SQL}) WHERE {topic.SQL_COMPLETE}"
+_IN_RANGE = f"{_TOPIC_COMPLETE} AND timestamp BETWEEN 1749337200 AND 1749340799"
+_ALERT_ORDER = "ORDER BY timestamp DESC, machine_id ASC, temperature DESC"
+
+ALERTS_ENDPOINT_SQL = f"""
+WITH a AS (
+  SELECT timestamp, machine_id, temperature FROM ({_TOPIC_COMPLETE})
+  WHERE {topic.SQL_ALERT} AND timestamp <= 1749340799 {_ALERT_ORDER} LIMIT 20
+)
+SELECT CAST(row_number() OVER ({_ALERT_ORDER}) AS INTEGER) AS rank, timestamp, machine_id, temperature,
+       CAST(count(*) OVER () AS INTEGER) AS count
+FROM a
+"""
+
+CRITICAL_ALERTS_PANEL_SQL = f"""
+SELECT count(*) AS alerts,
+       CASE WHEN count(*) >= 10 THEN 'red' WHEN count(*) >= 5 THEN 'yellow' ELSE 'green' END AS band
+FROM ({_IN_RANGE}) WHERE {topic.SQL_ALERT}
+"""
+
+CRITICAL_MACHINES_PANEL_SQL = f"""
+WITH l AS (
+  SELECT machine_id, temperature FROM ({_IN_RANGE})
+  QUALIFY row_number() OVER (PARTITION BY machine_id ORDER BY timestamp DESC, temperature DESC) = 1
+)
+SELECT CAST(row_number() OVER (ORDER BY temperature DESC, machine_id ASC) AS INTEGER) AS rank, machine_id, temperature,
+       'red' AS band
+FROM l WHERE {topic.SQL_ALERT}
+"""
+
+TEMPERATURE_CURVE_PANEL_SQL = f"""
+WITH p AS (
+  SELECT machine_id, timestamp // 60 * 60000 AS ts_ms, {topic.sql_mean("ct")} AS value
+  FROM ({_IN_RANGE}) GROUP BY machine_id, timestamp // 60
+)
+SELECT machine_id, ts_ms, value,
+       CASE WHEN value IS NULL THEN NULL WHEN value >= 80 THEN 'red' WHEN value >= 75 THEN 'orange' ELSE 'green' END AS band
+FROM p
+"""
+
+ALERT_DISTRIBUTION_PANEL_SQL = f"""
+WITH a AS (SELECT machine_id, count(*) AS alerts FROM ({_IN_RANGE}) WHERE {topic.SQL_ALERT} GROUP BY machine_id)
+SELECT machine_id, alerts, {topic.sql_percent("alerts", "(SELECT sum(alerts) FROM a)")} AS percent FROM a
+"""
+
+BATCH_TRENDS_ENDPOINT_SQL = f"""
+WITH r AS (
+  SELECT {topic.SQL_EVENT_DATE} AS date, {topic.SQL_CENTS} AS ct FROM (
+    SELECT timestamp, machine_id, temperature FROM temp_archive
+    UNION ALL SELECT timestamp, machine_id, temperature FROM ({topic.DECODED_TOPIC_SQL})
+  ) WHERE {topic.SQL_COMPLETE} AND timestamp BETWEEN 1748736000 AND 1749340799
+),
+m AS (SELECT date, {topic.sql_mean("ct")} AS avg_temp FROM r GROUP BY date),
+cal AS (SELECT CAST(i + 1 AS INTEGER) AS rank, DATE '2025-06-07' - CAST(i AS INTEGER) AS date FROM range(7) t(i))
+SELECT rank, strftime(cal.date, '%Y-%m-%d') AS date, avg_temp FROM cal LEFT JOIN m USING (date)
+"""
+
+REALTIME_METRICS_ENDPOINT_SQL = f"""
+WITH w AS (SELECT * FROM ({_TOPIC_COMPLETE}) WHERE timestamp BETWEEN 1749337200 AND 1749340799),
+l AS (SELECT machine_id, {topic.SQL_ALERT} AS crit FROM w
+      QUALIFY row_number() OVER (PARTITION BY machine_id ORDER BY timestamp DESC, temperature DESC) = 1)
+SELECT (SELECT count(*) FROM w WHERE {topic.SQL_ALERT}) AS total_alerts,
+       coalesce((SELECT list_sort(list(machine_id)) FROM l WHERE crit), []) AS machines_critical,
+       (SELECT {topic.sql_mean("ct")} FROM w) AS avg_temperature,
+       (SELECT CASE WHEN max(ct) IS NULL THEN NULL ELSE (2 * max(ct) + 10) // 20 / 10.0 END FROM w) AS max_temperature,
+       '2025-06-07T23:59:59' AS timestamp
+"""
+
+FLEET_SNAPSHOT_HISTORY_SQL = f"""
+WITH g AS (SELECT 1748739599 + 3600 * i AS as_of FROM range(168) t(i)),
+w AS (SELECT g.as_of, r.* FROM g JOIN ({_TOPIC_COMPLETE}) r ON r.timestamp BETWEEN g.as_of - 3600 AND g.as_of),
+l AS (SELECT as_of, machine_id, {topic.SQL_ALERT} AS crit FROM w
+      QUALIFY row_number() OVER (PARTITION BY as_of, machine_id ORDER BY timestamp DESC, temperature DESC) = 1),
+c AS (SELECT as_of, list_sort(list(machine_id)) AS ids FROM l WHERE crit GROUP BY as_of),
+a AS (SELECT as_of, count(*) FILTER (WHERE {topic.SQL_ALERT}) AS total_alerts, {topic.sql_mean("ct")} AS avg_temperature,
+             CASE WHEN max(ct) IS NULL THEN NULL ELSE (2 * max(ct) + 10) // 20 / 10.0 END AS max_temperature
+      FROM w GROUP BY as_of)
+SELECT g.as_of, coalesce(a.total_alerts, 0) AS total_alerts, coalesce(c.ids, []) AS machines_critical,
+       CAST(len(coalesce(c.ids, [])) AS INTEGER) AS critical_count, a.avg_temperature, a.max_temperature
+FROM g LEFT JOIN a USING (as_of) LEFT JOIN c USING (as_of)
+"""

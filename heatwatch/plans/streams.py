@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heatwatch.plans import topic
 from heatwatch.session import fresh_dir
 from heatwatch.sources.tables import MESSAGES
 from heatwatch.sources.topic import read_topic_files
@@ -68,3 +69,43 @@ def live_machine_status(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_dir(spark, "live-status")
     _await(jobs.start_upserts(jobs.machine_status_state(topic_stream(spark, data_dir)), f"{run}/status", f"{run}/checkpoint", trigger=None))
     return jobs.read_upserts(spark, f"{run}/status", ["machine_id"])
+
+
+# Reference SQL for the streams' final results (DuckDB).
+ALERT_STREAM_SQL = f"""
+SELECT timestamp, machine_id, temperature FROM ({topic.DECODED_TOPIC_SQL}) WHERE {topic.SQL_ALERT}
+"""
+
+ARCHIVE_STREAM_SQL = f"""
+WITH r AS (
+  SELECT timestamp, machine_id, temperature,
+         CASE WHEN {topic.SQL_IN_CALENDAR} THEN make_timestamp(timestamp * 1000000) END AS date
+  FROM ({topic.DECODED_TOPIC_SQL})
+)
+SELECT timestamp, machine_id, temperature, date,
+       CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day
+FROM r
+"""
+
+ALERT_COUNTS_STREAM_SQL = f"""
+SELECT timestamp // 60 * 60 AS window_start, count(*) AS alerts FROM ({topic.DECODED_TOPIC_SQL})
+WHERE {topic.SQL_COMPLETE} AND {topic.SQL_IN_CALENDAR} AND {topic.SQL_ALERT} GROUP BY timestamp // 60
+"""
+
+DAILY_MEAN_STREAM_SQL = f"""
+SELECT {topic.SQL_EVENT_DATE} AS date, count(*) AS readings, {topic.sql_mean("ct")} AS avg_temp
+FROM (SELECT *, {topic.SQL_CENTS} AS ct FROM ({topic.DECODED_TOPIC_SQL}) WHERE {topic.SQL_COMPLETE} AND {topic.SQL_IN_CALENDAR})
+GROUP BY 1
+"""
+
+DEDUP_READING_STREAM_SQL = f"""
+SELECT DISTINCT timestamp, machine_id, temperature FROM ({topic.DECODED_TOPIC_SQL}) WHERE {topic.SQL_COMPLETE}
+"""
+
+LIVE_MACHINE_STATUS_SQL = f"""
+WITH c AS (SELECT * FROM ({topic.DECODED_TOPIC_SQL}) WHERE {topic.SQL_COMPLETE}),
+n AS (SELECT machine_id, count(*) AS readings FROM c GROUP BY machine_id),
+l AS (SELECT machine_id, timestamp AS latest_ts, temperature AS latest_temp, {topic.SQL_ALERT} AS critical FROM c
+      QUALIFY row_number() OVER (PARTITION BY machine_id ORDER BY timestamp DESC, temperature DESC) = 1)
+SELECT machine_id, latest_ts, latest_temp, critical, readings FROM l JOIN n USING (machine_id)
+"""
