@@ -201,3 +201,14 @@ SELECT g.as_of, coalesce(a.total_alerts, 0) AS total_alerts, coalesce(c.ids, [])
        CAST(len(coalesce(c.ids, [])) AS INTEGER) AS critical_count, a.avg_temperature, a.max_temperature
 FROM g LEFT JOIN a USING (as_of) LEFT JOIN c USING (as_of)
 """
+
+# The default dashboard query: the temperature metric over the last hour, archive and topic.
+GRAFANA_QUERY_ENDPOINT_SQL = f"""
+SELECT 'temperature' AS metric, machine_id AS series, timestamp // 60 * 60000 AS ts_ms, {topic.sql_mean("ct")} AS value
+FROM (
+  SELECT *, {topic.SQL_CENTS} AS ct FROM (
+    SELECT timestamp, machine_id, temperature FROM temp_archive
+    UNION ALL SELECT timestamp, machine_id, temperature FROM ({topic.DECODED_TOPIC_SQL})
+  ) WHERE {topic.SQL_COMPLETE} AND timestamp BETWEEN 1749337200 AND 1749340799
+) GROUP BY machine_id, timestamp // 60
+"""
