@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwatch.functions.codec import decode
+from heatwatch.session import use_utc
 
 MESSAGES = "temp_messages"
 ARCHIVE = "temp_archive"
@@ -27,6 +28,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a stored table. Days and calendar parts are defined in UTC, so the session's
+    time zone is set to UTC for the jobs that follow."""
+    use_utc(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from heatwatch.session import use_utc
+
 DEFAULT_TOPIC = "machine_temps"
 
 # Columns of a record as a Kafka source delivers it.
@@ -41,6 +43,7 @@ def kafka_options(servers: str, topic: str = DEFAULT_TOPIC, starting: str | None
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC, starting: str | None = None, **extra: str) -> DataFrame:
     """Subscribe to a topic (needs the spark-sql-kafka connector on the classpath)."""
+    use_utc(spark)
     return spark.readStream.format("kafka").options(**kafka_options(servers, topic, starting, **extra)).load()
 
 
@@ -50,6 +53,7 @@ def read_topic_files(spark: SparkSession, directory: str, pattern: str = "*.parq
     The file source remembers the files it has processed in its checkpoint, so a
     restarted query neither repeats nor skips a file.
     """
+    use_utc(spark)
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
