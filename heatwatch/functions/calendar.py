@@ -48,14 +48,8 @@ def bucket_start(ts: Column, step_s: int) -> Column:
     return F.floor(ts / F.lit(step_s)).cast("bigint") * F.lit(step_s)
 
 
-def epoch_of_date(d: Column) -> Column:
-    """Midnight UTC of a DATE as epoch seconds."""
-    return F.unix_date(d).cast("bigint") * F.lit(SECONDS_PER_DAY)
 
 
-def seconds_of(ts: Column) -> Column:
-    """A TIMESTAMP truncated to whole epoch seconds."""
-    return F.unix_seconds(ts)
 
 
 def utc_iso_seconds(epoch_s: Column) -> Column:

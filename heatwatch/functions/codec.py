@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-READING_FIELDS = ("timestamp", "machine_id", "temperature")
-
 # The fixed reading schema: epoch seconds, machine id as sent, degrees Celsius (32-bit).
 READING_SCHEMA = T.StructType(
     [

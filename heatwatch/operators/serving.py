@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatwatch.functions.bands import ALERT_STEPS, CURVE_STEPS, GAUGE_STEPS, band
+from heatwatch.functions.bands import ALERT_STEPS, GAUGE_STEPS, band
 from heatwatch.functions.calendar import SECONDS_PER_DAY, event_date, utc_iso_seconds
 from heatwatch.functions.exact import DEFAULT_THRESHOLD, cents, is_alert, mean_1dp, round_1dp
 from heatwatch.operators.ranking import global_rank

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from heatwatch.functions.calendar import with_calendar
 from heatwatch.operators import series, stats
