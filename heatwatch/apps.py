@@ -1,7 +1,7 @@
 """Stand-alone streaming applications (one Spark application each).
 
-    spark-submit --packages org.apache.spark:spark-sql-kafka-0-10_2.13:4.1.2 \\
-        -m heatwatch.apps alerting --servers kafka:9092 --topic machine_temps \\
+    spark-submit --packages org.apache.spark:spark-sql-kafka-0-10_2.13:4.1.2 --py-files heatwatch.zip \\
+        heatwatch/apps.py alerting --servers kafka:9092 --topic machine_temps \\
         --alerts-path hdfs:///iot/alerts/stream --checkpoint hdfs:///spark/checkpoint/alerts
 
 ``alerting`` subscribes from the newest offsets on its first run (a restart resumes
@@ -25,7 +25,7 @@ def _source(spark, args, starting):
     return read_kafka_stream(spark, args.servers, args.topic, starting)
 
 
-def main(argv=None) -> None:
+def parse_args(argv=None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="heatwatch.apps")
     sub = p.add_subparsers(dest="job", required=True)
     for name in ("alerting", "archiving"):
@@ -34,22 +34,37 @@ def main(argv=None) -> None:
         s.add_argument("--topic", default=DEFAULT_TOPIC)
         s.add_argument("--source-dir", default=None)
         s.add_argument("--checkpoint", required=True)
-        s.add_argument("--trigger", default=jobs.ALERT_TRIGGER if name == "alerting" else jobs.ARCHIVE_TRIGGER)
+        s.add_argument(
+            "--trigger",
+            default=jobs.ALERT_TRIGGER if name == "alerting" else jobs.ARCHIVE_TRIGGER,
+            help="an interval such as '5 seconds', or 'available-now' to process what is there and stop",
+        )
     sub.choices["alerting"].add_argument("--alerts-path", required=True)
     sub.choices["alerting"].add_argument("--threshold", type=float, default=80.0)
     sub.choices["alerting"].add_argument("--no-console", action="store_true")
     sub.choices["archiving"].add_argument("--archive-path", required=True)
-    args = p.parse_args(argv)
+    return p.parse_args(argv)
+
+
+def run(spark, args: argparse.Namespace) -> None:
+    """Start the chosen job and wait until it ends (a stop, a failure, or available-now)."""
+    if args.job == "alerting":
+        queries = jobs.start_alerting(
+            _source(spark, args, None), args.alerts_path, args.checkpoint, args.threshold, args.trigger, not args.no_console
+        )
+        queries[0].awaitTermination()
+        for q in queries[1:]:
+            if args.trigger == "available-now":
+                q.awaitTermination()
+    else:
+        jobs.start_archiving(_source(spark, args, "earliest"), args.archive_path, args.checkpoint, args.trigger).awaitTermination()
 
+
+def main(argv=None) -> None:
+    args = parse_args(argv)
     spark = build_session(f"heatwatch-{args.job}")
     try:
-        if args.job == "alerting":
-            queries = jobs.start_alerting(
-                _source(spark, args, None), args.alerts_path, args.checkpoint, args.threshold, args.trigger, not args.no_console
-            )
-            queries[0].awaitTermination()
-        else:
-            jobs.start_archiving(_source(spark, args, "earliest"), args.archive_path, args.checkpoint, args.trigger).awaitTermination()
+        run(spark, args)
     finally:
         spark.stop()
 
