@@ -55,3 +55,21 @@ def bucket_start(ts: Column, step_s: int) -> Column:
 def utc_iso_seconds(epoch_s: Column) -> Column:
     """Epoch seconds as ``yyyy-MM-ddTHH:mm:ss`` in UTC."""
     return F.date_format(F.timestamp_seconds(epoch_s), "yyyy-MM-dd'T'HH:mm:ss")
+
+
+# Ways an instant is rendered in answers: epoch seconds, ISO-8601 seconds in UTC,
+# calendar date, epoch milliseconds.
+TIME_STYLES = ("epoch_s", "iso", "date", "epoch_ms")
+
+
+def format_time(epoch_s: Column, style: str) -> Column:
+    """Render epoch seconds in one of :data:`TIME_STYLES`; any other style is an error."""
+    if style == "epoch_s":
+        return epoch_s.cast("bigint")
+    if style == "iso":
+        return utc_iso_seconds(epoch_s)
+    if style == "date":
+        return F.date_format(F.timestamp_seconds(epoch_s), "yyyy-MM-dd")
+    if style == "epoch_ms":
+        return (epoch_s.cast("bigint") * F.lit(1000)).cast("bigint")
+    raise ValueError(f"unknown time style {style!r}; expected one of {', '.join(TIME_STYLES)}")

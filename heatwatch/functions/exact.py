@@ -75,3 +75,14 @@ def cents_to_double(c: Column) -> Column:
 def round_1dp(c: Column) -> Column:
     """A cents value rounded half up to one decimal, as DOUBLE."""
     return ratio_half_up(c, F.lit(100), 1)
+
+
+def rounded(value: Column, places: int, exact_places: int = 2) -> Column:
+    """A value rounded half up to ``places`` decimals, as DOUBLE.
+
+    The value is first taken as its exact decimal with ``exact_places`` decimals (two
+    for readings), so a reading sent as 72.35, stored as the float 72.3499985, rounds
+    to 72.4. NaN and infinities give NULL.
+    """
+    exact = F.when(is_finite(value), value.cast(f"decimal(38,{exact_places})"))
+    return F.round(exact, places).cast("double")

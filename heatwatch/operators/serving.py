@@ -200,7 +200,11 @@ def history_panel(spark: SparkSession, readings: DataFrame, last_day: dt.date, d
     means = daily_means_of(readings.where(F.col("timestamp").between(lo, hi)))
     cal = spark.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date"))
     trend = cal.join(means, "date", "left")
-    # Mean of the daily means (each day weighs the same) in tenths, rounded half up.
+    return trend.select("date", "avg_temp", trend_mean(trend).scalar().alias("period_mean"))
+
+
+def trend_mean(trend: DataFrame) -> DataFrame:
+    """One row: the mean of a trend's non-NULL daily means (each day weighs the same),
+    rounded half up to one decimal."""
     tenths = (F.col("avg_temp") * 10).cast("decimal(38,0)").cast("bigint")
-    period = trend.agg(mean_1dp(F.sum(tenths) * 10, F.count(tenths)).alias("period_mean"))
-    return trend.select("date", "avg_temp", period.select("period_mean").scalar().alias("period_mean"))
+    return trend.agg(mean_1dp(F.sum(tenths) * 10, F.count(tenths)).alias("period_mean"))

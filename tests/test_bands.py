@@ -30,3 +30,29 @@ def test_machine_type_and_standard_ids(spark):
     assert got == [
         ("ROTOR", True), (" ROTOR", False), ("rotor", False), ("PUMP-12", False), ("TURBINE_", False),
         ("X_12", False), ("7", False), ("", False), ("ROTOR_01​", False), ("ROTOR_01\n", False)]
+
+
+def test_time_styles(spark):
+    import pytest
+
+    from heatwatch.functions.calendar import format_time
+
+    df = spark.createDataFrame([(1704067199,)], "t bigint")
+    row = df.select(*[format_time(F.col("t"), s).alias(s) for s in ("epoch_s", "iso", "date", "epoch_ms")]).first()
+    assert tuple(row) == (1704067199, "2023-12-31T23:59:59", "2023-12-31", 1704067199000)
+    with pytest.raises(ValueError):
+        format_time(F.col("t"), "rfc")
+
+
+def test_rounding_is_half_up_on_exact_values(spark):
+    from heatwatch.functions.exact import rounded
+
+    df = spark.createDataFrame([(70.25,), (72.35,), (-0.05,), (float("nan"),), (None,)], "v float")
+    assert [r.r for r in df.select(rounded(F.col("v"), 1).alias("r")).collect()] == [70.3, 72.4, -0.1, None, None]
+
+
+def test_trend_mean(spark):
+    from heatwatch.operators.serving import trend_mean
+
+    trend = spark.createDataFrame([(72.3,), (75.0,), (None,)], "avg_temp double")
+    assert trend_mean(trend).first().period_mean == 73.7
