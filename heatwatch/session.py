@@ -55,3 +55,21 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20, cores: int = 8) -> dict[str, str]:
+    """Shuffle and scan sizes for an input of ``input_bytes``.
+
+    Adaptive execution merges small shuffle partitions but cannot split large ones
+    (except for skewed joins), so the initial number of shuffle partitions is derived
+    from the input size: about one per ``partition_bytes`` of input, at least two per
+    core. Scan splits use the same size, so tasks on both sides of a shuffle hold
+    similar amounts of data and fit in executor memory.
+    """
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 2),
+    }
