@@ -3,11 +3,52 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heatwatch.llm import near_copies
+from heatwatch.llm import leaks, line_copies, mixing, near_copies, toxicity
 from heatwatch.sources.tables import read_table
 
+#: Texts that score at least this are toxic.
+TOXIC = 0.7
+
+
+def _fold_of(folds: int):
+    """Splits documents for learning and testing by a checksum of their ids."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the group of near-copies it belongs to."""
     return near_copies.near_copy_groups(read_table(spark, data_dir, "documents"))
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix with weighted sources takes."""
+    mixed = mixing.mix(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def learned_lexicon(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
+    """A lexicon from two thirds of the labels; the others are for testing it."""
+    return toxicity.learn_lexicon(docs, labels.where(_fold_of(3) != 1))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learned from two thirds of the labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    lexicon = learned_lexicon(docs, labels)
+    scores = toxicity.score_texts(docs, lexicon)
+    return scores.select("doc_id", (_fold_of(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents contain."""
+    return leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without lines that copy an earlier line of any document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    both = docs.join(line_copies.repeated_lines(docs), "doc_id", "left")
+    removed = F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).alias("n_removed")
+    return both.select("doc_id", removed, line_copies.without_lines(F.col("text"), F.col("places")).alias("text"))
