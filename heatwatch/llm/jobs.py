@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwatch.llm import leaks, line_copies, mixing, near_copies, toxicity
+from heatwatch.llm import language, leaks, line_copies, main_text, mixing, near_copies, quality, repeated_text, toxicity
 from heatwatch.sources.tables import read_table
 
 #: Texts that score at least this are toxic.
@@ -52,3 +52,27 @@ def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     both = docs.join(line_copies.repeated_lines(docs), "doc_id", "left")
     removed = F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).alias("n_removed")
     return both.select("doc_id", removed, line_copies.without_lines(F.col("text"), F.col("places")).alias("text"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, and whether the quality rules keep it."""
+    return quality.judge(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from four fifths of the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    filters = language.learn_filters(docs.where(_fold_of(5) != 0))
+    return language.predict_languages(docs, filters).select("doc_id", (_fold_of(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that repeat passages of other documents, without these passages."""
+    return repeated_text.without_repeats(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's main text."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = main_text.extract_main_text(pages.select(F.struct("page_id", "url").alias("page"), "html"), "page")
+    return texts.select("page.*", "text", F.length("text").cast("bigint").alias("n_chars"))

@@ -24,7 +24,7 @@ BANDS, BAND_ROWS = 6, 2
 _KEYS = [f"key{band}" for band in range(BANDS)]
 
 
-def _once(value: Column, function: Callable[[Column], Column]) -> Column:
+def once(value: Column, function: Callable[[Column], Column]) -> Column:
     """``function(value)``, with ``value`` computed once however often the function uses it.
 
     An expression used inside ``transform`` would be computed again for each element.
@@ -49,7 +49,7 @@ def _shingles(lines: DataFrame) -> DataFrame:
     def hashed(words: Column) -> Column:
         return F.transform(words, lambda word, i: F.xxhash64(word, F.left(F.get(words, i + 1), F.lit(NEXT_CHARS))))
 
-    return lines.select("digest", _once(F.col("words"), hashed).alias("shingles"))
+    return lines.select("digest", once(F.col("words"), hashed).alias("shingles"))
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
@@ -126,4 +126,4 @@ def without_lines(text: Column, places: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
         return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
-    return F.when(places.isNull(), text).otherwise(_once(F.split(text, "\n"), joined))
+    return F.when(places.isNull(), text).otherwise(once(F.split(text, "\n"), joined))
