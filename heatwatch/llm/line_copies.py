@@ -21,6 +21,8 @@ NEXT_CHARS = 8
 #: Lines that agree in both minima of a band are compared. At a similarity of 0.8, two lines
 #: agree in at least one of six bands in 99.8 of 100 cases.
 BANDS, BAND_ROWS = 6, 2
+#: Digests of lines are broadcast up to this number, which takes some 50 MB.
+FEW_LINES = 2_000_000
 _KEYS = [f"key{band}" for band in range(BANDS)]
 
 
@@ -89,6 +91,8 @@ def similar_lines(lines: DataFrame, signatures: DataFrame, threshold: float) ->
         distinct = pairs.select("a", "b").distinct()
         if shingles is None:  # later turns only meet lines of the first
             wanted = distinct.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+            # If they are few enough to broadcast, the words of the other lines need no shuffle.
+            wanted = F.broadcast(wanted) if wanted.count() <= FEW_LINES else wanted
             shingles = _shingles(lines.join(wanted, "digest")).groupBy("digest").agg(F.first(F.array_distinct("shingles")).alias("shingles")).checkpoint()
         compared = _similar(distinct, shingles, threshold).checkpoint()
         found = compared.where("alike").select("a", "b")
