@@ -18,9 +18,9 @@ from heatwatch.session import shared_dir
 
 #: A shingle has a word and so many characters of the next one.
 NEXT_CHARS = 8
-#: Lines that agree in both minima of a band are compared. At a similarity of 0.8, two lines
-#: agree in at least one of six bands in 99.8 of 100 cases.
-BANDS, BAND_ROWS = 6, 2
+#: Lines that agree in all minima of a band are compared. At a similarity of 0.8, two lines
+#: agree in at least one of six bands in 98.6 of 100 cases, and in 99.96 at 0.9.
+BANDS, BAND_ROWS = 6, 3
 #: Digests of lines are broadcast up to this number, which takes some 50 MB.
 FEW_LINES = 2_000_000
 _KEYS = [f"key{band}" for band in range(BANDS)]
@@ -34,6 +34,12 @@ def once(value: Column, function: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), function), F.lit(0))
 
 
+def _key(band: int | Column, *of: str | Column) -> Column:
+    """A bucket's key: a hash whose last three bits are the number of the band."""
+    band = F.lit(band) if isinstance(band, int) else band
+    return F.xxhash64(band, *of).bitwiseAND(F.lit(~7)).bitwiseOR(band.cast("bigint"))
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str, fewest_words: int) -> DataFrame:
     """``doc``, ``place``, ``digest`` and ``words`` of every line with enough words.
 
@@ -60,11 +66,11 @@ def _signatures(lines: DataFrame) -> DataFrame:
     Flipping the highest bits of all hashes gives them another order, and so another minimum.
     Equal lines have equal minima, so they are merged before the shuffle.
     """
-    flips = [(k << 60) - (1 << 64 if k > 7 else 0) for k in range(BANDS * BAND_ROWS)]
+    flips = [(k << 59) - (1 << 64 if k > 15 else 0) for k in range(BANDS * BAND_ROWS)]
     each = _shingles(lines).select("digest", F.explode("shingles").alias("hash"))
     minima = each.groupBy("digest").agg(*(F.min(F.col("hash").bitwiseXOR(F.lit(flip).cast("bigint"))).alias(f"m{k}") for k, flip in enumerate(flips)))
     rows = [[f"m{band * BAND_ROWS + row}" for row in range(BAND_ROWS)] for band in range(BANDS)]
-    return minima.select("digest", *(F.xxhash64(F.lit(band), *own).alias(_KEYS[band]) for band, own in enumerate(rows)))
+    return minima.select("digest", *(_key(band, *own).alias(_KEYS[band]) for band, own in enumerate(rows)))
 
 
 def _similar(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
@@ -82,12 +88,12 @@ def similar_lines(lines: DataFrame, signatures: DataFrame, threshold: float) ->
     Those that differ from it meet again by themselves, split by one more band, until none
     are left; no bucket is ever turned into all its pairs.
     """
-    entries = [F.struct(F.col(key).alias("key"), F.lit(band).alias("band")) for band, key in enumerate(_KEYS)]
-    bucket = signatures.select("digest", F.explode(F.array(*entries)).alias("entry")).select("digest", "entry.*")
+    bucket = signatures.select("digest", F.explode(F.array(*_KEYS)).alias("key"))
     links = shingles = None
     for turn in range(1, BANDS + 1):
+        bucket = bucket.repartition("key")  # once, for the minima and for the join with them
         firsts = bucket.groupBy("key").agg(F.min("digest").alias("b"), F.max("digest").alias("last")).where("b < last").drop("last")
-        pairs = bucket.join(firsts, "key").where("digest <> b").select("key", "band", F.col("digest").alias("a"), "b").checkpoint()
+        pairs = bucket.join(firsts, "key").where("digest <> b").select("key", F.col("digest").alias("a"), "b").checkpoint()
         distinct = pairs.select("a", "b").distinct()
         if shingles is None:  # later turns only meet lines of the first
             wanted = distinct.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
@@ -100,8 +106,9 @@ def similar_lines(lines: DataFrame, signatures: DataFrame, threshold: float) ->
         differing = pairs.join(compared.where("not alike"), ["a", "b"]).withColumnRenamed("a", "digest")
         if turn == BANDS or differing.isEmpty():
             return links
-        following = F.get(F.array(*_KEYS), (F.col("band") + turn) % BANDS)
-        bucket = differing.join(signatures, "digest").select("digest", F.xxhash64("key", following).alias("key"), "band")
+        band = F.col("key").bitwiseAND(7)
+        following = F.get(F.array(*_KEYS), (band + turn).cast("int") % BANDS)
+        bucket = differing.join(signatures, "digest").select("digest", _key(band, "key", following).alias("key"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, fewest_words: int = 3) -> DataFrame:
