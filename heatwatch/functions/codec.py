@@ -20,6 +20,7 @@ READING_SCHEMA = T.StructType(
     ]
 )
 
+_MACHINE_ID_AS_SENT = T.StructType([T.StructField("machine_id", T.VariantType())])
 _TEMPERATURE_TEXT = T.StructType([T.StructField("temperature", T.StringType())])
 
 # Quoted spellings of infinity that count as numbers. The JSON reader itself already
@@ -53,10 +54,14 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     temperature = F.when(F.col("_r.temperature").isNull() & quoted_inf, F.lit(float("inf")).cast("float")).otherwise(
         F.col("_r.temperature")
     )
+    # The reader turns objects, lists and booleans into text. Only ids that look like one are parsed again.
+    sent = F.schema_of_variant(F.from_json(F.col("_txt"), _MACHINE_ID_AS_SENT).machine_id)
+    suspicious = F.col("_r.machine_id").rlike(r"^(?:[\[{]|true\z|false\z)")
+    machine_id = F.when(suspicious & (sent != "STRING"), None).otherwise(F.col("_r.machine_id"))
     return parsed.select(
         *keep,
         F.col("_r.timestamp").alias("timestamp"),
-        F.col("_r.machine_id").alias("machine_id"),
+        machine_id.alias("machine_id"),
         temperature.alias("temperature"),
     )
 
@@ -75,7 +80,8 @@ def _json_temperature(t: Column) -> Column:
 def encode_value(timestamp: Column, machine_id: Column, temperature: Column) -> Column:
     """One reading as the UTF-8 bytes of a JSON object (NULL fields as JSON null)."""
     # to_json of a one-element array gives a correctly escaped JSON string literal.
-    quoted = F.regexp_extract(F.to_json(F.array(machine_id)), r"^\[(.*)\]$", 1)
+    listed = F.to_json(F.array(machine_id))
+    quoted = F.substring(listed, F.lit(2), F.length(listed) - 2)
     mid = F.when(machine_id.isNull(), F.lit("null")).otherwise(quoted)
     text = F.concat(
         F.lit('{"timestamp": '),

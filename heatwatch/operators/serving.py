@@ -76,7 +76,8 @@ def critical_machines(readings: DataFrame, start: int, end: int, threshold: floa
     latest = latest_per_machine(in_range(readings, start, end))
     hot = latest.where(is_alert(F.col("temperature"), threshold))
     ranked = global_rank(hot, [F.col("temperature").desc(), F.col("machine_id").asc()])
-    return ranked.select("rank", "machine_id", "temperature", band(F.col("temperature"), GAUGE_STEPS).alias("band"))
+    shown = ranked.select("rank", "machine_id", "temperature", band(F.col("temperature"), GAUGE_STEPS).alias("band"))
+    return shown.orderBy("rank")  # the join inside the ranking loses the order
 
 
 def alert_count_panel(readings: DataFrame, start: int, end: int, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -180,7 +181,7 @@ def daily_trend(spark: SparkSession, readings: DataFrame, as_of: int, days: int
     )
     return cal.join(means, cal.d == means.date, "left").select(
         "rank", F.date_format("d", "yyyy-MM-dd").alias("date"), "avg_temp"
-    )
+    ).orderBy("rank")
 
 
 def daily_means_of(readings: DataFrame) -> DataFrame:

@@ -40,13 +40,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only when
-    neither is set, as in a local test session, a fresh local folder is created and
-    registered as the checkpoint directory.
+    neither is set in a local session, as in tests, a fresh local folder is created and
+    registered as the checkpoint directory. A cluster's executors could not share it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="heatwatch-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
