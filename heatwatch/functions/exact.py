@@ -4,6 +4,11 @@ Readings are 32-bit floats that were sent with two decimals. Aggregates use the
 two-decimal value (``cents``, an integer number of hundredths), so sums do not depend on
 row order or partitioning, and results are rounded half up (away from zero) once, at the
 end, in integer arithmetic. NaN and infinities have no two-decimal value and are left out.
+
+A faulty sensor may send any finite FLOAT, up to 3.4e38. What a reading has in whole blocks
+of 2**28 degrees is therefore summed apart from the hundredths that remain, so neither sum
+overflows: a group can hold some 70 million readings of the largest FLOAT, and billions of
+ordinary ones. Ordinary readings have no blocks.
 """
 
 from __future__ import annotations
@@ -14,6 +19,9 @@ from pyspark.sql import functions as F
 DEFAULT_THRESHOLD = 80.0
 
 _POS_INF = float("inf")
+_BLOCK = 2**28
+#: From here on, a DOUBLE has no decimals.
+_WHOLE = 1e17
 
 
 def as_float(value: float) -> Column:
@@ -30,14 +38,58 @@ def is_finite(temperature: Column) -> Column:
     return ~F.isnan(temperature) & (F.abs(temperature) != as_float(_POS_INF))
 
 
-def decimal2(temperature: Column) -> Column:
-    """The exact two-decimal value of a reading; NULL for NULL, NaN and infinities."""
-    return F.when(is_finite(temperature), temperature.cast("decimal(18,2)"))
+def finite(temperature: Column) -> Column:
+    """The reading, or NULL for NaN and infinities."""
+    return F.when(is_finite(temperature), temperature)
+
+
+def _above_blocks(temperature: Column) -> Column:
+    return temperature.cast("double") % F.lit(float(_BLOCK))
+
+
+def _cents(temperature: Column) -> Column:
+    """Hundredths of a degree without whole blocks, as BIGINT; NULL if not finite."""
+    small = F.when(F.abs(temperature) < F.lit(float(_BLOCK)), temperature.cast("decimal(18,2)"))
+    rest = small.when(is_finite(temperature), _above_blocks(temperature).cast("decimal(18,2)"))
+    return (rest * F.lit(100)).cast("bigint")
+
+
+def _blocks(temperature: Column) -> Column:
+    """Whole blocks of a reading; NULL for readings without any and those not finite."""
+    large = is_finite(temperature) & (F.abs(temperature) >= F.lit(float(_BLOCK)))
+    return F.when(large, ((temperature.cast("double") - _above_blocks(temperature)) / F.lit(float(_BLOCK))).cast("decimal(31,0)"))
+
+
+def mean_parts(temperature: Column) -> dict[str, Column]:
+    """Aggregates from which ``mean_of_parts`` derives the mean, by column name.
+
+    They can be added up over groups, and subtracted, before the mean is taken.
+    """
+    cents = _cents(temperature)
+    return {"_cents": F.sum(cents), "_blocks": F.coalesce(F.sum(_blocks(temperature)), F.lit(0)), "_finite": F.count(cents)}
+
 
+MEAN_PARTS = ("_cents", "_blocks", "_finite")
 
-def cents(temperature: Column) -> Column:
-    """Exact hundredths of a degree as BIGINT; NULL when the reading is not finite."""
-    return (decimal2(temperature) * F.lit(100)).cast("bigint")
+
+def named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def added_parts() -> list[Column]:
+    """Aggregates that add up the parts of several groups."""
+    return [F.sum(part).alias(part) for part in MEAN_PARTS]
+
+
+def mean_of_parts() -> Column:
+    """The mean, rounded half up to one decimal, from columns named as in ``MEAN_PARTS``."""
+    return mean_1dp(*(F.col(part) for part in ("_cents", "_finite", "_blocks")))
+
+
+def mean_temperature(temperature: Column) -> Column:
+    """Aggregate: the mean of finite readings, rounded half up to one decimal."""
+    parts = mean_parts(temperature)
+    return mean_1dp(parts["_cents"], parts["_finite"], parts["_blocks"])
 
 
 def _half_up_div(numerator: Column, denominator: Column) -> Column:
@@ -57,9 +109,15 @@ def ratio_half_up(numerator: Column, denominator: Column, scale: int) -> Column:
     return F.when(denominator > 0, scaled.cast("double") / F.lit(float(10**scale)))
 
 
-def mean_1dp(sum_cents: Column, count: Column) -> Column:
+def mean_1dp(sum_cents: Column, count: Column, sum_blocks: Column | None = None) -> Column:
     """Mean of exact two-decimal values from their cent sum and count, to one decimal."""
-    return ratio_half_up(sum_cents, count.cast("decimal(38,0)") * F.lit(100), 1)
+    hundred = count.cast("decimal(38,0)") * F.lit(100)
+    if sum_blocks is None:
+        return ratio_half_up(sum_cents, hundred, 1)
+    cents = sum_cents.cast("decimal(38,0)")
+    exact = F.when(sum_blocks == 0, cents).otherwise(cents + sum_blocks * F.lit(100 * _BLOCK))
+    huge = (sum_blocks.cast("double") * F.lit(float(_BLOCK)) + sum_cents / F.lit(100.0)) / F.nullif(count, F.lit(0))
+    return F.when(F.abs(huge) >= F.lit(_WHOLE), huge).otherwise(ratio_half_up(exact, hundred, 1))
 
 
 def percent_2dp(part: Column, whole: Column) -> Column:
@@ -67,22 +125,12 @@ def percent_2dp(part: Column, whole: Column) -> Column:
     return ratio_half_up(part.cast("decimal(38,0)") * F.lit(100), whole, 2)
 
 
-def cents_to_double(c: Column) -> Column:
-    """A cents value back to a DOUBLE with (at most) two decimals."""
-    return (c.cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)").cast("double")
-
-
-def round_1dp(c: Column) -> Column:
-    """A cents value rounded half up to one decimal, as DOUBLE."""
-    return ratio_half_up(c, F.lit(100), 1)
-
-
 def rounded(value: Column, places: int, exact_places: int = 2) -> Column:
     """A value rounded half up to ``places`` decimals, as DOUBLE.
 
     The value is first taken as its exact decimal with ``exact_places`` decimals (two
     for readings), so a reading sent as 72.35, stored as the float 72.3499985, rounds
-    to 72.4. NaN and infinities give NULL.
+    to 72.4. NaN and infinities give NULL. Values from 2**53 on are whole and stay.
     """
-    exact = F.when(is_finite(value), value.cast(f"decimal(38,{exact_places})"))
-    return F.round(exact, places).cast("double")
+    exact = F.when(F.abs(value) < F.lit(float(2**53)), value.cast(f"decimal(38,{exact_places})"))
+    return F.coalesce(F.round(exact, places).cast("double"), finite(value).cast("double"))

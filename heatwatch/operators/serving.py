@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from heatwatch.functions.bands import ALERT_STEPS, GAUGE_STEPS, band
 from heatwatch.functions.calendar import SECONDS_PER_DAY, event_date, utc_iso_seconds
-from heatwatch.functions.exact import DEFAULT_THRESHOLD, cents, is_alert, mean_1dp, round_1dp
+from heatwatch.functions.exact import DEFAULT_THRESHOLD, added_parts, finite, is_alert, mean_of_parts, mean_parts, mean_temperature, named, rounded
 from heatwatch.operators.ranking import global_rank
 from heatwatch.operators.readings import alerts as alert_filter
 from heatwatch.operators.readings import in_range, latest_alert_code, latest_is_alert, latest_of
@@ -87,26 +87,23 @@ def alert_count_panel(readings: DataFrame, start: int, end: int, threshold: floa
 
 
 def snapshot_parts(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD, keys=()) -> DataFrame:
-    """Per ``keys`` group: alerts, cent sum/count, maximum and the sorted critical ids.
+    """Per ``keys`` group: alerts, parts of the mean, maximum and the sorted critical ids.
 
     Two aggregation levels: per (keys, machine) first, whose rows carry whether each
     machine's latest reading alerts and its partial sums, then per keys. The id list
     therefore grows with the number of machines, not with the number of readings.
     Both levels are fixed-width hash aggregates. ``readings`` lie in a time window.
     """
-    c = cents(F.col("temperature"))
     per_machine = readings.groupBy(*keys, "machine_id").agg(
         F.count_if(is_alert(F.col("temperature"), threshold)).alias("_alerts"),
-        F.sum(c).alias("_sum"),
-        F.count(c).alias("_n"),
-        F.max(c).alias("_max"),
+        *named(mean_parts(F.col("temperature"))),
+        F.max(finite(F.col("temperature"))).alias("_max"),
         latest_alert_code(F.col("timestamp"), F.col("temperature"), threshold).alias("_l"),
     )
     crit = latest_is_alert(F.col("_l"))
     return per_machine.groupBy(*keys).agg(
         F.sum("_alerts").alias("total_alerts"),
-        F.sum("_sum").alias("_sum"),
-        F.sum("_n").alias("_n"),
+        *added_parts(),
         F.max("_max").alias("_max"),
         F.sort_array(F.collect_list(F.when(crit, F.col("machine_id")))).alias("machines_critical"),
     )
@@ -116,8 +113,8 @@ def snapshot_columns():
     return [
         F.coalesce(F.col("total_alerts"), F.lit(0)).cast("bigint").alias("total_alerts"),
         F.coalesce(F.col("machines_critical"), F.array().cast("array<string>")).alias("machines_critical"),
-        mean_1dp(F.col("_sum"), F.col("_n")).alias("avg_temperature"),
-        round_1dp(F.col("_max")).alias("max_temperature"),
+        mean_of_parts().alias("avg_temperature"),
+        rounded(F.col("_max"), 1).alias("max_temperature"),
     ]
 
 
@@ -185,12 +182,7 @@ def daily_trend(spark: SparkSession, readings: DataFrame, as_of: int, days: int
 
 
 def daily_means_of(readings: DataFrame) -> DataFrame:
-    c = cents(F.col("temperature"))
-    return (
-        readings.groupBy(event_date(F.col("timestamp")).alias("date"))
-        .agg(F.sum(c).alias("_s"), F.count(c).alias("_n"))
-        .select("date", mean_1dp(F.col("_s"), F.col("_n")).alias("avg_temp"))
-    )
+    return readings.groupBy(event_date(F.col("timestamp")).alias("date")).agg(mean_temperature(F.col("temperature")).alias("avg_temp"))
 
 
 def history_panel(spark: SparkSession, readings: DataFrame, last_day: dt.date, days: int = 7) -> DataFrame:
@@ -207,5 +199,4 @@ def history_panel(spark: SparkSession, readings: DataFrame, last_day: dt.date, d
 def trend_mean(trend: DataFrame) -> DataFrame:
     """One row: the mean of a trend's non-NULL daily means (each day weighs the same),
     rounded half up to one decimal."""
-    tenths = (F.col("avg_temp") * 10).cast("decimal(38,0)").cast("bigint")
-    return trend.agg(mean_1dp(F.sum(tenths) * 10, F.count(tenths)).alias("period_mean"))
+    return trend.agg(mean_temperature(F.col("avg_temp")).alias("period_mean"))

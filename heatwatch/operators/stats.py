@@ -1,6 +1,6 @@
 """Grouped statistics over readings.
 
-All aggregates here are algebraic (count, sum of exact cents, min, max, max of a struct)
+All aggregates here are algebraic (count, exact sums, min, max, max of a struct)
 or mergeable sketches, so Spark computes them partially before the shuffle: a machine
 that sends a large share of all readings still contributes one partial row per task.
 """
@@ -13,35 +13,32 @@ from pyspark.sql import functions as F
 from heatwatch.functions.calendar import bucket_start, event_date
 from heatwatch.functions.exact import (
     DEFAULT_THRESHOLD,
-    cents,
-    cents_to_double,
+    finite,
     is_alert,
     is_finite,
-    mean_1dp,
+    mean_of_parts,
+    mean_parts,
+    named,
     percent_2dp,
+    rounded,
 )
 from heatwatch.functions.ids import machine_type
 from heatwatch.operators.readings import latest_of
 
 
 def _temperature_aggs(threshold: float = DEFAULT_THRESHOLD, with_alerts: bool = True):
-    c = cents(F.col("temperature"))
+    t = F.col("temperature")
     aggs = [
         F.count(F.lit(1)).alias("readings"),
-        F.sum(c).alias("_sum_cents"),
-        F.count(c).alias("_finite"),
-        F.max(c).alias("_max_cents"),
-        F.min(c).alias("_min_cents"),
+        *named(mean_parts(t)),
+        F.max(finite(t)).alias("_max"),
+        F.min(finite(t)).alias("_min"),
     ]
     if with_alerts:
         aggs.append(F.count_if(is_alert(F.col("temperature"), threshold)).alias("alerts"))
     return aggs
 
 
-def _mean(sum_col="_sum_cents", n_col="_finite"):
-    return mean_1dp(F.col(sum_col), F.col(n_col))
-
-
 def machine_stats(readings: DataFrame) -> DataFrame:
     """Per machine: readings, mean and maximum of exact values, and the last reading.
 
@@ -54,8 +51,8 @@ def machine_stats(readings: DataFrame) -> DataFrame:
     return agg.select(
         "machine_id",
         "readings",
-        _mean().alias("mean_temp"),
-        cents_to_double(F.col("_max_cents")).alias("max_temp"),
+        mean_of_parts().alias("mean_temp"),
+        rounded(F.col("_max"), 2).alias("max_temp"),
         F.col("_last.temperature").alias("last_temp"),
         F.col("_last.ts").alias("last_ts"),
     )
@@ -72,8 +69,8 @@ def daily_machine_stats(readings: DataFrame, threshold: float = DEFAULT_THRESHOL
         "date",
         "readings",
         "alerts",
-        _mean().alias("avg_temp"),
-        cents_to_double(F.col("_max_cents")).alias("max_temp"),
+        mean_of_parts().alias("avg_temp"),
+        rounded(F.col("_max"), 2).alias("max_temp"),
         F.col("_last.temperature").alias("last_temp"),
     )
 
@@ -87,9 +84,9 @@ def hourly_machine_rollup(readings: DataFrame, threshold: float = DEFAULT_THRESH
         "hour_start",
         "readings",
         "alerts",
-        _mean().alias("avg_temp"),
-        cents_to_double(F.col("_min_cents")).alias("min_temp"),
-        cents_to_double(F.col("_max_cents")).alias("max_temp"),
+        mean_of_parts().alias("avg_temp"),
+        rounded(F.col("_min"), 2).alias("min_temp"),
+        rounded(F.col("_max"), 2).alias("max_temp"),
     )
 
 
@@ -99,14 +96,14 @@ def machine_type_daily_trend(readings: DataFrame, threshold: float = DEFAULT_THR
         event_date(F.col("timestamp")).alias("date"), machine_type(F.col("machine_id")).alias("machine_type"), "temperature"
     )
     agg = typed.groupBy("date", "machine_type").agg(*_temperature_aggs(threshold))
-    return agg.select("date", "machine_type", "readings", "alerts", _mean().alias("avg_temp"))
+    return agg.select("date", "machine_type", "readings", "alerts", mean_of_parts().alias("avg_temp"))
 
 
 def daily_means(readings: DataFrame) -> DataFrame:
     """Fleet mean per UTC event date: ``date``, ``readings``, ``avg_temp``."""
     day = readings.withColumn("date", event_date(F.col("timestamp")))
     agg = day.groupBy("date").agg(*_temperature_aggs(with_alerts=False))
-    return agg.select("date", "readings", _mean().alias("avg_temp"))
+    return agg.select("date", "readings", mean_of_parts().alias("avg_temp"))
 
 
 def partition_stats(archive: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -181,8 +178,7 @@ def approx_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     Uses Spark's mergeable quantile sketch (partial aggregation per task), with a rank
     error of at most ``n / accuracy``. Only finite temperatures count.
     """
-    finite = readings.where(is_finite(F.col("temperature")))
-    agg = finite.groupBy("machine_id").agg(
+    agg = readings.where(is_finite(F.col("temperature"))).groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.percentile_approx("temperature", [0.5, 0.95, 0.99], accuracy).alias("_q"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwatch.functions.calendar import event_date
-from heatwatch.functions.exact import cents, mean_1dp
+from heatwatch.functions.exact import MEAN_PARTS, mean_of_parts, mean_parts, named
 from heatwatch.operators import sequences, series, stats
 from heatwatch.operators.readings import alerts, complete
 from heatwatch.operators.serving import history_panel, latest_per_machine
@@ -228,30 +228,21 @@ def trend_restatement(spark: SparkSession, data_dir: str, topic_first_day: dt.da
     late = complete(topic_readings(spark, data_dir, keep=())).where(
         F.col("timestamp").between(0, first_epoch - 1)
     )
-    late_days = stats.daily_means(late).select("date", F.col("readings").alias("late_rows"))
-    late_sums = _day_sums(late, "_l")
+    late_sums = _day_sums(late)
     archived = complete(archive_readings(spark, data_dir)).where(F.col("timestamp").between(0, first_epoch - 1))
     affected = archived.withColumn("_d", event_date(F.col("timestamp"))).join(
-        late_days.select(F.col("date").alias("_d")), "_d", "left_semi"
-    )
-    archived_sums = _day_sums(affected, "_a")
-    joined = late_days.join(late_sums, "date").join(archived_sums, "date", "left")
-    zero = F.lit(0)
-    return joined.select(
-        "date",
-        "late_rows",
-        mean_1dp(F.col("_a_s"), F.col("_a_n")).alias("archived_avg"),
-        mean_1dp(
-            F.coalesce(F.col("_a_s"), zero) + F.coalesce(F.col("_l_s"), zero), F.coalesce(F.col("_a_n"), zero) + F.col("_l_n")
-        ).alias("restated_avg"),
+        late_sums.select(F.col("date").alias("_d")), "_d", "left_semi"
     )
+    archived_sums = _day_sums(affected).select("date", *MEAN_PARTS, mean_of_parts().alias("archived_avg"))
+    late_sums = late_sums.withColumnsRenamed({part: f"_late{part}" for part in MEAN_PARTS})
+    joined = late_sums.join(archived_sums, "date", "left")
+    both = {part: F.coalesce(part, F.lit(0)) + F.coalesce(f"_late{part}", F.lit(0)) for part in MEAN_PARTS}
+    return joined.withColumns(both).select("date", F.col("readings").alias("late_rows"), "archived_avg", mean_of_parts().alias("restated_avg"))
 
 
-def _day_sums(readings: DataFrame, prefix: str) -> DataFrame:
-    c = cents(F.col("temperature"))
-    return readings.groupBy(event_date(F.col("timestamp")).alias("date")).agg(
-        F.sum(c).alias(f"{prefix}_s"), F.count(c).alias(f"{prefix}_n")
-    )
+def _day_sums(readings: DataFrame) -> DataFrame:
+    """Per event date, the number of readings and the parts of their mean."""
+    return readings.groupBy(event_date(F.col("timestamp")).alias("date")).agg(F.count(F.lit(1)).alias("readings"), *named(mean_parts(F.col("temperature"))))
 
 
 # Reference SQL for the jobs over archive plus decoded topic (DuckDB).

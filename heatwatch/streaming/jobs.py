@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from heatwatch.functions.calendar import bucket_start, event_date, with_calendar
 from heatwatch.functions.codec import decode
-from heatwatch.functions.exact import DEFAULT_THRESHOLD, cents, mean_1dp
+from heatwatch.functions.exact import DEFAULT_THRESHOLD, mean_of_parts, mean_parts, named
 from heatwatch.operators.readings import alerts as alert_filter
 from heatwatch.operators.readings import complete, latest_of
 
@@ -130,16 +130,15 @@ def alert_counts(messages: DataFrame, step_s: int = 60, threshold: float = DEFAU
 
 
 def daily_mean_state(messages: DataFrame) -> DataFrame:
-    """Running per-date readings count and exact cent sums (the mean is derived on read)."""
+    """Running per-date readings count and exact sums (the mean is derived on read)."""
     readings = complete(decode(messages), calendar_range=True)
-    c = cents(F.col("temperature"))
     return readings.groupBy(event_date(F.col("timestamp")).alias("date")).agg(
-        F.count(F.lit(1)).alias("readings"), F.sum(c).alias("sum_cents"), F.count(c).alias("finite")
+        F.count(F.lit(1)).alias("readings"), *named(mean_parts(F.col("temperature")))
     )
 
 
 def daily_mean_view(state: DataFrame) -> DataFrame:
-    return state.select("date", "readings", mean_1dp(F.col("sum_cents"), F.col("finite")).alias("avg_temp"))
+    return state.select("date", "readings", mean_of_parts().alias("avg_temp"))
 
 
 def machine_status_state(messages: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
