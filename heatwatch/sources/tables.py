@@ -17,6 +17,7 @@ from heatwatch.session import use_utc
 MESSAGES = "temp_messages"
 ARCHIVE = "temp_archive"
 API_CALLS = "api_calls"
+MERGES = "archive_merges"
 
 ARCHIVE_COLUMNS = ("timestamp", "machine_id", "temperature", "date", "year", "month", "day")
 READING_COLUMNS = ("timestamp", "machine_id", "temperature")
