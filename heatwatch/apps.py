@@ -22,7 +22,8 @@ from heatwatch.streaming import jobs
 def _source(spark, args, starting):
     if args.source_dir:
         return read_topic_files(spark, args.source_dir)
-    return read_kafka_stream(spark, args.servers, args.topic, starting)
+    limit = {"maxOffsetsPerTrigger": args.max_records} if args.max_records else {}
+    return read_kafka_stream(spark, args.servers, args.topic, starting, **limit)
 
 
 def parse_args(argv=None) -> argparse.Namespace:
@@ -34,6 +35,7 @@ def parse_args(argv=None) -> argparse.Namespace:
         s.add_argument("--topic", default=DEFAULT_TOPIC)
         s.add_argument("--source-dir", default=None)
         s.add_argument("--checkpoint", required=True)
+        s.add_argument("--max-records", type=int, help="records per batch at most, for the first replay of a large topic")
         s.add_argument(
             "--trigger",
             default=jobs.ALERT_TRIGGER if name == "alerting" else jobs.ARCHIVE_TRIGGER,

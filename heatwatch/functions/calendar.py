@@ -48,8 +48,10 @@ def bucket_start(ts: Column, step_s: int) -> Column:
     return F.floor(ts / F.lit(step_s)).cast("bigint") * F.lit(step_s)
 
 
-
-
+def in_whole_seconds(ts: Column) -> Column:
+    """A time in seconds, or in milli-, micro- or nanoseconds if it lies beyond the calendar."""
+    units = [F.call_function("div", ts, F.lit(1000**k).cast("bigint")) for k in range(4)]
+    return F.coalesce(*(F.when(unit <= MAX_EPOCH, unit) for unit in units))
 
 
 def utc_iso_seconds(epoch_s: Column) -> Column:

@@ -16,6 +16,9 @@ RANGE_END = 1749340799
 HISTORY_FIRST_AS_OF = 1748739599
 HISTORY_STEP_S = 3600
 HISTORY_HOURS = 168
+# Forecasts start with the topic's week, 2025-06-01T00:00:00Z, and cover its 168 hours.
+FORECAST_START = 1748736000
+FORECAST_HOURS = 168
 # Archive day ranges.
 SCAN_FIRST_DAY = dt.date(2025, 5, 1)
 SCAN_LAST_DAY = dt.date(2025, 5, 7)

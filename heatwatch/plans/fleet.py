@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heatwatch.operators import fleet, merges
+from heatwatch.functions.calendar import bucket_start
+from heatwatch.functions.exact import is_finite, mean_temperature
+from heatwatch.operators import fleet, forecast, merges
 from heatwatch.operators.readings import complete
 from heatwatch.plans import defaults
-from heatwatch.sources.tables import MERGES, all_readings, read_messages, read_table
+from heatwatch.sources.tables import MERGES, all_readings, archive_readings, read_messages, read_table, topic_readings
 
 ARCHIVE_LAG_SQL = """
 WITH a AS (SELECT topic, partition, max(last_offset) AS archived_offset FROM archive_merges WHERE committed_at IS NOT NULL GROUP BY ALL)
@@ -45,3 +48,16 @@ def silent_machines(spark: SparkSession, data_dir: str, as_of: int = defaults.AS
 def machine_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machines that sent readings, each with all spellings of its id."""
     return fleet.machine_registry(all_readings(spark, data_dir))
+
+
+def temperature_forecast(spark: SparkSession, data_dir: str, start: int = defaults.FORECAST_START, hours: int = defaults.FORECAST_HOURS) -> DataFrame:
+    """Each machine's mean temperature in the hours from ``start``, forecast from the archive before it.
+
+    ``actual`` is what the topic's readings say; it has no part in the forecast.
+    """
+    usable = [complete(r).where(is_finite(F.col("temperature"))) for r in (archive_readings(spark, data_dir), topic_readings(spark, data_dir, keep=()))]
+    predicted = forecast.hourly_forecast(usable[0].where(F.col("timestamp").between(0, start - 1)), start, hours)
+    sent = usable[1].where(F.col("timestamp").between(start, start + 3600 * hours - 1))
+    hour = bucket_start(F.col("timestamp"), 3600).alias("hour_ts")
+    actual = sent.groupBy("machine_id", hour).agg(mean_temperature(F.col("temperature")).alias("actual"))
+    return predicted.join(actual, ["machine_id", "hour_ts"], "left")

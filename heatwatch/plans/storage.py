@@ -12,7 +12,7 @@ from heatwatch.functions.codec import decode, encode
 from heatwatch.operators.readings import alerts
 from heatwatch.plans import defaults
 from heatwatch.session import fresh_dir
-from heatwatch.sources.archive import backfill_alerts, compact_archive, current_archive, read_alert_table
+from heatwatch.sources.archive import Archive, backfill_alerts, read_alert_table
 from heatwatch.sources.tables import ARCHIVE, archive_readings, read_archive, read_archive_days, table_path
 
 
@@ -28,6 +28,19 @@ ARCHIVE_COMPACTION_SQL = """
 SELECT timestamp, machine_id, temperature, date, year, month, day FROM temp_archive
 """
 
+# Times beyond the calendar are in thousandths, millionths or billionths of a second.
+ARCHIVE_REPAIR_SQL = """
+WITH s AS (SELECT *, CASE WHEN timestamp <= 253402300799 THEN timestamp WHEN timestamp // 1000 <= 253402300799 THEN timestamp // 1000
+                          WHEN timestamp // 1000000 <= 253402300799 THEN timestamp // 1000000 ELSE timestamp // 1000000000 END AS seconds
+           FROM temp_archive),
+r AS (SELECT *, timestamp > 253402300799 AS wrong, CASE WHEN timestamp > 253402300799 THEN make_timestamp(seconds * 1000000) END AS true_date FROM s)
+SELECT seconds AS timestamp, machine_id, temperature, CASE WHEN wrong THEN true_date ELSE date END AS date,
+       CAST(CASE WHEN wrong THEN year(true_date) ELSE year END AS INTEGER) AS year,
+       CAST(CASE WHEN wrong THEN month(true_date) ELSE month END AS INTEGER) AS month,
+       CAST(CASE WHEN wrong THEN day(true_date) ELSE day END AS INTEGER) AS day
+FROM r
+"""
+
 # A lossless round trip gives back every triple as often as it went in.
 WIRE_ROUNDTRIP_SQL = """
 SELECT timestamp, machine_id, temperature, count(*) AS copies_in, count(*) AS copies_out
@@ -44,15 +57,33 @@ def archive_range_scan(spark: SparkSession, data_dir: str, first_day: dt.date =
 
 
 def archive_compaction(spark: SparkSession, data_dir: str, rows_per_file: int = 4_000_000) -> DataFrame:
-    """Rewrite the archive into few large files per day partition; read the new version back."""
-    root = fresh_dir(spark, "compacted-archive")
-    compact_archive(spark, read_archive(spark, data_dir), root, rows_per_file)
-    return current_archive(spark, root).select("timestamp", "machine_id", "temperature", "date", "year", "month", "day")
+    """The stored archive table as an archive with few large files per day partition."""
+    archive = _imported(spark, data_dir)
+    archive.compact(rows_per_file)
+    return archive.read()
+
+
+def archive_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored archive with readings sent in milliseconds or finer units moved to their true day."""
+    archive = _imported(spark, data_dir)
+    archive.repair_times()
+    return archive.read()
 
 
-def alert_backfill(spark: SparkSession, data_dir: str, threshold: float = 80.0) -> DataFrame:
-    """Alerts of the archived history, with the streaming job's rule, appended to an alert table."""
-    root = fresh_dir(spark, "alert-table")
+def _imported(spark: SparkSession, data_dir: str) -> Archive:
+    """A new archive with the rows of the stored archive table."""
+    archive = Archive(spark, fresh_dir(spark, "archive"))
+    archive.append(read_archive(spark, data_dir))
+    return archive
+
+
+def alert_backfill(spark: SparkSession, data_dir: str, threshold: float = 80.0, alerts_root: str | None = None) -> DataFrame:
+    """Alerts of the archived history, with the streaming job's rule, appended to an alert table.
+
+    The table is the one at ``alerts_root``, whose ``stream`` folder the alerting job writes,
+    or a new one.
+    """
+    root = alerts_root or fresh_dir(spark, "alert-table")
     backfill_alerts(alerts(archive_readings(spark, data_dir), threshold), root)
     return read_alert_table(spark, root)
 

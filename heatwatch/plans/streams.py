@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatwatch.plans import topic
 from heatwatch.session import fresh_dir
+from heatwatch.sources.archive import Archive
 from heatwatch.sources.tables import MESSAGES
 from heatwatch.sources.topic import read_topic_files
 from heatwatch.streaming import jobs
@@ -38,9 +39,7 @@ def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive feed over the whole topic, read back from the partitioned archive."""
     run = fresh_dir(spark, "archive-stream")
     _await(jobs.start_archiving(topic_stream(spark, data_dir), f"{run}/archive", f"{run}/checkpoint", trigger=None))
-    return spark.read.parquet(f"{run}/archive").select(
-        "timestamp", "machine_id", "temperature", "date", "year", "month", "day"
-    )
+    return Archive(spark, f"{run}/archive").read()
 
 
 def dedup_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,188 +1,190 @@
-"""Writers for the day-partitioned archive and the alert table.
+"""The archive of readings, and the other tables that batch jobs write.
 
-Batch writers never rewrite existing archive files. Multi-step jobs (backfill,
-compaction) stage their output completely first and make it visible in a last step
-that is safe to repeat, so a job stopped part-way is finished by running it again.
+The streaming feed, backfills, compaction and repairs all write to one archive. Each write
+adds a folder of Parquet files partitioned by day, and then a commit: a small file that lists
+the archive's day folders and the topic offsets that they hold. Readers follow the newest
+commit, so they see all of a write or nothing of it, and a job that stopped part-way is just
+run again. Folders that no commit lists any more can be deleted when their readers are done.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+from collections.abc import Callable
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatwatch.functions.calendar import with_calendar
+from heatwatch.functions.calendar import MAX_EPOCH, in_whole_seconds, with_calendar
 from heatwatch.functions.codec import decode
 
-PARTITION_COLUMNS = ("year", "month", "day")
-ARCHIVE_COLUMNS = ("timestamp", "machine_id", "temperature", "date", "year", "month", "day")
+DAY = ("year", "month", "day")
+ARCHIVE_COLUMNS = ("timestamp", "machine_id", "temperature", "date", *DAY)
+_SCHEMA = "timestamp bigint, machine_id string, temperature float, date timestamp, year int, month int, day int"
+_DAY_FOLDER = "/".join(["part=[^/]+", *(f"{column}=[^/]+" for column in DAY)])
+ROWS_PER_FILE = 4_000_000
+#: Offsets are first joined to runs within blocks of this many.
+_BLOCK = 4096
 
 
-class _Files:
-    """Thin access to the cluster file system (HDFS, object stores, local) via Hadoop."""
+class Archive:
+    """The archive stored under ``path``, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def exists(self, path: str) -> bool:
-        return self._fs.exists(self._Path(path))
-
-    def children(self, path: str) -> list[str]:
-        if not self.exists(path):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(self._Path(path))]
-
-    def data_files(self, root: str) -> list[str]:
-        """Relative paths of the visible data files under ``root``."""
-        out, it = [], self._fs.listFiles(self._Path(root), True)
-        prefix = self._Path(root).toUri().getPath().rstrip("/") + "/"
-        while it.hasNext():
-            p = it.next().getPath()
-            rel = p.toUri().getPath()[len(prefix):]
-            if not any(part.startswith(("_", ".")) for part in rel.split("/")):
-                out.append(rel)
-        return out
-
-    def move(self, src: str, dst: str) -> None:
-        d = self._Path(dst)
-        self._fs.mkdirs(d.getParent())
-        if not self._fs.rename(self._Path(src), d):
-            raise OSError(f"could not move {src} to {dst}")
-
-    def write_text(self, path: str, text: str) -> None:
-        """Create ``path`` with ``text`` atomically (written aside, then renamed)."""
-        tmp = self._Path(path + ".tmp")
-        out = self._fs.create(tmp, True)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        if not self._fs.rename(tmp, self._Path(path)):
-            raise OSError(f"could not create {path}")
-
-
-
-def write_archive(rows: DataFrame, path: str) -> None:
-    """Append archive rows (seven columns) under ``year=/month=/day=`` folders."""
-    rows.select(*ARCHIVE_COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
-
-
-# ----------------------------------------------------------------------------------
-# Backfill: merge topic records into an existing archive exactly once.
-#
-# Layout next to the archive: ``<state>/staging/run=<n>/`` holds a run's rows (and the
-# offset ranges it covers); ``<state>/ledger/run=<n>/`` records the ranges once the
-# rows are visible in the archive. A record is new when its offset is above the
-# highest committed offset of its (topic, partition).
-
-
-def _committed_runs(files: _Files, state: str) -> list[int]:
-    return sorted(int(n.split("=", 1)[1]) for n in files.children(f"{state}/ledger") if n.startswith("run="))
-
-
-def _staged_runs(files: _Files, state: str) -> list[int]:
-    return sorted(
-        int(n.split("=", 1)[1])
-        for n in files.children(f"{state}/staging")
-        if n.startswith("run=") and files.exists(f"{state}/staging/{n}/_STAGED")
-    )
-
-
-def _publish_run(spark: SparkSession, files: _Files, archive_path: str, state: str, run: int) -> None:
-    staged = f"{state}/staging/run={run}/rows"
-    for rel in files.data_files(staged):
-        folder, name = rel.rsplit("/", 1) if "/" in rel else ("", rel)
-        dst = f"{archive_path}/{folder}/backfill-{run:06d}-{name}" if folder else f"{archive_path}/backfill-{run:06d}-{name}"
-        if not files.exists(dst):
-            files.move(f"{staged}/{rel}", dst)
-    ranges = spark.read.parquet(f"{state}/staging/run={run}/ranges")
-    ranges.write.mode("overwrite").parquet(f"{state}/ledger/run={run}")
-
-
-def backfill_archive(spark: SparkSession, messages: DataFrame, archive_path: str, state_path: str) -> int:
-    """Append every not-yet-archived topic record to the archive; returns the run number.
-
-    Rows are built like the streaming archive feed (decoded reading plus calendar
-    columns; late readings land in their own event day). Existing archive files are
-    never rewritten. Repeating the job adds nothing; a run stopped part-way is
-    completed by the next call.
+        self._spark, self.path = spark, path.rstrip("/")
+        self._jvm, self._conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._at("").getFileSystem(self._conf)
+
+    def _at(self, name: str):
+        return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+
+    def read(self) -> DataFrame:
+        """All rows of the newest commit."""
+        return self._rows(self._newest()[1]["folders"]).select(*ARCHIVE_COLUMNS)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that have all columns of the archive."""
+        folders = self._write(rows)
+        self._commit(lambda state: {**state, "folders": state["folders"] + folders})
+
+    def append_records(self, messages: DataFrame) -> None:
+        """Add the topic records that the archive does not hold yet, however often it is called.
+
+        Every record gives one row, with the calendar columns of its event time. What the
+        archive holds is kept as ranges of offsets for each topic partition, of which there
+        are as many as there are gaps between them.
+        """
+        done = self._newest()[1]["offsets"]
+        keys = ["topic", "partition"]
+        ranges = self._spark.createDataFrame(done, "topic string, partition int, first bigint, last bigint")
+        fresh = messages.join(F.broadcast(ranges), [*(messages[k] == ranges[k] for k in keys), messages["offset"].between(ranges["first"], ranges["last"])], "left_anti")
+        runs = [list(run) for run in _offset_runs(fresh).collect()]
+        if not runs:
+            return
+        folders = self._write(with_calendar(decode(fresh)))
+
+        def added(state: dict) -> dict:
+            if state["offsets"] != done:
+                raise RuntimeError("another job added topic records at the same time; run this one again")
+            return {"folders": state["folders"] + folders, "offsets": _merged(done + runs)}
+
+        self._commit(added)
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Replace the archive's files by few large ones for each day."""
+        self._replace(self._newest()[1]["folders"], lambda rows: rows, rows_per_file)
+
+    def repair_times(self) -> None:
+        """Move readings sent in milliseconds or finer units to their true day.
+
+        Only the day folders that hold such readings are written anew.
+        """
+        rows = self._rows(self._newest()[1]["folders"]).where(F.col("timestamp") > MAX_EPOCH)
+        wrong = rows.select(F.regexp_extract("_metadata.file_path", _DAY_FOLDER, 0).alias("folder")).distinct()
+        self._replace([row.folder for row in wrong.collect()], _in_seconds, ROWS_PER_FILE)
+
+    def _replace(self, old: list[str], change: Callable[[DataFrame], DataFrame], rows_per_file: int) -> None:
+        if not old:
+            return
+        new = self._write(change(self._rows(old)), rows_per_file)
+
+        def replaced(state: dict) -> dict:
+            if not set(old) <= set(state["folders"]):
+                raise RuntimeError("another job replaced the same files; run this one again")
+            return {**state, "folders": sorted(set(state["folders"]) - set(old)) + new}
+
+        self._commit(replaced)
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self._spark.createDataFrame([], _SCHEMA).withColumn("_metadata", F.struct(F.lit("").alias("file_path")))
+        reader = self._spark.read.schema(f"{_SCHEMA}, part string").option("basePath", f"{self.path}/data")
+        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+
+    def _write(self, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+        """Write rows to a new folder and return its day folders.
+
+        Rebalancing gives small days one task and splits large ones, whatever their rows hold.
+        """
+        part = f"part={uuid.uuid4().hex}"
+        laid_out = rows.select(*ARCHIVE_COLUMNS).hint("rebalance", *map(F.col, DAY))
+        laid_out.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*DAY).parquet(f"{self.path}/data/{part}")
+        days = self._fs.globStatus(self._at(f"data/{part}/year=*/month=*/day=*")) or []
+        return ["/".join([part, *day.getPath().toString().split("/")[-len(DAY) :]]) for day in days]
+
+    def _newest(self) -> tuple[int, dict]:
+        """The number and content of the newest commit."""
+        if not self._fs.exists(self._at("commits")):
+            return 0, {"folders": [], "offsets": []}
+        names = [status.getPath().getName() for status in self._fs.listStatus(self._at("commits"))]
+        number = max((int(name) for name in names if name.isdigit()), default=0)
+        if not number:
+            return 0, {"folders": [], "offsets": []}
+        content = self._fs.open(self._at(f"commits/{number}"))
+        try:
+            return number, json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(content, "UTF-8"))
+        finally:
+            content.close()
+
+    def _commit(self, change: Callable[[dict], dict]) -> None:
+        """Make a change of the newest commit the next one.
+
+        The file is complete before it gets its name. If another job was faster, the name is
+        taken, and the change is made again to that job's commit.
+        """
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._at("").toUri(), self._conf)
+        no_overwriting = self._spark.sparkContext._gateway.new_array(getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename"), 0)
+        while True:
+            number, state = self._newest()
+            draft, final = self._at(f"commits/draft-{uuid.uuid4().hex}"), self._at(f"commits/{number + 1}")
+            out = self._fs.create(draft)
+            out.write(bytearray(json.dumps(change(state)).encode()))
+            out.close()
+            try:
+                return context.rename(draft, final, no_overwriting)
+            except Py4JJavaError:
+                if not self._fs.exists(final):
+                    raise
+
+
+def _offset_runs(records: DataFrame) -> DataFrame:
+    """``topic``, ``partition``, ``first`` and ``last`` of every run of offsets without gaps.
+
+    Runs are found in blocks of offsets first, so no task sorts a whole topic partition.
     """
-    files = _Files(spark, archive_path)
-    committed = _committed_runs(files, state_path)
-    for run in _staged_runs(files, state_path):
-        if run not in committed:
-            _publish_run(spark, files, archive_path, state_path, run)
-            committed.append(run)
+
+    def joined(runs: DataFrame, keys: list[str]) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy("first")
+        starts = runs.withColumn("starts", F.when(F.col("first") <= F.lag("last").over(in_order) + 1, 0).otherwise(1))
+        numbered = starts.withColumn("run", F.sum("starts").over(in_order))
+        return numbered.groupBy(*keys, "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
 
     keys = ["topic", "partition"]
-    if committed:
-        marks = (
-            spark.read.parquet(*[f"{state_path}/ledger/run={r}" for r in committed])
-            .groupBy(*keys)
-            .agg(F.max("last_offset").alias("_done"))
-        )
-        # One row per topic partition: a small, bounded side.
-        fresh = messages.join(F.broadcast(marks), keys, "left").where(
-            F.col("offset") > F.coalesce(F.col("_done"), F.lit(-1))
-        )
-    else:
-        fresh = messages
-
-    run = (max(committed) + 1) if committed else 1
-    staging = f"{state_path}/staging/run={run}"
-    fresh = fresh.select("topic", "partition", "offset", "value")
-    fresh.groupBy(*keys).agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")).write.mode(
-        "overwrite"
-    ).parquet(f"{staging}/ranges")
-    rows = with_calendar(decode(fresh))
-    rows.select(*ARCHIVE_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(f"{staging}/rows")
-    files.write_text(f"{staging}/_STAGED", str(run))
-    _publish_run(spark, files, archive_path, state_path, run)
-    return run
-
-
-# ----------------------------------------------------------------------------------
-# Compaction: rewrite many small files into few large ones per day partition.
-
-
-def compact_archive(spark: SparkSession, source: DataFrame, target_root: str, rows_per_file: int = 4_000_000) -> str:
-    """Write ``source`` (archive rows) as a new compacted version; return its path.
-
-    Each day partition gets ``ceil(rows / rows_per_file)`` files of similar size: rows
-    are spread over that many buckets by a hash, and the shuffle key is (day, bucket),
-    so a huge day is split over many tasks and a small day stays one file. The version
-    becomes current only after it is completely written: a marker under ``_committed``
-    is created last (atomically), and readers take the newest marked version, so they
-    never see a partial state. Older versions stay readable until removed separately.
-    """
-    files = _Files(spark, target_root)
-    versions = [int(n.split("=", 1)[1]) for n in files.children(target_root) if n.startswith("version=")]
-    version = (max(versions) + 1) if versions else 1
-    out = f"{target_root}/version={version}"
-    counts = source.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
-    counts = counts.select(*[F.col(c).alias(f"_{c}") for c in PARTITION_COLUMNS], "_rows")
-    # One row per day partition (bounded by the calendar), joined with a null-safe key.
-    sized = source.join(
-        F.broadcast(counts),
-        [source[c].eqNullSafe(counts[f"_{c}"]) for c in PARTITION_COLUMNS],
-    ).select(*ARCHIVE_COLUMNS, "_rows")
-    n_files = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file)))
-    bucket = F.pmod(F.xxhash64(*ARCHIVE_COLUMNS[:3]), n_files)
-    laid_out = sized.withColumn("_bucket", bucket).repartition(*PARTITION_COLUMNS, "_bucket")
-    laid_out.select(*ARCHIVE_COLUMNS).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(out)
-    files.write_text(f"{target_root}/_committed/version={version}", out)
+    single = records.select(*keys, F.floor(F.col("offset") / _BLOCK).alias("block"), F.col("offset").alias("first"), F.col("offset").alias("last"))
+    return joined(joined(single, [*keys, "block"]).drop("block"), keys)
+
+
+def _merged(runs: list[list]) -> list[list]:
+    """Ranges ``[topic, partition, first, last]`` with neighbours joined."""
+    out: list[list] = []
+    for topic, partition, first, last in sorted(runs):
+        if out and out[-1][:2] == [topic, partition] and first <= out[-1][3] + 1:
+            out[-1][3] = max(out[-1][3], last)
+        else:
+            out.append([topic, partition, first, last])
     return out
 
 
-def current_archive(spark: SparkSession, root: str) -> DataFrame:
-    """The newest completely written compacted version under ``root``."""
-    files = _Files(spark, root)
-    marks = [int(n.split("=", 1)[1]) for n in files.children(f"{root}/_committed") if n.startswith("version=") and "." not in n]
-    if not marks:
-        raise FileNotFoundError(f"no compacted archive under {root}")
-    return spark.read.parquet(f"{root}/version={max(marks)}")
+def _in_seconds(rows: DataFrame) -> DataFrame:
+    """Archive rows with times beyond the calendar taken as fractions of a second; others as they are."""
+    wrong = F.col("timestamp") > MAX_EPOCH
+    readings = rows.select("timestamp", "machine_id", "temperature")
+    right = with_calendar(readings.where(wrong).withColumn("timestamp", in_whole_seconds(F.col("timestamp"))))
+    return rows.where(wrong.isNull() | ~wrong).select(*ARCHIVE_COLUMNS).unionByName(right)
 
 
-# ----------------------------------------------------------------------------------
 # The alert table: the streaming job's file-sink output plus backfilled history.
 # A Parquet folder written by a streaming file sink lists its files in a commit log,
 # and readers trust only that log; batch output therefore goes to its own folder.
@@ -196,40 +198,35 @@ def backfill_alerts(alerts: DataFrame, alerts_root: str) -> None:
     alerts.select("timestamp", "machine_id", "temperature").write.mode("append").parquet(f"{alerts_root}/{ALERTS_HISTORY}")
 
 
-def read_alert_table(spark: SparkSession, alerts_root: str, parts=(ALERTS_STREAM, ALERTS_HISTORY)) -> DataFrame:
-    files = _Files(spark, alerts_root)
-    present = [p for p in parts if files.exists(f"{alerts_root}/{p}")]
-    frames = [spark.read.parquet(f"{alerts_root}/{p}").select("timestamp", "machine_id", "temperature") for p in present]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-# ----------------------------------------------------------------------------------
-# Routing validated records: valid readings onward to the archive, the rest to a
-# quarantine folder with their raw payload and the reason.
+def read_alert_table(spark: SparkSession, alerts_root: str) -> DataFrame:
+    """Streamed and backfilled alerts; either part may still be missing."""
+    parts = [f"{alerts_root}/{part}" for part in (ALERTS_STREAM, ALERTS_HISTORY)]
+    alerts = spark.createDataFrame([], "timestamp bigint, machine_id string, temperature float")
+    for part in parts:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(part)
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            alerts = alerts.unionByName(spark.read.schema(alerts.schema).parquet(part))
+    return alerts
 
 
 def route_validated(validated: DataFrame, archive_path: str, quarantine_path: str) -> None:
-    """``validated`` holds records with ``value``, ``partition``, ``offset``, reading
-    fields, ``valid`` and ``reason`` (see :func:`heatwatch.operators.quality.validate`)."""
-    validated = validated.persist()
-    try:
-        write_archive(with_calendar(validated.where("valid").select("timestamp", "machine_id", "temperature")), archive_path)
-        validated.where(~F.col("valid")).select("partition", "offset", "value", "reason").write.mode("append").parquet(
-            quarantine_path
-        )
-    finally:
-        validated.unpersist()
+    """Write valid readings to the archive and other records, with the reason, to quarantine.
+
+    ``validated`` holds records with ``value``, ``partition``, ``offset``, reading fields,
+    ``valid`` and ``reason`` (see :func:`heatwatch.operators.quality.validate`).
+    """
+    valid = validated.where("valid").select("timestamp", "machine_id", "temperature")
+    Archive(validated.sparkSession, archive_path).append(with_calendar(valid))
+    validated.where(~F.col("valid")).select("partition", "offset", "value", "reason").write.mode("append").parquet(quarantine_path)
 
 
 def write_rollup(rollup: DataFrame, path: str) -> None:
     """Store an hourly rollup as a table partitioned by its UTC day (``day`` DATE).
 
-    Rows are range-partitioned by (day, machine) before writing: each day partition gets
-    few files, and a day too large for one task is split between several.
+    Days that the table already has are replaced, so a rerun adds nothing. Rows are
+    range-partitioned by (day, machine) before writing: each day gets few files, and a day
+    too large for one task is split between several.
     """
     day = F.date_from_unix_date(F.floor(F.col("hour_start") / 86400).cast("int"))
     laid_out = rollup.withColumn("day", day).repartitionByRange("day", "machine_id")
-    laid_out.write.mode("append").partitionBy("day").parquet(path)
+    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)

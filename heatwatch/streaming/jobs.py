@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from heatwatch.functions.calendar import bucket_start, event_date, with_calendar
+from heatwatch.functions.calendar import bucket_start, event_date
 from heatwatch.functions.codec import decode
 from heatwatch.functions.exact import DEFAULT_THRESHOLD, mean_of_parts, mean_parts, named
 from heatwatch.operators.readings import alerts as alert_filter
 from heatwatch.operators.readings import complete, latest_of
+from heatwatch.sources.archive import Archive
 
 ALERT_TRIGGER = "5 seconds"
 ARCHIVE_TRIGGER = "10 seconds"
@@ -62,26 +63,18 @@ def start_alerting(messages: DataFrame, alerts_path: str, checkpoint: str, thres
     return queries
 
 
-def archive_rows(messages: DataFrame) -> DataFrame:
-    """Every record decoded, with its event-time calendar columns; nothing filtered."""
-    return with_calendar(decode(messages))
-
-
 def start_archiving(messages: DataFrame, archive_path: str, checkpoint: str, trigger: str | None = ARCHIVE_TRIGGER) -> StreamingQuery:
-    """The archive feed: append every record under ``year=/month=/day=``.
+    """The archive feed: append every record to the archive's day partitions.
 
     Rows without a calendar day (NULL or out-of-range timestamp, undecodable payloads)
-    go to the default NULL partition. A late reading lands in its own event day.
+    go to the default NULL partition. A late reading lands in its own event day. Records
+    that a backfill has added, or this job before it stopped, are not added again.
     """
-    writer = (
-        archive_rows(messages)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .partitionBy("year", "month", "day")
-        .option("path", archive_path)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, trigger).start()
+
+    def append(batch: DataFrame, _: int) -> None:
+        Archive(batch.sparkSession, archive_path).append_records(batch)
+
+    return _trigger(messages.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint), trigger).start()
 
 
 def start_dedup(messages: DataFrame, output_path: str, checkpoint: str, trigger: str | None = STATE_TRIGGER) -> StreamingQuery:

@@ -4,8 +4,10 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from heatwatch.operators.fleet import machine_registry, silent_periods
+from heatwatch.operators.forecast import hourly_forecast
 from heatwatch.plans import fleet
 
 READING = "timestamp bigint, machine_id string, temperature float"
@@ -46,3 +48,23 @@ def test_ledger_jobs_match_sql(spark, data_root, size, job, sql):
     got = job(spark, folder)
     assert got.columns == expected.columns
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected.fetchall(), key=repr)
+
+
+def test_forecast_beats_the_mean(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    got = fleet.temperature_forecast(spark, folder)
+    known = "temperature is not null and timestamp between 0 and 1748735999 and not isnan(temperature) and abs(temperature) < float('inf')"
+    means = spark.read.parquet(f"{folder}/temp_archive.parquet").where(known).groupBy("machine_id").agg(F.avg("temperature").alias("mean"))
+    assert got.count() == 168 * means.where("machine_id is not null").count()
+    assert got.where("predicted is null or isnan(predicted)").isEmpty()
+    errors = got.join(means, "machine_id").where("actual is not null").agg(F.median(F.abs(F.col("predicted") - F.col("actual"))), F.median(F.abs(F.col("mean") - F.col("actual"))))
+    forecast, constant = errors.first()
+    assert forecast < constant
+
+
+def test_forecast_follows_the_machine_and_the_fleet(spark):
+    # A and B are ten degrees warmer from noon; B has no reading in the afternoon.
+    rows = [(86400 * d + 3600 * h, m, level + 10.0 * (h >= 12)) for m, level in (("A", 50), ("B", 70)) for d in range(50) for h in range(24 if m == "A" else 12)]
+    got = {(r.machine_id, r.hour_ts // 3600 % 24): r.predicted for r in hourly_forecast(spark.createDataFrame(rows, READING), 86400 * 60, 24).collect()}
+    assert len(got) == 48
+    assert got["A", 13] - got["A", 3] > 8 and got["B", 13] - got["B", 3] > 0

@@ -1,23 +1,19 @@
 """Archive maintenance: range scans prune, compaction keeps every row, backfills are exactly once."""
 
 import datetime as dt
-import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from heatwatch.functions.calendar import with_calendar
 from heatwatch.functions.codec import decode, encode
-from heatwatch.sources.archive import (
-    backfill_alerts,
-    backfill_archive,
-    compact_archive,
-    current_archive,
-    read_alert_table,
-    route_validated,
-    write_archive,
-)
 from heatwatch.operators.quality import validate
-from heatwatch.sources.tables import read_archive_days
+from heatwatch.plans.storage import alert_backfill
+from heatwatch.sources.archive import Archive, read_alert_table, route_validated, write_rollup
+from heatwatch.sources.tables import days_predicate
+from heatwatch.sources.topic import read_topic_files
+from heatwatch.streaming.jobs import start_alerting, start_archiving
 
 
 def _multiset(df):
@@ -31,88 +27,96 @@ def _same(a, b):
     return x.join(y, x.k.eqNullSafe(y.k), "full").where(x["count"].isNull() | y["count"].isNull() | (x["count"] != y["count"])).count() == 0
 
 
-def test_range_scan_prunes_partitions(spark, small_dir, capsys):
-    run = tempfile.mkdtemp(prefix="run-")
-    archive = spark.read.parquet(f"{small_dir}/temp_archive.parquet")
-    write_archive(archive, f"{run}/archive")
-    scan = read_archive_days(spark, f"{run}/archive", dt.date(2025, 5, 1), dt.date(2025, 5, 7))
+@pytest.fixture
+def archive(spark):
+    return Archive(spark, tempfile.mkdtemp(prefix="run-") + "/archive")
+
+
+def test_range_scan_prunes_partitions(spark, small_dir, archive, capsys):
+    rows = spark.read.parquet(f"{small_dir}/temp_archive.parquet")
+    archive.append(rows)
+    scan = archive.read().where(days_predicate(dt.date(2025, 5, 1), dt.date(2025, 5, 7)))
     scan.explain(mode="formatted")
-    plan = capsys.readouterr().out
-    filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    filters = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
     assert filters and "make_date" in filters[0]
-    expected = archive.where(F.col("year") == 2025).where((F.col("month") == 5) & F.col("day").between(1, 7))
+    expected = rows.where(F.col("year") == 2025).where((F.col("month") == 5) & F.col("day").between(1, 7))
     assert _same(scan, expected)
-    # Rows with a far-future stored year are not returned for recomputed days.
-    assert scan.where(F.col("year") != 2025).count() == 0
 
 
-def test_compaction_keeps_every_row_in_its_partition(spark, odd_dir):
-    root = tempfile.mkdtemp(prefix="run-")
-    archive = spark.read.parquet(f"{odd_dir}/temp_archive.parquet")
-    compact_archive(spark, archive, root, rows_per_file=300)
-    back = current_archive(spark, root)
-    assert _same(back, archive)
-    per_file = spark.read.parquet(f"{root}/version=1").groupBy(F.input_file_name()).count().collect()
-    assert max(r["count"] for r in per_file) <= 2 * 300 + 50
-    compact_archive(spark, back, root, rows_per_file=10**9)
-    assert os.path.isdir(f"{root}/version=2")
-    assert _same(current_archive(spark, root), archive)
-
-
-def test_backfill_is_exactly_once(spark, small_dir):
-    run = tempfile.mkdtemp(prefix="run-")
-    archive = spark.read.parquet(f"{small_dir}/temp_archive.parquet")
+def test_compaction_keeps_every_row_in_its_partition(spark, odd_dir, archive):
+    rows = spark.read.parquet(f"{odd_dir}/temp_archive.parquet")
+    for part in rows.randomSplit([1.0] * 4, 7):
+        archive.append(part)
+    many = len(archive.read().inputFiles())
+    archive.compact()
+    assert len(archive.read().inputFiles()) < many
+    assert _same(archive.read(), rows)
+
+
+def test_compaction_splits_rows_without_any_value(spark, archive):
+    archive.append(with_calendar(spark.range(4000).selectExpr("cast(null as bigint) timestamp", "cast(null as string) machine_id", "cast(null as float) temperature")))
+    archive.compact(rows_per_file=100)
+    sizes = [r["count"] for r in archive.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 100 and len(sizes) < 60
+
+
+def test_stopped_jobs_leave_the_archive_as_it_was(spark, small_dir, archive, monkeypatch):
+    milliseconds = with_calendar(spark.createDataFrame([(1748736000000, "A", 70.0)], "timestamp bigint, machine_id string, temperature float"))
+    rows = spark.read.parquet(f"{small_dir}/temp_archive.parquet").unionByName(milliseconds)
     messages = spark.read.parquet(f"{small_dir}/temp_messages.parquet")
-    write_archive(archive, f"{run}/archive")
-    first = messages.where(F.col("offset") < 500)
-    backfill_archive(spark, first, f"{run}/archive", f"{run}/state")
-    assert spark.read.parquet(f"{run}/archive").count() == archive.count() + first.count()
-    backfill_archive(spark, messages, f"{run}/archive", f"{run}/state")
-    backfill_archive(spark, messages, f"{run}/archive", f"{run}/state")
-    back = spark.read.parquet(f"{run}/archive")
-    assert back.count() == archive.count() + messages.count()
-    from heatwatch.functions.calendar import with_calendar
+    archive.append(rows)
 
-    expected = archive.unionByName(with_calendar(decode(messages)))
-    assert _same(back, expected)
+    def stop(*_):
+        raise RuntimeError("stopped")
 
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Archive, "_commit", stop)
+        for job in (archive.compact, archive.repair_times, lambda: archive.append_records(messages)):
+            with pytest.raises(RuntimeError):
+                job()
+            assert archive.read().count() == rows.count()
+    archive.append_records(messages)
+    assert archive.read().count() == rows.count() + messages.count()
 
-def test_backfill_finishes_a_stopped_run(spark, small_dir):
-    run = tempfile.mkdtemp(prefix="run-")
-    archive = spark.read.parquet(f"{small_dir}/temp_archive.parquet")
+
+def test_feed_and_backfill_add_each_record_once(spark, small_dir, archive):
+    rows = spark.read.parquet(f"{small_dir}/temp_archive.parquet")
     messages = spark.read.parquet(f"{small_dir}/temp_messages.parquet")
-    write_archive(archive, f"{run}/archive")
-    backfill_archive(spark, messages, f"{run}/archive", f"{run}/state")
-    # Simulate a stop after staging: stage a second run by hand from fresh offsets.
-    more = messages.withColumn("offset", F.col("offset") + 100000)
-    import heatwatch.sources.archive as arch
+    archive.append(rows)
+    run = tempfile.mkdtemp(prefix="run-")
+    # The feed gets offsets from the middle of the topic, with gaps.
+    messages.where("offset between 200 and 500 and offset % 7 > 0").coalesce(1).write.parquet(f"{run}/topic")
+    start_archiving(read_topic_files(spark, f"{run}/topic"), archive.path, f"{run}/checkpoint", trigger=None).awaitTermination()
+    assert archive.read().count() > rows.count()
+    for _ in range(2):
+        archive.append_records(messages)
+    assert _same(archive.read(), rows.unionByName(with_calendar(decode(messages))))
 
-    calls = []
-    real = arch._publish_run
 
-    def stop_before_publish(*args):
-        calls.append(args)
-        raise RuntimeError("stopped")
+def test_repair_moves_only_wrong_times(spark, archive):
+    day = 1748736000
+    times = [day, day * 1000 + 999, day * 10**6, day * 10**9 + 1, 2**63 - 1, 253402300799, 253402300800, -1, None]
+    archive.append(with_calendar(spark.createDataFrame([(t, "A", 70.0) for t in times], "timestamp bigint, machine_id string, temperature float")))
+    for _ in range(2):
+        archive.repair_times()
+        got = {(r.timestamp, r.year) for r in archive.read().collect()}
+        assert archive.read().count() == len(times)
+        assert got == {(day, 2025), (9223372036, 2262), (253402300799, 9999), (253402300, 1978), (-1, None), (None, None)}
+
 
-    arch._publish_run = stop_before_publish
-    try:
-        try:
-            backfill_archive(spark, more, f"{run}/archive", f"{run}/state")
-        except RuntimeError:
-            pass
-    finally:
-        arch._publish_run = real
-    assert spark.read.parquet(f"{run}/archive").count() == archive.count() + messages.count()
-    backfill_archive(spark, more, f"{run}/archive", f"{run}/state")
-    assert spark.read.parquet(f"{run}/archive").count() == archive.count() + 2 * messages.count()
+def test_archive_without_rows(spark, archive):
+    archive.compact()
+    archive.repair_times()
+    assert archive.read().count() == 0
 
 
 def test_alert_table_keeps_streamed_and_backfilled_parts(spark, small_dir):
     root = tempfile.mkdtemp(prefix="run-")
-    archive = spark.read.parquet(f"{small_dir}/temp_archive.parquet")
-    hot = archive.where(F.col("temperature") > F.lit(80.0).cast("float"))
-    backfill_alerts(hot, root)
-    assert read_alert_table(spark, root).count() == hot.count()
+    topic = read_topic_files(spark, small_dir, pattern="temp_messages.parquet")
+    start_alerting(topic, f"{root}/stream", f"{root}/checkpoint", trigger=None, console=False)[0].awaitTermination()
+    streamed = read_alert_table(spark, root).count()
+    hot = spark.read.parquet(f"{small_dir}/temp_archive.parquet").where(F.col("temperature") > F.lit(80.0).cast("float"))
+    assert streamed > 0 and alert_backfill(spark, small_dir, alerts_root=root).count() == streamed + hot.count()
 
 
 def test_route_validated(spark, small_dir):
@@ -120,12 +124,20 @@ def test_route_validated(spark, small_dir):
     msgs = spark.read.parquet(f"{small_dir}/temp_messages.parquet")
     validated = validate(decode(msgs, keep=("partition", "offset", "value")))
     route_validated(validated, f"{run}/archive", f"{run}/quarantine")
-    good = spark.read.parquet(f"{run}/archive").count()
+    good = Archive(spark, f"{run}/archive").read().count()
     bad = spark.read.parquet(f"{run}/quarantine")
     assert good + bad.count() == msgs.count()
     assert bad.where(F.col("reason").isNull()).count() == 0
 
 
+def test_rollup_written_twice_is_the_same(spark):
+    path = tempfile.mkdtemp(prefix="run-") + "/rollup"
+    rollup = spark.range(100).selectExpr("id * 3600 as hour_start", "'A' as machine_id")
+    for _ in range(2):
+        write_rollup(rollup, path)
+    assert spark.read.parquet(path).count() == 100
+
+
 def test_publish_round_trip_on_archive(spark, odd_dir):
     archive = spark.read.parquet(f"{odd_dir}/temp_archive.parquet").select("timestamp", "machine_id", "temperature")
     back = decode(encode(archive)).select("timestamp", "machine_id", "temperature")

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from heatwatch.functions.calendar import with_calendar
 from heatwatch.functions.codec import decode
-from heatwatch.sources.topic import MESSAGE_SCHEMA, read_topic_files
+from heatwatch.sources.archive import Archive
+from heatwatch.sources.topic import read_topic_files
 from heatwatch.streaming import jobs
 
 ARROW_SCHEMA = pa.schema(
@@ -47,18 +47,16 @@ def test_archive_restart_and_late_rows(spark):
     os.makedirs(src)
     _write_topic_file(src, "a.parquet", [_reading(1704067200), _reading(1704067200), _reading(1704153600), "not json"])
     jobs.start_archiving(read_topic_files(spark, src), archive, ck, trigger=None).awaitTermination()
-    first = spark.read.parquet(archive)
-    assert first.count() == 4
-    parts = sorted(os.listdir(archive))
-    assert "year=2024" in parts and "year=__HIVE_DEFAULT_PARTITION__" in parts
-    assert sorted(os.listdir(f"{archive}/year=2024/month=1")) == ["day=1", "day=2"]
+    assert Archive(spark, archive).read().count() == 4
+    days = {path.split("/day=")[0].split("/")[-2] for path in Archive(spark, archive).read().inputFiles()}
+    assert days == {"year=2024", "year=__HIVE_DEFAULT_PARTITION__"}
     # Restart with no new file: nothing is repeated.
     jobs.start_archiving(read_topic_files(spark, src), archive, ck, trigger=None).awaitTermination()
-    assert spark.read.parquet(archive).count() == 4
+    assert Archive(spark, archive).read().count() == 4
     # A late reading arrives: it lands in its own event day.
     _write_topic_file(src, "b.parquet", [_reading(1703980800)], first_offset=4)
     jobs.start_archiving(read_topic_files(spark, src), archive, ck, trigger=None).awaitTermination()
-    back = spark.read.parquet(archive)
+    back = Archive(spark, archive).read()
     assert back.count() == 5
     assert back.where("year = 2023 AND month = 12 AND day = 31").count() == 1
 
@@ -112,10 +110,3 @@ def test_state_streams_match_batch(spark, small_dir):
     distinct = complete.dropDuplicates()
     assert dedup.count() == distinct.count()
     assert dedup.dropDuplicates().count() == dedup.count()
-
-
-def test_calendar_matches_archive_rows(spark, small_dir):
-    msgs = spark.read.parquet(f"{small_dir}/temp_messages.parquet")
-    assert jobs.archive_rows(msgs).count() == msgs.count()
-    assert jobs.archive_rows(msgs).columns == with_calendar(decode(msgs)).columns
-    assert MESSAGE_SCHEMA.fieldNames() == msgs.columns
