@@ -23,7 +23,6 @@ NEXT_CHARS = 8
 BANDS, BAND_ROWS = 6, 3
 #: Digests of lines are broadcast up to this number, which takes some 50 MB.
 FEW_LINES = 2_000_000
-_KEYS = [f"key{band}" for band in range(BANDS)]
 
 
 def once(value: Column, function: Callable[[Column], Column]) -> Column:
@@ -34,81 +33,81 @@ def once(value: Column, function: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), function), F.lit(0))
 
 
-def _key(band: int | Column, *of: str | Column) -> Column:
-    """A bucket's key: a hash whose last three bits are the number of the band."""
-    band = F.lit(band) if isinstance(band, int) else band
-    return F.xxhash64(band, *of).bitwiseAND(F.lit(~7)).bitwiseOR(band.cast("bigint"))
-
-
 def _lines(docs: DataFrame, id_col: str, text_col: str, fewest_words: int) -> DataFrame:
-    """``doc``, ``place``, ``digest`` and ``words`` of every line with enough words.
+    """``doc``, ``place``, ``digest`` and ``plain`` text of every line with enough words.
 
     Case and the white space around a line make no difference.
     """
     lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("place", "line"))
     plain = lines.select("doc", "place", F.lower(F.trim("line", F.lit(" \t\r"))).alias("plain"))
     long = plain.where(F.size(F.split("plain", " ", fewest_words)) >= fewest_words)
-    return long.select("doc", "place", F.xxhash64("plain").alias("digest"), F.split("plain", " ").alias("words"))
+    return long.select("doc", "place", F.xxhash64("plain").alias("digest"), "plain")
 
 
-def _shingles(lines: DataFrame) -> DataFrame:
-    """``digest`` and the hashed ``shingles`` of lines, one for each word."""
+def _shingles(plain: str) -> Column:
+    """The distinct hashed shingles of a text, one for each word."""
 
     def hashed(words: Column) -> Column:
         return F.transform(words, lambda word, i: F.xxhash64(word, F.left(F.get(words, i + 1), F.lit(NEXT_CHARS))))
 
-    return lines.select("digest", once(F.col("words"), hashed).alias("shingles"))
+    return F.array_distinct(once(F.split(plain, " "), hashed))
 
 
-def _signatures(lines: DataFrame) -> DataFrame:
-    """For each ``digest``, the keys of its bands.
+def _buckets(lines: DataFrame) -> DataFrame:
+    """``digest`` and ``key``, one row for each band of each distinct line.
 
     Flipping the highest bits of all hashes gives them another order, and so another minimum.
-    Equal lines have equal minima, so they are merged before the shuffle.
+    Equal lines are merged before their shingles are listed, and a line's shingles stay in one task.
     """
-    flips = [(k << 59) - (1 << 64 if k > 15 else 0) for k in range(BANDS * BAND_ROWS)]
-    each = _shingles(lines).select("digest", F.explode("shingles").alias("hash"))
+    flips = [(k << 58) - (1 << 64 if k > 31 else 0) for k in range(BANDS * BAND_ROWS)]
+    distinct = lines.groupBy("digest").agg(F.min("plain").alias("plain"))
+    each = distinct.select("digest", F.explode(_shingles("plain")).alias("hash"))
     minima = each.groupBy("digest").agg(*(F.min(F.col("hash").bitwiseXOR(F.lit(flip).cast("bigint"))).alias(f"m{k}") for k, flip in enumerate(flips)))
-    rows = [[f"m{band * BAND_ROWS + row}" for row in range(BAND_ROWS)] for band in range(BANDS)]
-    return minima.select("digest", *(_key(band, *own).alias(_KEYS[band]) for band, own in enumerate(rows)))
+    keys = [F.xxhash64(F.lit(band), *(f"m{band * BAND_ROWS + row}" for row in range(BAND_ROWS))) for band in range(BANDS)]
+    return minima.select("digest", F.explode(F.array(*keys)).alias("key"))
 
 
-def _similar(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of digests with ``alike``: whether their lines are similar enough."""
-    both = pairs.join(shingles.toDF("a", "in_a"), "a").join(shingles.toDF("b", "in_b"), "b")
-    shared = F.size(F.array_intersect("in_a", "in_b"))
-    alike = shared >= threshold * (F.size("in_a") + F.size("in_b") - shared)
-    return both.withColumn("alike", alike).drop("in_a", "in_b")
+def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Those pairs ``a``, ``b`` of digests whose lines are similar enough."""
+    both = pairs.join(texts.toDF("a", "text_a", "n_a"), "a").join(texts.toDF("b", "text_b", "n_b"), "b")
+    shared = F.size(F.array_intersect(_shingles("text_a"), _shingles("text_b")))
+    # Sets of too different sizes cannot be similar, and need no look at their members.
+    close = F.least("n_a", "n_b") >= threshold * F.greatest("n_a", "n_b")
+    alike = F.when(close, shared * (1 + threshold) >= threshold * (F.col("n_a") + F.col("n_b")))
+    return both.where(alike).select("a", "b")
 
 
-def similar_lines(lines: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
-    """Links ``a``, ``b`` between digests of similar lines, enough to connect every group.
+def similar_groups(lines: DataFrame, threshold: float) -> DataFrame:
+    """Groups of similar lines: ``root``, the smallest digest of a group, of every other ``node``.
 
-    In each bucket of lines with the same key, all are compared with the smallest digest.
-    Those that differ from it meet again by themselves, split by one more band, until none
-    are left; no bucket is ever turned into all its pairs.
+    In each bucket of lines with the same key, some lines are pivots: each is compared with
+    all lines of the bucket that no chain of links joins to it yet, and then leaves. There is
+    one pivot at first and up to four times as many in each turn, linked lines before others,
+    until every bucket has lines of one group only. So each two lines of a bucket are compared
+    or already in one group, but a large group of copies is not turned into all its pairs.
     """
-    bucket = signatures.select("digest", F.explode(F.array(*_KEYS)).alias("key"))
-    links = shingles = None
-    for turn in range(1, BANDS + 1):
-        bucket = bucket.repartition("key")  # once, for the minima and for the join with them
-        firsts = bucket.groupBy("key").agg(F.min("digest").alias("b"), F.max("digest").alias("last")).where("b < last").drop("last")
-        pairs = bucket.join(firsts, "key").where("digest <> b").select("key", F.col("digest").alias("a"), "b").checkpoint()
-        distinct = pairs.select("a", "b").distinct()
-        if shingles is None:  # later turns only meet lines of the first
-            wanted = distinct.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-            # If they are few enough to broadcast, the words of the other lines need no shuffle.
-            wanted = F.broadcast(wanted) if wanted.count() <= FEW_LINES else wanted
-            shingles = _shingles(lines.join(wanted, "digest")).groupBy("digest").agg(F.first(F.array_distinct("shingles")).alias("shingles")).checkpoint()
-        compared = _similar(distinct, shingles, threshold).checkpoint()
-        found = compared.where("alike").select("a", "b")
-        links = found if links is None else links.unionByName(found)
-        differing = pairs.join(compared.where("not alike"), ["a", "b"]).withColumnRenamed("a", "digest")
-        if turn == BANDS or differing.isEmpty():
-            return links
-        band = F.col("key").bitwiseAND(7)
-        following = F.get(F.array(*_KEYS), (band + turn).cast("int") % BANDS)
-        bucket = differing.join(signatures, "digest").select("digest", _key(band, "key", following).alias("key"))
+    bucket = _buckets(lines).repartition("key")  # once, for the minima and for the join with them
+    firsts = bucket.groupBy("key").agg(F.min("digest").alias("b"), F.max("digest").alias("last")).where("b < last").drop("last")
+    met = bucket.join(firsts, "key").where("digest <> b").select("key", "digest", "b").checkpoint()
+    pairs = met.select(F.col("digest").alias("a"), "b").distinct()
+    # Later turns only meet lines of the first. If they are few enough to broadcast, the other lines need no shuffle.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+    wanted = F.broadcast(wanted) if wanted.count() <= FEW_LINES else wanted
+    texts = lines.join(wanted, "digest").groupBy("digest").agg(F.min("plain").alias("plain"))
+    texts = texts.withColumn("n", F.size(_shingles("plain"))).checkpoint()
+    left, roots, parts = met.select("key", "digest"), None, 1
+    while True:
+        links = _similar(pairs, texts, threshold)
+        roots = connected_components(links if roots is None else links.unionByName(roots.toDF("a", "b")))
+        grouped = left.join(roots.toDF("digest", "root"), "digest", "left").select("key", "digest", F.coalesce("root", "digest").alias("group")).checkpoint()
+        parts *= 4
+        pivot = F.min(F.struct(F.col("group") == F.col("digest"), F.col("digest").alias("b"), F.col("group").alias("b_group")))
+        pivots = grouped.groupBy("key", F.pmod(F.xxhash64("digest"), F.lit(parts)).alias("part")).agg(pivot.alias("pivot")).select("key", "pivot.b", "pivot.b_group")
+        unlinked = grouped.join(pivots, "key").where("group <> b_group")
+        pairs = unlinked.select(F.greatest("digest", "b").alias("a"), F.least("digest", "b").alias("b")).distinct().checkpoint()
+        if pairs.isEmpty():
+            return roots
+        left = grouped.join(pivots.select("key", F.col("b").alias("digest")), ["key", "digest"], "left_anti")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, fewest_words: int = 3) -> DataFrame:
@@ -121,8 +120,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     shared_dir(docs.sparkSession)
     lines = _lines(docs, id_col, text_col, fewest_words)
-    links = similar_lines(lines, _signatures(lines).checkpoint(), threshold)
-    roots = connected_components(links).withColumnRenamed("node", "digest")
+    roots = similar_groups(lines, threshold).withColumnRenamed("node", "digest")
     grouped = lines.select("doc", "place", "digest").join(roots, "digest", "left")
     grouped = grouped.select(F.struct("doc", "place").alias("at"), F.coalesce("root", "digest").alias("group")).checkpoint()
     firsts = grouped.groupBy("group").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last").drop("last")

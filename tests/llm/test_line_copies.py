@@ -57,6 +57,20 @@ def test_removes_what_all_pairs_show(docs_of):
     assert len(got - want) <= 0.01 * len(want)  # another first line where links are missing
 
 
+def test_joins_a_large_group_through_its_middle(docs_of):
+    """Most copies differ too much from each other, but none from the line they were made from."""
+    rng = random.Random(5)
+    base = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(60)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 3001):
+        copy = list(base)
+        for k in rng.sample(range(60), 2):
+            copy[k] = "".join(rng.choices("qrstuvwxyz", k=6))
+        rows.append((i, " ".join(copy)))
+    assert all(len(shingles(rows[0][1]) & shingles(t)) >= 0.8 * len(shingles(rows[0][1]) | shingles(t)) for _, t in rows)
+    assert repeated_lines(docs_of(rows)).count() >= 0.995 * 3000  # a few share no bucket with any other
+
+
 def test_text_without_lines(spark):
     rows = [(1, "a\nb\n\nc", [1, 3]), (2, "a\nb", None), (3, None, [0]), (4, "a", [0])]
     frame = spark.createDataFrame(rows, "id int, text string, places array<int>")
