@@ -1,8 +1,8 @@
 """Removes lines that repeat, exactly or nearly, anywhere in a set of documents.
 
-A line's character shingles run from each start of a word into the next word. Minima of
-their hashes, in bands, bring similar lines together; the exact Jaccard similarity of their
-shingles decides whether they are copies. Of every connected group of copies, the first line
+A line's shingles are all its sequences of five characters. Minima of their hashes, in bands,
+bring similar lines together; the exact Jaccard similarity of their shingles decides whether
+they are copies. Of every connected group of copies, the first line
 stays. All of it is built from Spark's own functions.
 """
 
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from heatwatch.llm.components import connected_components
 from heatwatch.session import shared_dir
 
-#: A shingle has a word and so many characters of the next one.
-NEXT_CHARS = 8
+#: A shingle has so many characters.
+SHINGLE_CHARS = 5
 #: Lines that agree in all minima of a band are compared. At a similarity of 0.8, two lines
 #: agree in at least one of six bands in 98.6 of 100 cases, and in 99.96 at 0.9.
 BANDS, BAND_ROWS = 6, 3
@@ -44,13 +44,24 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, fewest_words: int) -> Da
     return long.select("doc", "place", F.xxhash64("plain").alias("digest"), "plain")
 
 
-def _shingles(plain: str) -> Column:
-    """The distinct hashed shingles of a text, one for each word."""
+def _units(plain: str) -> Column:
+    """The text with four bytes for each character, so that any character is found at once."""
+    return F.encode(plain, "UTF-32")
+
+
+def _starts(units: str | Column) -> Column:
+    """Where shingles start. A text shorter than a shingle has one, too."""
+    return F.sequence(F.lit(0), F.greatest(F.octet_length(units) / 4 - SHINGLE_CHARS, F.lit(0)).cast("int"))
 
-    def hashed(words: Column) -> Column:
-        return F.transform(words, lambda word, i: F.xxhash64(word, F.left(F.get(words, i + 1), F.lit(NEXT_CHARS))))
 
-    return F.array_distinct(once(F.split(plain, " "), hashed))
+def _shingle(units: str | Column, start: str | Column) -> Column:
+    start = F.col(start) if isinstance(start, str) else start
+    return F.xxhash64(F.substring(units, start * 4 + 1, 4 * SHINGLE_CHARS))
+
+
+def _shingles(plain: str) -> Column:
+    """The distinct hashed shingles of a text."""
+    return F.array_distinct(once(_units(plain), lambda units: F.transform(_starts(units), lambda start: _shingle(units, start))))
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
@@ -60,8 +71,8 @@ def _buckets(lines: DataFrame) -> DataFrame:
     Equal lines are merged before their shingles are listed, and a line's shingles stay in one task.
     """
     flips = [(k << 58) - (1 << 64 if k > 31 else 0) for k in range(BANDS * BAND_ROWS)]
-    distinct = lines.groupBy("digest").agg(F.min("plain").alias("plain"))
-    each = distinct.select("digest", F.explode(_shingles("plain")).alias("hash"))
+    distinct = lines.groupBy("digest").agg(F.min("plain").alias("plain")).select("digest", _units("plain").alias("units"))
+    each = distinct.select("digest", "units", F.explode(_starts("units")).alias("start")).select("digest", _shingle("units", "start").alias("hash"))
     minima = each.groupBy("digest").agg(*(F.min(F.col("hash").bitwiseXOR(F.lit(flip).cast("bigint"))).alias(f"m{k}") for k, flip in enumerate(flips)))
     keys = [F.xxhash64(F.lit(band), *(f"m{band * BAND_ROWS + row}" for row in range(BAND_ROWS))) for band in range(BANDS)]
     return minima.select("digest", F.explode(F.array(*keys)).alias("key"))

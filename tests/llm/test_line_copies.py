@@ -4,12 +4,12 @@ import random
 
 from pyspark.sql import functions as F
 
-from heatwatch.llm.line_copies import NEXT_CHARS, repeated_lines, without_lines
+from heatwatch.llm.line_copies import repeated_lines, without_lines
 
 
 def shingles(line):
-    words = line.strip(" \t\r").lower().split(" ")
-    return {(w, (words[i + 1 : i + 2] or [""])[0][:NEXT_CHARS]) for i, w in enumerate(words)}
+    line = line.strip(" \t\r").lower()
+    return {line[k : k + 5] for k in range(max(1, len(line) - 4))}
 
 
 def plain_places(rows):
@@ -71,6 +71,13 @@ def test_joins_a_large_group_through_its_middle(docs_of):
     assert repeated_lines(docs_of(rows)).count() >= 0.995 * 3000  # a few share no bucket with any other
 
 
+def test_finds_lines_with_changed_letters(docs_of):
+    """One letter of a line of seven words, which breaks two of its seven pairs of words."""
+    line = "several ordinary travellers crossed the northern mountains yesterday"
+    rows = [(1, line), (2, line.replace("ordinary", "ordinarz"))]
+    assert [(r.doc_id, r.places) for r in repeated_lines(docs_of(rows)).collect()] == [(2, [0])]
+
+
 def test_text_without_lines(spark):
     rows = [(1, "a\nb\n\nc", [1, 3]), (2, "a\nb", None), (3, None, [0]), (4, "a", [0])]
     frame = spark.createDataFrame(rows, "id int, text string, places array<int>")
