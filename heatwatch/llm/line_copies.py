@@ -19,8 +19,8 @@ from heatwatch.session import shared_dir
 #: A shingle has so many characters.
 SHINGLE_CHARS = 5
 #: Lines that agree in all minima of a band are compared. At a similarity of 0.8, two lines
-#: agree in at least one of six bands in 98.6 of 100 cases, and in 99.96 at 0.9.
-BANDS, BAND_ROWS = 6, 3
+#: agree in at least one of twelve bands in 99.8 of 100 cases; at 0.2, in 2 of 100.
+BANDS, BAND_ROWS = 12, 4
 #: Digests of lines are broadcast up to this number, which takes some 50 MB.
 FEW_LINES = 2_000_000
 

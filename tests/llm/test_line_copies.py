@@ -78,6 +78,15 @@ def test_finds_lines_with_changed_letters(docs_of):
     assert [(r.doc_id, r.places) for r in repeated_lines(docs_of(rows)).collect()] == [(2, [0])]
 
 
+def test_finds_pairs_that_are_barely_similar(docs_of):
+    rng = random.Random(8)
+    rows = []
+    for i in range(2000):
+        words = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(20)) for _ in range(2)]
+        rows += [(2 * i, words[0]), (2 * i + 1, words[0][:-21] + words[1][-21:])]
+    assert repeated_lines(docs_of(rows)).count() >= 0.995 * 2000
+
+
 def test_text_without_lines(spark):
     rows = [(1, "a\nb\n\nc", [1, 3]), (2, "a\nb", None), (3, None, [0]), (4, "a", [0])]
     frame = spark.createDataFrame(rows, "id int, text string, places array<int>")
