@@ -21,8 +21,10 @@ from heatwatch.session import shared_dir
 #: The gear hash gives every byte a random number; that of a place adds up the last 16, each shifted by its distance.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], np.uint32)
 DOUBLINGS = 4
-#: A text may be cut after white space, there in one of 8 places, but no chunk is shorter than 32 bytes.
-ONE_IN_BITS, SHORTEST = 3, 32
+#: A text may be cut after white space, there in one of 4 places, but no chunk is shorter than 16 bytes.
+ONE_IN_BITS, SHORTEST = 2, 16
+#: After so many bytes without white space, as in Chinese, it may be cut after any character, in one of 16 places.
+LONG_RUN, RUN_ONE_IN_BITS = 64, 4
 #: Copied passages shorter than this are left alone.
 LEAST_BYTES = 80
 _WHITE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
@@ -35,8 +37,13 @@ def chunk_starts(text: bytes) -> list[int]:
     for k in range(DOUBLINGS):
         step = 1 << k
         rolling[step:] = rolling[step:] + (rolling[:-step] << np.uint32(step))
+    white, places = _WHITE[raw], np.arange(len(raw))
+    run = places - np.maximum.accumulate(np.where(white, places, -1))
+    ends_character = np.append(raw[1:] & 0xC0 != 0x80, True)[: len(raw)]
+    cut = white & (rolling >> np.uint32(32 - ONE_IN_BITS) == 0)
+    cut |= (run >= LONG_RUN) & ends_character & (rolling >> np.uint32(32 - RUN_ONE_IN_BITS) == 0)
     starts = [0]
-    for at in (np.flatnonzero(_WHITE[raw] & (rolling >> np.uint32(32 - ONE_IN_BITS) == 0)) + 1).tolist():
+    for at in (np.flatnonzero(cut) + 1).tolist():
         if at - starts[-1] >= SHORTEST and len(text) - at >= SHORTEST:
             starts.append(at)
     return [*starts, len(text)] if text else [0]

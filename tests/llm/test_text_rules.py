@@ -117,6 +117,26 @@ def test_repeated_passages(docs_of):
     assert without_repeats(docs_of([])).count() == 0
 
 
+def test_passages_of_fifty_words(docs_of):
+    rng = random.Random(11)
+    passages = [prose(rng, 50) for _ in range(600)]
+    rows = [(k * 600 + i, f"{prose(rng, 40)} {passage} {prose(rng, 40)}") for k in range(2) for i, passage in enumerate(passages)]
+    got = {r.doc_id - 600: r.removed_bytes for r in without_repeats(docs_of(rows)).collect()}
+    assert len(got) >= 0.97 * 600
+    assert sum(got.values()) >= 0.75 * sum(len(p.encode()) for p in passages)
+
+
+def test_passages_without_white_space(docs_of):
+    """Made-up text of random Chinese characters."""
+    rng = random.Random(12)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(n)) for n in (200, 90, 130, 70, 110)]
+    passage, *around = texts
+    rows = [(1, around[0] + passage + around[1]), (2, around[2] + passage + around[3])]
+    (got,) = without_repeats(docs_of(rows)).collect()
+    assert got.doc_id == 2 and got.removed_bytes > 0.7 * len(passage.encode())
+    assert got.text.startswith(around[2]) and got.text.endswith(around[3])
+
+
 def test_languages_of_held_out_texts(docs_of):
     rng = random.Random(10)
     letters = {"xa": "aeioubcd", "xb": "aeioufgh", "xc": "абвгдежз"}
