@@ -71,6 +71,16 @@ def call_steps(calls: DataFrame, arguments: DataFrame) -> DataFrame:
     return steps
 
 
+def message_rows(messages: DataFrame) -> DataFrame:
+    """Turns that are neither calls nor results, in the columns of ``link_tool_calls``.
+
+    ``messages`` has ``conv_id``, ``turn``, ``role`` and ``content``. They have no step, call
+    identifier or errors; ``json`` holds the role and the content.
+    """
+    nothing = [F.lit(None).cast("int").alias("step"), "turn", F.lit(None).cast("string").alias("call_id"), F.array().cast("array<string>").alias("errors")]
+    return messages.select("conv_id", *nothing, F.to_json(F.struct("content", "role")).alias("json"))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
     """One row for each call, in order of ``conv_id``, ``step``, ``turn`` and ``call_id``.
 
