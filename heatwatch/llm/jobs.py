@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwatch.llm import language, leaks, line_copies, main_text, mixing, near_copies, quality, repeated_text, toxicity
+from heatwatch.llm import language, leaks, line_copies, main_text, mixing, near_copies, preference, quality, repeated_text, toxicity
 from heatwatch.sources.tables import read_table
 
 #: Texts that score at least this are toxic.
 TOXIC = 0.7
+#: Texts that score at least this are good.
+GOOD = 0.5
 
 
 def _fold_of(folds: int):
@@ -41,6 +43,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", (_fold_of(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
 
+def document_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a ranking learned from two thirds of the labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    ranking = preference.learn_ranking(docs, labels.where(_fold_of(3) != 1))
+    scores = preference.score_quality(docs, ranking)
+    return scores.select("doc_id", (_fold_of(3) == 1).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that documents contain."""
     return leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
