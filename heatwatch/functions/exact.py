@@ -69,6 +69,16 @@ def mean_parts(temperature: Column) -> dict[str, Column]:
     return {"_cents": F.sum(cents), "_blocks": F.coalesce(F.sum(_blocks(temperature)), F.lit(0)), "_finite": F.count(cents)}
 
 
+def mean_terms(temperature: Column) -> dict[str, Column]:
+    """What one reading adds to each of the ``mean_parts``."""
+    cents = _cents(temperature)
+    return {
+        "_cents": F.coalesce(cents, F.lit(0)),
+        "_blocks": F.coalesce(_blocks(temperature), F.lit(0)),
+        "_finite": cents.isNotNull().cast("bigint"),
+    }
+
+
 MEAN_PARTS = ("_cents", "_blocks", "_finite")
 
 
