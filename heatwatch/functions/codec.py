@@ -1,8 +1,9 @@
 """Wire format of a reading: one UTF-8 JSON object per message value, no key.
 
 Decoding is permissive and never drops a message: each value gives exactly one reading,
-with NULL for a field that is missing, JSON null or of the wrong kind, and three NULLs for
-a value that does not start with one complete JSON object. Encoding is its exact inverse.
+with NULL for a field that is missing, JSON null or no number where one is due, and three
+NULLs for a value that does not start with one complete JSON object. A machine id that is
+no string becomes its JSON text. Encoding is the exact inverse.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ READING_SCHEMA = T.StructType(
     ]
 )
 
-_MACHINE_ID_AS_SENT = T.StructType([T.StructField("machine_id", T.VariantType())])
 _TEMPERATURE_TEXT = T.StructType([T.StructField("temperature", T.StringType())])
 
 # Quoted spellings of infinity that count as numbers. The JSON reader itself already
@@ -54,14 +54,10 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     temperature = F.when(F.col("_r.temperature").isNull() & quoted_inf, F.lit(float("inf")).cast("float")).otherwise(
         F.col("_r.temperature")
     )
-    # The reader turns objects, lists and booleans into text. Only ids that look like one are parsed again.
-    sent = F.schema_of_variant(F.from_json(F.col("_txt"), _MACHINE_ID_AS_SENT).machine_id)
-    suspicious = F.col("_r.machine_id").rlike(r"^(?:[\[{]|true\z|false\z)")
-    machine_id = F.when(suspicious & (sent != "STRING"), None).otherwise(F.col("_r.machine_id"))
     return parsed.select(
         *keep,
         F.col("_r.timestamp").alias("timestamp"),
-        machine_id.alias("machine_id"),
+        F.col("_r.machine_id").alias("machine_id"),
         temperature.alias("temperature"),
     )
 

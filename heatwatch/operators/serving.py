@@ -161,10 +161,10 @@ def daily_trend(spark: SparkSession, readings: DataFrame, as_of: int, days: int
     """Fleet mean per day for the ``days`` UTC dates ending at ``as_of``'s date.
 
     Exactly ``days`` rows (none for ``days <= 0``), newest first with ``rank`` from 1;
-    a date without readings keeps its row with a NULL mean.
+    a date without readings keeps its row with a NULL mean. The calendar begins with year 1.
     """
-    n = trend_days(days)
     last = dt.datetime.fromtimestamp(as_of, dt.timezone.utc).date()
+    n = min(trend_days(days), last.toordinal())
     first = last - dt.timedelta(days=max(n - 1, 0))
     seen = readings.where(F.col("timestamp") <= F.lit(as_of)).where(
         F.col("timestamp").between(

@@ -12,7 +12,7 @@ from heatwatch.functions.codec import decode, encode
 from heatwatch.operators.readings import alerts
 from heatwatch.plans import defaults
 from heatwatch.session import fresh_dir
-from heatwatch.sources.archive import Archive, backfill_alerts, read_alert_table
+from heatwatch.sources.archive import add_rows, backfill_alerts, compact, read_alert_table, read_archive_at, repair_times
 from heatwatch.sources.tables import ARCHIVE, archive_readings, read_archive, read_archive_days, table_path
 
 
@@ -58,23 +58,23 @@ def archive_range_scan(spark: SparkSession, data_dir: str, first_day: dt.date =
 
 def archive_compaction(spark: SparkSession, data_dir: str, rows_per_file: int = 4_000_000) -> DataFrame:
     """The stored archive table as an archive with few large files per day partition."""
-    archive = _imported(spark, data_dir)
-    archive.compact(rows_per_file)
-    return archive.read()
+    old, new = _imported(spark, data_dir), fresh_dir(spark, "compacted")
+    compact(spark, old, new, rows_per_file)
+    return read_archive_at(spark, new)
 
 
 def archive_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored archive with readings sent in milliseconds or finer units moved to their true day."""
-    archive = _imported(spark, data_dir)
-    archive.repair_times()
-    return archive.read()
+    old, new = _imported(spark, data_dir), fresh_dir(spark, "repaired")
+    repair_times(spark, old, new)
+    return read_archive_at(spark, new)
 
 
-def _imported(spark: SparkSession, data_dir: str) -> Archive:
+def _imported(spark: SparkSession, data_dir: str) -> str:
     """A new archive with the rows of the stored archive table."""
-    archive = Archive(spark, fresh_dir(spark, "archive"))
-    archive.append(read_archive(spark, data_dir))
-    return archive
+    path = fresh_dir(spark, "archive")
+    add_rows(read_archive(spark, data_dir), path)
+    return path
 
 
 def alert_backfill(spark: SparkSession, data_dir: str, threshold: float = 80.0, alerts_root: str | None = None) -> DataFrame:

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatwatch.plans import topic
 from heatwatch.session import fresh_dir
-from heatwatch.sources.archive import Archive
+from heatwatch.sources.archive import read_archive_at
 from heatwatch.sources.tables import MESSAGES
 from heatwatch.sources.topic import read_topic_files
 from heatwatch.streaming import jobs
 
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored topic table as a stream source."""
-    return read_topic_files(spark, data_dir, pattern=f"{MESSAGES}.parquet")
+    """The stored topic table, a file or a folder of files, as a stream source.
+
+    A stream cannot start from the path of a single file, but from a pattern that matches it.
+    """
+    return read_topic_files(spark, f"{data_dir.rstrip('/')}/{{{MESSAGES}.parquet}}")
 
 
 def _await(*queries) -> None:
@@ -39,7 +42,7 @@ def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive feed over the whole topic, read back from the partitioned archive."""
     run = fresh_dir(spark, "archive-stream")
     _await(jobs.start_archiving(topic_stream(spark, data_dir), f"{run}/archive", f"{run}/checkpoint", trigger=None))
-    return Archive(spark, f"{run}/archive").read()
+    return read_archive_at(spark, f"{run}/archive")
 
 
 def dedup_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:

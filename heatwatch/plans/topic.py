@@ -62,7 +62,7 @@ def validate_readings(spark: SparkSession, data_dir: str, archive_path: str | No
     (by default new folders under the shared folder). Returns the validation table.
     """
     run = None if (archive_path and quarantine_path) else fresh_dir(spark, "validated")
-    checked = quality.validate(topic_readings(spark, data_dir, keep=("partition", "offset", "value"))).checkpoint()
+    checked = quality.validate(topic_readings(spark, data_dir, keep=("topic", "partition", "offset", "value"))).checkpoint()
     route_validated(checked, archive_path or f"{run}/archive", quarantine_path or f"{run}/quarantine")
     return checked.select("partition", "offset", "timestamp", "machine_id", "temperature", "valid", "reason")
 

@@ -1,20 +1,14 @@
 """The archive of readings, and the other tables that batch jobs write.
 
-The streaming feed, backfills, compaction and repairs all write to one archive. Each write
-adds a folder of Parquet files partitioned by day, and then a commit: a small file that lists
-the archive's day folders and the topic offsets that they hold. Readers follow the newest
-commit, so they see all of a write or nothing of it, and a job that stopped part-way is just
-run again. Folders that no commit lists any more can be deleted when their readers are done.
+The archive is two tables of Parquet files partitioned by event day: ``stream``, which the
+streaming feed appends to, and ``batch``, for imports and backfills. A folder that a
+streaming query writes is read by that query's log, so batch jobs cannot add to it. Each row
+keeps the topic, partition and offset of its record, so a job can tell what is there already.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable
-
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwatch.functions.calendar import MAX_EPOCH, in_whole_seconds, with_calendar
@@ -22,167 +16,83 @@ from heatwatch.functions.codec import decode
 
 DAY = ("year", "month", "day")
 ARCHIVE_COLUMNS = ("timestamp", "machine_id", "temperature", "date", *DAY)
-_SCHEMA = "timestamp bigint, machine_id string, temperature float, date timestamp, year int, month int, day int"
-_DAY_FOLDER = "/".join(["part=[^/]+", *(f"{column}=[^/]+" for column in DAY)])
+RECORD = ("topic", "partition", "offset")
+_SCHEMA = "timestamp bigint, machine_id string, temperature float, date timestamp, topic string, partition int, offset bigint, year int, month int, day int"
 ROWS_PER_FILE = 4_000_000
-#: Offsets are first joined to runs within blocks of this many.
-_BLOCK = 4096
-
-
-class Archive:
-    """The archive stored under ``path``, which need not exist yet."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self.path = spark, path.rstrip("/")
-        self._jvm, self._conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._at("").getFileSystem(self._conf)
-
-    def _at(self, name: str):
-        return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-
-    def read(self) -> DataFrame:
-        """All rows of the newest commit."""
-        return self._rows(self._newest()[1]["folders"]).select(*ARCHIVE_COLUMNS)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows that have all columns of the archive."""
-        folders = self._write(rows)
-        self._commit(lambda state: {**state, "folders": state["folders"] + folders})
-
-    def append_records(self, messages: DataFrame) -> None:
-        """Add the topic records that the archive does not hold yet, however often it is called.
-
-        Every record gives one row, with the calendar columns of its event time. What the
-        archive holds is kept as ranges of offsets for each topic partition, of which there
-        are as many as there are gaps between them.
-        """
-        done = self._newest()[1]["offsets"]
-        keys = ["topic", "partition"]
-        ranges = self._spark.createDataFrame(done, "topic string, partition int, first bigint, last bigint")
-        fresh = messages.join(F.broadcast(ranges), [*(messages[k] == ranges[k] for k in keys), messages["offset"].between(ranges["first"], ranges["last"])], "left_anti")
-        runs = [list(run) for run in _offset_runs(fresh).collect()]
-        if not runs:
-            return
-        folders = self._write(with_calendar(decode(fresh)))
-
-        def added(state: dict) -> dict:
-            if state["offsets"] != done:
-                raise RuntimeError("another job added topic records at the same time; run this one again")
-            return {"folders": state["folders"] + folders, "offsets": _merged(done + runs)}
-
-        self._commit(added)
-
-    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
-        """Replace the archive's files by few large ones for each day."""
-        self._replace(self._newest()[1]["folders"], lambda rows: rows, rows_per_file)
-
-    def repair_times(self) -> None:
-        """Move readings sent in milliseconds or finer units to their true day.
-
-        Only the day folders that hold such readings are written anew.
-        """
-        rows = self._rows(self._newest()[1]["folders"]).where(F.col("timestamp") > MAX_EPOCH)
-        wrong = rows.select(F.regexp_extract("_metadata.file_path", _DAY_FOLDER, 0).alias("folder")).distinct()
-        self._replace([row.folder for row in wrong.collect()], _in_seconds, ROWS_PER_FILE)
-
-    def _replace(self, old: list[str], change: Callable[[DataFrame], DataFrame], rows_per_file: int) -> None:
-        if not old:
-            return
-        new = self._write(change(self._rows(old)), rows_per_file)
-
-        def replaced(state: dict) -> dict:
-            if not set(old) <= set(state["folders"]):
-                raise RuntimeError("another job replaced the same files; run this one again")
-            return {**state, "folders": sorted(set(state["folders"]) - set(old)) + new}
-
-        self._commit(replaced)
-
-    def _rows(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self._spark.createDataFrame([], _SCHEMA).withColumn("_metadata", F.struct(F.lit("").alias("file_path")))
-        reader = self._spark.read.schema(f"{_SCHEMA}, part string").option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
-
-    def _write(self, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
-        """Write rows to a new folder and return its day folders.
-
-        Rebalancing gives small days one task and splits large ones, whatever their rows hold.
-        """
-        part = f"part={uuid.uuid4().hex}"
-        laid_out = rows.select(*ARCHIVE_COLUMNS).hint("rebalance", *map(F.col, DAY))
-        laid_out.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*DAY).parquet(f"{self.path}/data/{part}")
-        days = self._fs.globStatus(self._at(f"data/{part}/year=*/month=*/day=*")) or []
-        return ["/".join([part, *day.getPath().toString().split("/")[-len(DAY) :]]) for day in days]
-
-    def _newest(self) -> tuple[int, dict]:
-        """The number and content of the newest commit."""
-        if not self._fs.exists(self._at("commits")):
-            return 0, {"folders": [], "offsets": []}
-        names = [status.getPath().getName() for status in self._fs.listStatus(self._at("commits"))]
-        number = max((int(name) for name in names if name.isdigit()), default=0)
-        if not number:
-            return 0, {"folders": [], "offsets": []}
-        content = self._fs.open(self._at(f"commits/{number}"))
-        try:
-            return number, json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(content, "UTF-8"))
-        finally:
-            content.close()
-
-    def _commit(self, change: Callable[[dict], dict]) -> None:
-        """Make a change of the newest commit the next one.
-
-        The file is complete before it gets its name. If another job was faster, the name is
-        taken, and the change is made again to that job's commit.
-        """
-        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._at("").toUri(), self._conf)
-        no_overwriting = self._spark.sparkContext._gateway.new_array(getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename"), 0)
-        while True:
-            number, state = self._newest()
-            draft, final = self._at(f"commits/draft-{uuid.uuid4().hex}"), self._at(f"commits/{number + 1}")
-            out = self._fs.create(draft)
-            out.write(bytearray(json.dumps(change(state)).encode()))
-            out.close()
-            try:
-                return context.rename(draft, final, no_overwriting)
-            except Py4JJavaError:
-                if not self._fs.exists(final):
-                    raise
-
-
-def _offset_runs(records: DataFrame) -> DataFrame:
-    """``topic``, ``partition``, ``first`` and ``last`` of every run of offsets without gaps.
-
-    Runs are found in blocks of offsets first, so no task sorts a whole topic partition.
+STREAM, BATCH = "stream", "batch"
+
+
+def _is_there(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+def _part(spark: SparkSession, path: str, part: str) -> DataFrame:
+    """One of the archive's tables; it has no rows before its first write is complete."""
+    complete = {STREAM: "_spark_metadata", BATCH: "_SUCCESS"}[part]
+    if not _is_there(spark, f"{path}/{part}/{complete}"):
+        return spark.createDataFrame([], _SCHEMA)
+    return spark.read.schema(_SCHEMA).parquet(f"{path}/{part}")
+
+
+def archived_records(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the archive with the record that each came from (NULL if none is known)."""
+    return _part(spark, path, STREAM).unionByName(_part(spark, path, BATCH))
+
+
+def read_archive_at(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the archive stored under ``path``."""
+    return archived_records(spark, path).select(*ARCHIVE_COLUMNS)
+
+
+def add_rows(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Append rows with the archive's columns, and those of their records if they have them.
+
+    Rebalancing gives small days one file and splits large ones, whatever their rows hold.
+    """
+    known = {c: F.lit(None).cast("string" if c == "topic" else "bigint" if c == "offset" else "int") for c in RECORD if c not in rows.columns}
+    laid_out = rows.withColumns(known).select(*ARCHIVE_COLUMNS, *RECORD).hint("rebalance", *map(F.col, DAY))
+    laid_out.write.mode("append").option("maxRecordsPerFile", rows_per_file).partitionBy(*DAY).parquet(f"{path}/{BATCH}")
+
+
+def backfill(messages: DataFrame, path: str, feed_runs: bool = False) -> None:
+    """Add the topic records that the archive does not hold yet, one row for each.
+
+    A job that stopped part-way is just run again. While the feed runs (``feed_runs``), it will
+    still add what lies beyond its last record of each topic partition, so only records
+    before that are added.
     """
+    spark = messages.sparkSession
+    missing = messages.join(archived_records(spark, path).select(*RECORD).where("offset is not null"), [*RECORD], "left_anti")
+    if feed_runs:
+        # One row for each partition of the topic.
+        reached = _part(spark, path, STREAM).groupBy("topic", "partition").agg(F.max("offset").alias("_reached"))
+        missing = missing.join(F.broadcast(reached), ["topic", "partition"]).where("offset <= _reached")
+    add_rows(with_calendar(decode(missing, keep=RECORD)), path)
+
 
-    def joined(runs: DataFrame, keys: list[str]) -> DataFrame:
-        in_order = Window.partitionBy(*keys).orderBy("first")
-        starts = runs.withColumn("starts", F.when(F.col("first") <= F.lag("last").over(in_order) + 1, 0).otherwise(1))
-        numbered = starts.withColumn("run", F.sum("starts").over(in_order))
-        return numbered.groupBy(*keys, "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
+def compact(spark: SparkSession, path: str, new_path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write the archive anew, with few large files for each day.
 
-    keys = ["topic", "partition"]
-    single = records.select(*keys, F.floor(F.col("offset") / _BLOCK).alias("block"), F.col("offset").alias("first"), F.col("offset").alias("last"))
-    return joined(joined(single, [*keys, "block"]).drop("block"), keys)
+    Readers go on with the old one until the new one is complete. Stop the feed before, and
+    start it with the new path and its old checkpoint afterwards.
+    """
+    add_rows(archived_records(spark, path), new_path, rows_per_file)
 
 
-def _merged(runs: list[list]) -> list[list]:
-    """Ranges ``[topic, partition, first, last]`` with neighbours joined."""
-    out: list[list] = []
-    for topic, partition, first, last in sorted(runs):
-        if out and out[-1][:2] == [topic, partition] and first <= out[-1][3] + 1:
-            out[-1][3] = max(out[-1][3], last)
-        else:
-            out.append([topic, partition, first, last])
-    return out
+def repair_times(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write the archive anew, with readings sent in milliseconds or finer units on their true day.
+
+    The feed and readers change over as for ``compact``.
+    """
+    add_rows(_in_seconds(archived_records(spark, path)), new_path)
 
 
 def _in_seconds(rows: DataFrame) -> DataFrame:
     """Archive rows with times beyond the calendar taken as fractions of a second; others as they are."""
     wrong = F.col("timestamp") > MAX_EPOCH
-    readings = rows.select("timestamp", "machine_id", "temperature")
-    right = with_calendar(readings.where(wrong).withColumn("timestamp", in_whole_seconds(F.col("timestamp"))))
-    return rows.where(wrong.isNull() | ~wrong).select(*ARCHIVE_COLUMNS).unionByName(right)
+    right = with_calendar(rows.where(wrong).withColumn("timestamp", in_whole_seconds(F.col("timestamp"))).drop("date", *DAY))
+    return rows.where(wrong.isNull() | ~wrong).unionByName(right)
 
 
 # The alert table: the streaming job's file-sink output plus backfilled history.
@@ -200,11 +110,9 @@ def backfill_alerts(alerts: DataFrame, alerts_root: str) -> None:
 
 def read_alert_table(spark: SparkSession, alerts_root: str) -> DataFrame:
     """Streamed and backfilled alerts; either part may still be missing."""
-    parts = [f"{alerts_root}/{part}" for part in (ALERTS_STREAM, ALERTS_HISTORY)]
     alerts = spark.createDataFrame([], "timestamp bigint, machine_id string, temperature float")
-    for part in parts:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(part)
-        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    for part in (f"{alerts_root}/{part}" for part in (ALERTS_STREAM, ALERTS_HISTORY)):
+        if _is_there(spark, part):
             alerts = alerts.unionByName(spark.read.schema(alerts.schema).parquet(part))
     return alerts
 
@@ -212,12 +120,18 @@ def read_alert_table(spark: SparkSession, alerts_root: str) -> DataFrame:
 def route_validated(validated: DataFrame, archive_path: str, quarantine_path: str) -> None:
     """Write valid readings to the archive and other records, with the reason, to quarantine.
 
-    ``validated`` holds records with ``value``, ``partition``, ``offset``, reading fields,
-    ``valid`` and ``reason`` (see :func:`heatwatch.operators.quality.validate`).
+    ``validated`` holds records with ``topic``, ``partition``, ``offset``, ``value``, reading
+    fields, ``valid`` and ``reason`` (see :func:`heatwatch.operators.quality.validate`). Records
+    that are there already are not added again.
     """
-    valid = validated.where("valid").select("timestamp", "machine_id", "temperature")
-    Archive(validated.sparkSession, archive_path).append(with_calendar(valid))
-    validated.where(~F.col("valid")).select("partition", "offset", "value", "reason").write.mode("append").parquet(quarantine_path)
+    spark = validated.sparkSession
+    archived = archived_records(spark, archive_path).select(*RECORD).where("offset is not null")
+    valid = validated.where("valid").select("timestamp", "machine_id", "temperature", *RECORD)
+    add_rows(with_calendar(valid.join(archived, [*RECORD], "left_anti")), archive_path)
+    invalid = validated.where(~F.col("valid")).select(*RECORD, "value", "reason")
+    if _is_there(spark, f"{quarantine_path}/_SUCCESS"):
+        invalid = invalid.join(spark.read.schema(invalid.schema).parquet(quarantine_path).select(*RECORD), [*RECORD], "left_anti")
+    invalid.write.mode("append").parquet(quarantine_path)
 
 
 def write_rollup(rollup: DataFrame, path: str) -> None:

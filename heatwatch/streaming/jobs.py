@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from heatwatch.functions.calendar import bucket_start, event_date
+from heatwatch.functions.calendar import bucket_start, event_date, with_calendar
 from heatwatch.functions.codec import decode
 from heatwatch.functions.exact import DEFAULT_THRESHOLD, mean_of_parts, mean_parts, named
 from heatwatch.operators.readings import alerts as alert_filter
 from heatwatch.operators.readings import complete, latest_of
-from heatwatch.sources.archive import Archive
+from heatwatch.sources.archive import DAY, RECORD, STREAM
 
 ALERT_TRIGGER = "5 seconds"
 ARCHIVE_TRIGGER = "10 seconds"
@@ -67,14 +67,12 @@ def start_archiving(messages: DataFrame, archive_path: str, checkpoint: str, tri
     """The archive feed: append every record to the archive's day partitions.
 
     Rows without a calendar day (NULL or out-of-range timestamp, undecodable payloads)
-    go to the default NULL partition. A late reading lands in its own event day. Records
-    that a backfill has added, or this job before it stopped, are not added again.
+    go to the default NULL partition. A late reading lands in its own event day. Each row
+    keeps its record's topic, partition and offset, so that a backfill knows what is there.
     """
-
-    def append(batch: DataFrame, _: int) -> None:
-        Archive(batch.sparkSession, archive_path).append_records(batch)
-
-    return _trigger(messages.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint), trigger).start()
+    rows = with_calendar(decode(messages, keep=RECORD))
+    writer = rows.writeStream.format("parquet").partitionBy(*DAY).option("path", f"{archive_path}/{STREAM}").option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
 
 
 def start_dedup(messages: DataFrame, output_path: str, checkpoint: str, trigger: str | None = STATE_TRIGGER) -> StreamingQuery:

@@ -4,7 +4,7 @@ import shutil
 import tempfile
 
 from heatwatch.apps import parse_args, run
-from heatwatch.sources.archive import Archive
+from heatwatch.sources.archive import read_archive_at
 from heatwatch.sources.topic import kafka_options, publish_options
 
 
@@ -14,7 +14,7 @@ def test_archiving_app_over_topic_files(spark, small_dir):
     args = parse_args(["archiving", "--source-dir", run_dir, "--archive-path", f"{run_dir}-archive",
                        "--checkpoint", f"{run_dir}-ck", "--trigger", "available-now"])
     run(spark, args)
-    assert Archive(spark, f"{run_dir}-archive").read().count() == spark.read.parquet(f"{small_dir}/temp_messages.parquet").count()
+    assert read_archive_at(spark, f"{run_dir}-archive").count() == spark.read.parquet(f"{small_dir}/temp_messages.parquet").count()
 
 
 def test_alerting_app_over_topic_files(spark, small_dir):

@@ -92,11 +92,11 @@ def test_encode_then_decode_is_exact(spark):
     assert encode(df).where(F.col("key").isNotNull()).count() == 0
 
 
-def test_ids_of_other_kinds_are_null_and_line_separators_survive(spark):
+def test_ids_of_other_kinds_become_text_and_line_separators_survive(spark):
     bodies = ['{"x": 1}', "[1]", "true", "12", '"{\\"x\\":1}"', '"true"', '"[a"']
     rows = [(f'{{"timestamp": {k}, "machine_id": {body}, "temperature": 1.0}}'.encode(),) for k, body in enumerate(bodies)]
     got = {r.timestamp: r.machine_id for r in decode(spark.createDataFrame(rows, "value binary")).collect()}
-    assert got == {0: None, 1: None, 2: None, 3: "12", 4: '{"x":1}', 5: "true", 6: "[a"}
+    assert got == {0: '{"x":1}', 1: "[1]", 2: "true", 3: "12", 4: '{"x":1}', 5: "true", 6: "[a"}
     ids = ["a\u0085b", " ", "c ", 'q"\\\n']
     sent = spark.createDataFrame([(1, i, 2.5) for i in ids], "timestamp bigint, machine_id string, temperature float")
     assert sorted(r.machine_id for r in decode(encode(sent)).collect()) == sorted(ids)

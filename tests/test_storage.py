@@ -1,6 +1,7 @@
 """Archive maintenance: range scans prune, compaction keeps every row, backfills are exactly once."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -10,7 +11,7 @@ from heatwatch.functions.calendar import with_calendar
 from heatwatch.functions.codec import decode, encode
 from heatwatch.operators.quality import validate
 from heatwatch.plans.storage import alert_backfill
-from heatwatch.sources.archive import Archive, read_alert_table, route_validated, write_rollup
+from heatwatch.sources.archive import add_rows, backfill, compact, read_alert_table, read_archive_at, repair_times, route_validated, write_rollup
 from heatwatch.sources.tables import days_predicate
 from heatwatch.sources.topic import read_topic_files
 from heatwatch.streaming.jobs import start_alerting, start_archiving
@@ -28,14 +29,14 @@ def _same(a, b):
 
 
 @pytest.fixture
-def archive(spark):
-    return Archive(spark, tempfile.mkdtemp(prefix="run-") + "/archive")
+def archive():
+    return tempfile.mkdtemp(prefix="run-") + "/archive"
 
 
 def test_range_scan_prunes_partitions(spark, small_dir, archive, capsys):
     rows = spark.read.parquet(f"{small_dir}/temp_archive.parquet")
-    archive.append(rows)
-    scan = archive.read().where(days_predicate(dt.date(2025, 5, 1), dt.date(2025, 5, 7)))
+    add_rows(rows, archive)
+    scan = read_archive_at(spark, archive).where(days_predicate(dt.date(2025, 5, 1), dt.date(2025, 5, 7)))
     scan.explain(mode="formatted")
     filters = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
     assert filters and "make_date" in filters[0]
@@ -46,68 +47,63 @@ def test_range_scan_prunes_partitions(spark, small_dir, archive, capsys):
 def test_compaction_keeps_every_row_in_its_partition(spark, odd_dir, archive):
     rows = spark.read.parquet(f"{odd_dir}/temp_archive.parquet")
     for part in rows.randomSplit([1.0] * 4, 7):
-        archive.append(part)
-    many = len(archive.read().inputFiles())
-    archive.compact()
-    assert len(archive.read().inputFiles()) < many
-    assert _same(archive.read(), rows)
+        add_rows(part, archive)
+    compact(spark, archive, f"{archive}-2")
+    assert len(read_archive_at(spark, f"{archive}-2").inputFiles()) < len(read_archive_at(spark, archive).inputFiles())
+    assert _same(read_archive_at(spark, f"{archive}-2"), rows)
 
 
 def test_compaction_splits_rows_without_any_value(spark, archive):
-    archive.append(with_calendar(spark.range(4000).selectExpr("cast(null as bigint) timestamp", "cast(null as string) machine_id", "cast(null as float) temperature")))
-    archive.compact(rows_per_file=100)
-    sizes = [r["count"] for r in archive.read().groupBy(F.input_file_name()).count().collect()]
+    add_rows(with_calendar(spark.range(4000).selectExpr("cast(null as bigint) timestamp", "cast(null as string) machine_id", "cast(null as float) temperature")), archive)
+    compact(spark, archive, f"{archive}-2", rows_per_file=100)
+    sizes = [r["count"] for r in read_archive_at(spark, f"{archive}-2").groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 4000 and max(sizes) <= 100 and len(sizes) < 60
 
 
-def test_stopped_jobs_leave_the_archive_as_it_was(spark, small_dir, archive, monkeypatch):
-    milliseconds = with_calendar(spark.createDataFrame([(1748736000000, "A", 70.0)], "timestamp bigint, machine_id string, temperature float"))
-    rows = spark.read.parquet(f"{small_dir}/temp_archive.parquet").unionByName(milliseconds)
-    messages = spark.read.parquet(f"{small_dir}/temp_messages.parquet")
-    archive.append(rows)
-
-    def stop(*_):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as stopped:
-        stopped.setattr(Archive, "_commit", stop)
-        for job in (archive.compact, archive.repair_times, lambda: archive.append_records(messages)):
-            with pytest.raises(RuntimeError):
-                job()
-            assert archive.read().count() == rows.count()
-    archive.append_records(messages)
-    assert archive.read().count() == rows.count() + messages.count()
+def test_unfinished_archives_have_no_rows(spark, small_dir, archive):
+    add_rows(spark.read.parquet(f"{small_dir}/temp_archive.parquet"), archive)
+    os.remove(f"{archive}/batch/_SUCCESS")
+    assert read_archive_at(spark, archive).count() == 0
 
 
-def test_feed_and_backfill_add_each_record_once(spark, small_dir, archive):
+def test_backfill_beside_the_running_feed(spark, small_dir, archive):
     rows = spark.read.parquet(f"{small_dir}/temp_archive.parquet")
     messages = spark.read.parquet(f"{small_dir}/temp_messages.parquet")
-    archive.append(rows)
+    add_rows(rows, archive)
     run = tempfile.mkdtemp(prefix="run-")
-    # The feed gets offsets from the middle of the topic, with gaps.
-    messages.where("offset between 200 and 500 and offset % 7 > 0").coalesce(1).write.parquet(f"{run}/topic")
-    start_archiving(read_topic_files(spark, f"{run}/topic"), archive.path, f"{run}/checkpoint", trigger=None).awaitTermination()
-    assert archive.read().count() > rows.count()
+
+    def feed(part):
+        messages.where(part).coalesce(1).write.mode("append").parquet(f"{run}/topic")
+        start_archiving(read_topic_files(spark, f"{run}/topic"), archive, f"{run}/checkpoint", trigger=None).awaitTermination()
+
+    # The feed starts in the middle of the topic and leaves gaps.
+    feed("offset between 200 and 500 and offset % 7 > 0")
+    backfill(messages, archive, feed_runs=True)
+    assert 0 < read_archive_at(spark, archive).count() - rows.count() <= messages.where("offset <= 500").count()
+    feed("offset > 500 and offset < 700")
     for _ in range(2):
-        archive.append_records(messages)
-    assert _same(archive.read(), rows.unionByName(with_calendar(decode(messages))))
+        backfill(messages, archive)
+    assert _same(read_archive_at(spark, archive), rows.unionByName(with_calendar(decode(messages))))
+    compact(spark, archive, f"{archive}-2")
+    backfill(messages, f"{archive}-2")
+    assert _same(read_archive_at(spark, f"{archive}-2"), read_archive_at(spark, archive))
 
 
 def test_repair_moves_only_wrong_times(spark, archive):
     day = 1748736000
     times = [day, day * 1000 + 999, day * 10**6, day * 10**9 + 1, 2**63 - 1, 253402300799, 253402300800, -1, None]
-    archive.append(with_calendar(spark.createDataFrame([(t, "A", 70.0) for t in times], "timestamp bigint, machine_id string, temperature float")))
-    for _ in range(2):
-        archive.repair_times()
-        got = {(r.timestamp, r.year) for r in archive.read().collect()}
-        assert archive.read().count() == len(times)
-        assert got == {(day, 2025), (9223372036, 2262), (253402300799, 9999), (253402300, 1978), (-1, None), (None, None)}
+    add_rows(with_calendar(spark.createDataFrame([(t, "A", 70.0) for t in times], "timestamp bigint, machine_id string, temperature float")), archive)
+    for k in range(2):
+        repair_times(spark, archive + "-r" * k, archive + "-r" * (k + 1))
+        got = read_archive_at(spark, archive + "-r" * (k + 1)).collect()
+        assert len(got) == len(times)
+        assert {(r.timestamp, r.year) for r in got} == {(day, 2025), (9223372036, 2262), (253402300799, 9999), (253402300, 1978), (-1, None), (None, None)}
 
 
 def test_archive_without_rows(spark, archive):
-    archive.compact()
-    archive.repair_times()
-    assert archive.read().count() == 0
+    compact(spark, archive, f"{archive}-2")
+    repair_times(spark, f"{archive}-2", f"{archive}-3")
+    assert read_archive_at(spark, f"{archive}-3").count() == 0
 
 
 def test_alert_table_keeps_streamed_and_backfilled_parts(spark, small_dir):
@@ -122,9 +118,10 @@ def test_alert_table_keeps_streamed_and_backfilled_parts(spark, small_dir):
 def test_route_validated(spark, small_dir):
     run = tempfile.mkdtemp(prefix="run-")
     msgs = spark.read.parquet(f"{small_dir}/temp_messages.parquet")
-    validated = validate(decode(msgs, keep=("partition", "offset", "value")))
-    route_validated(validated, f"{run}/archive", f"{run}/quarantine")
-    good = Archive(spark, f"{run}/archive").read().count()
+    validated = validate(decode(msgs, keep=("topic", "partition", "offset", "value")))
+    for _ in range(2):  # a second run adds nothing
+        route_validated(validated, f"{run}/archive", f"{run}/quarantine")
+    good = read_archive_at(spark, f"{run}/archive").count()
     bad = spark.read.parquet(f"{run}/quarantine")
     assert good + bad.count() == msgs.count()
     assert bad.where(F.col("reason").isNull()).count() == 0

@@ -5,10 +5,14 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from helpers import rows_multiset
+
 from heatwatch.functions.codec import decode
-from heatwatch.sources.archive import Archive
+from heatwatch.plans import streams
+from heatwatch.sources.archive import read_archive_at
 from heatwatch.sources.topic import read_topic_files
 from heatwatch.streaming import jobs
 
@@ -47,16 +51,16 @@ def test_archive_restart_and_late_rows(spark):
     os.makedirs(src)
     _write_topic_file(src, "a.parquet", [_reading(1704067200), _reading(1704067200), _reading(1704153600), "not json"])
     jobs.start_archiving(read_topic_files(spark, src), archive, ck, trigger=None).awaitTermination()
-    assert Archive(spark, archive).read().count() == 4
-    days = {path.split("/day=")[0].split("/")[-2] for path in Archive(spark, archive).read().inputFiles()}
+    assert read_archive_at(spark, archive).count() == 4
+    days = {path.split("/day=")[0].split("/")[-2] for path in read_archive_at(spark, archive).inputFiles()}
     assert days == {"year=2024", "year=__HIVE_DEFAULT_PARTITION__"}
     # Restart with no new file: nothing is repeated.
     jobs.start_archiving(read_topic_files(spark, src), archive, ck, trigger=None).awaitTermination()
-    assert Archive(spark, archive).read().count() == 4
+    assert read_archive_at(spark, archive).count() == 4
     # A late reading arrives: it lands in its own event day.
     _write_topic_file(src, "b.parquet", [_reading(1703980800)], first_offset=4)
     jobs.start_archiving(read_topic_files(spark, src), archive, ck, trigger=None).awaitTermination()
-    back = Archive(spark, archive).read()
+    back = read_archive_at(spark, archive)
     assert back.count() == 5
     assert back.where("year = 2023 AND month = 12 AND day = 31").count() == 1
 
@@ -110,3 +114,10 @@ def test_state_streams_match_batch(spark, small_dir):
     distinct = complete.dropDuplicates()
     assert dedup.count() == distinct.count()
     assert dedup.dropDuplicates().count() == dedup.count()
+
+
+@pytest.mark.parametrize("job", [streams.alert_stream, streams.archive_stream, streams.live_machine_status])
+def test_topic_stored_as_a_folder(spark, small_dir, job):
+    folder = tempfile.mkdtemp(prefix="run-")
+    spark.read.parquet(f"{small_dir}/temp_messages.parquet").repartition(3).write.parquet(f"{folder}/temp_messages.parquet")
+    assert rows_multiset(job(spark, folder)) == rows_multiset(job(spark, small_dir))
