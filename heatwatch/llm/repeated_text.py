@@ -27,6 +27,8 @@ ONE_IN_BITS, SHORTEST = 2, 16
 LONG_RUN, RUN_ONE_IN_BITS = 64, 4
 #: Copied passages shorter than this are left alone.
 LEAST_BYTES = 80
+#: Digests that occur more than once are marked in a map of 2**26 bits (8 MB), however many there are.
+MAP_BITS, WORD_BITS = 26, 6
 _WHITE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 
 
@@ -49,8 +51,11 @@ def chunk_starts(text: bytes) -> list[int]:
     return [*starts, len(text)] if text else [0]
 
 
-def text_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc``, ``start``, ``bytes`` and the digest (``high``, ``low``) of every chunk of at least ``SHORTEST`` bytes."""
+def text_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", marked: np.ndarray | None = None) -> DataFrame:
+    """``doc``, ``start``, ``bytes`` and the digest (``high``, ``low``) of every chunk of at least ``SHORTEST`` bytes.
+
+    With a map from ``marked_digests``, only chunks whose digests it marks are listed.
+    """
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.col(text_col).cast("binary").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,11 +74,30 @@ def text_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                             digests.append(xxhash.xxh3_128_digest(text[start:end].strip()))
                 halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
                 columns = [part.column(0).take(pa.array(of, pa.int64())), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())]
-                yield pa.RecordBatch.from_arrays([*columns, *(pa.array(halves[:, k].copy()) for k in (0, 1))], ["doc", "start", "bytes", "high", "low"])
+                chunks = pa.RecordBatch.from_arrays([*columns, *(pa.array(halves[:, k].copy()) for k in (0, 1))], ["doc", "start", "bytes", "high", "low"])
+                yield chunks if marked is None else chunks.filter(pa.array(_is_marked(marked, halves[:, 1])))
 
     return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, start bigint, bytes bigint, high bigint, low bigint")
 
 
+def _is_marked(marked: np.ndarray, low: np.ndarray) -> np.ndarray:
+    bit = low & ((1 << MAP_BITS) - 1)
+    return marked[bit >> WORD_BITS] >> (bit & ((1 << WORD_BITS) - 1)) & 1 == 1
+
+
+def marked_digests(chunks: DataFrame) -> np.ndarray:
+    """A map with a bit set for every digest that occurs more than once.
+
+    Others share these bits, the more the more digests repeat, so a set bit proves nothing.
+    """
+    repeated = chunks.groupBy("low").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    bit = F.col("low").bitwiseAND((1 << MAP_BITS) - 1)
+    words = repeated.groupBy(F.shiftright(bit, WORD_BITS).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.bitwiseAND((1 << WORD_BITS) - 1).cast("int"))).alias("bits"))
+    found, marked = words.toArrow(), np.zeros(1 << (MAP_BITS - WORD_BITS), np.int64)
+    marked[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return marked
+
+
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Chunks that copy an earlier one: ``id_col``, ``start``, ``bytes`` and ``first_id``.
 
@@ -81,9 +105,12 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``first_id`` names its document. Positions count UTF-8 bytes. Texts shorter than
     ``SHORTEST`` bytes, NULL texts and rows with a NULL id have no chunks. Rows with the
     same id count as one document.
+
+    Texts are cut twice: first only the digests are counted, then the chunks that may be
+    repeated are stored.
     """
     shared_dir(docs.sparkSession)
-    chunks = text_chunks(docs, id_col, text_col).checkpoint()
+    chunks = text_chunks(docs, id_col, text_col, marked_digests(text_chunks(docs, id_col, text_col))).checkpoint()
     at = F.struct("doc", "start")
     firsts = chunks.groupBy("high", "low").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first < last").drop("last")
     copies = chunks.join(firsts, ["high", "low"]).where(at != F.col("first"))

@@ -11,7 +11,7 @@ from heatwatch.llm.language import learn_filters, predict_languages
 from heatwatch.llm.leaks import find_leaks
 from heatwatch.llm.mixing import mix, mixed_documents
 from heatwatch.llm.quality import judge, text_measures
-from heatwatch.llm.repeated_text import without_repeats
+from heatwatch.llm.repeated_text import SHORTEST, chunk_starts, repeated_chunks, without_repeats
 
 ODD = [(900, None), (901, ""), (902, " \n\t"), (903, "one"), (904, "## | 12 <>"), (905, "x y " * 20_000)]
 
@@ -147,3 +147,19 @@ def test_languages_of_held_out_texts(docs_of):
     assert all(got[i].lang_pred == sorted(letters)[i % 3] for i in range(120, 180))
     assert [got[i].lang_pred for i, _ in ODD[:3]] + [got[904].lang_pred] == ["und"] * 4
     assert all(0 <= r.score <= 1 for r in got.values())
+
+
+def test_repeated_chunks_are_all_that_a_dictionary_finds(docs_of):
+    rng = random.Random(12)
+    passages = [" ".join("".join(rng.choices("abcdefgé", k=rng.randint(2, 8))) for _ in range(60)) for _ in range(40)]
+    rows = [(i, "\n".join(rng.sample(passages, 3)) + f" end {rng.random()}") for i in range(80)] + [(500, None), (501, "")]
+    seen, want = {}, set()
+    for i, text in rows:
+        raw = (text or "").encode()
+        cuts = chunk_starts(raw)
+        for start, end in zip(cuts, cuts[1:]):
+            if end - start >= SHORTEST:
+                first = seen.setdefault(raw[start:end].strip(), (i, start))
+                if first != (i, start):
+                    want.add((i, start, end - start, first[0]))
+    assert {tuple(r) for r in repeated_chunks(docs_of(rows)).collect()} == want and len(want) > 500
