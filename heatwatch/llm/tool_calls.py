@@ -8,7 +8,7 @@ built from Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwatch.session import shared_dir
@@ -52,23 +52,25 @@ def argument_errors(calls: DataFrame, arguments: DataFrame, parameters: DataFram
 def call_steps(calls: DataFrame, arguments: DataFrame) -> DataFrame:
     """``conv_id``, ``call_id`` and ``step``: 0 for calls that need no other call, else one more than the latest that they need.
 
-    Calls in a circle, and those that need them, never get a step and are not listed.
-    Each round settles one step for all conversations, so there are as many as the longest chain.
+    Calls in a circle, and those that need them, never get a step and are not listed. A step
+    is the length of the longest chain of needed calls. Chains are followed 1, 2, 4 and more
+    calls at a time, so a chain of a thousand calls takes ten rounds each way.
     """
     key = ["conv_id", "call_id"]
-    every = calls.select(*key).distinct()
+    every = calls.select(*key).distinct().checkpoint()
     needs = arguments.select(*key, F.regexp_extract("value", r'^"\$(.+)"$', 1).alias("needed")).where("needed <> ''").distinct()
-    known = every.select("conv_id", F.col("call_id").alias("needed"))
-    needs = needs.join(known, ["conv_id", "needed"]).checkpoint()
-    settled = every.join(needs, key, "left_anti").withColumn("step", F.lit(0)).checkpoint()
-    steps, latest, step = settled, settled, 0
-    while not needs.isEmpty() and not latest.isEmpty():
-        step += 1
-        done = latest.select("conv_id", F.col("call_id").alias("needed"))
-        left = needs.join(done, ["conv_id", "needed"], "left_anti").checkpoint()
-        latest = needs.select(*key).distinct().join(left, key, "left_anti").withColumn("step", F.lit(step)).checkpoint()
-        steps, needs = steps.unionByName(latest), left
-    return steps
+    jumps = [needs.join(every.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"]).select(*key, "needed").checkpoint()]
+    most = every.groupBy("conv_id").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+    while 1 << len(jumps) <= most and not jumps[-1].isEmpty():
+        further = jumps[-1].toDF("conv_id", "needed", "further")
+        jumps.append(jumps[-1].join(further, ["conv_id", "needed"]).select(*key, F.col("further").alias("needed")).distinct().checkpoint())
+    reached = every.select(*key, F.col("call_id").alias("at"), F.lit(0).alias("step"))
+    for k in reversed(range(len(jumps))):
+        further = reached.join(jumps[k].toDF("conv_id", "at", "next"), ["conv_id", "at"], "left").withColumn("moved", F.max(F.col("next").isNotNull()).over(Window.partitionBy(*key)))
+        moved = further.where(~F.col("moved") | F.col("next").isNotNull())
+        reached = moved.select(*key, F.coalesce("next", "at").alias("at"), F.when(F.col("moved"), F.col("step") + (1 << k)).otherwise(F.col("step")).alias("step")).distinct().checkpoint()
+    # Only in a circle can a chain have as many calls as the conversation.
+    return reached.select(*key, "step").distinct().where(F.col("step") < most)
 
 
 def message_rows(messages: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Linking of tool calls; the conversations are made up for the test."""
 
 import json
+import random
 
-from heatwatch.llm.tool_calls import link_tool_calls
+from heatwatch.llm.tool_calls import call_steps, link_tool_calls
 
 
 def test_links_orders_and_checks(spark):
@@ -41,3 +42,34 @@ def test_links_orders_and_checks(spark):
     assert json.loads(rows[1, "c"].json)["arguments"]["extra"] == {"b": [2, None], "z": 1}
     empty = [spark.createDataFrame([], frame) for frame in ("conv_id int, turn int, call_id string, name string, arguments string", "conv_id int, turn int, call_id string, content string", "tool string, parameter string, type string, required boolean")]
     assert link_tool_calls(*empty).count() == 0
+
+
+def longest_chains(needs, calls):
+    """The step of each call, by following every chain; None in and behind circles."""
+    steps = {}
+
+    def step(call, above):
+        if call in above:
+            return None
+        if call not in steps:
+            below = [step(other, above | {call}) for other in needs.get(call, ())]
+            if None in below:
+                return None
+            steps[call] = 1 + max(below, default=-1)
+        return steps[call]
+
+    return {call: step(call, frozenset()) for call in calls}
+
+
+def test_steps_of_long_and_branching_chains(spark):
+    rng = random.Random(6)
+    needs = {(1, k): [k - 1] for k in range(1, 300)}
+    needs |= {(conv, k): rng.sample(range(k), min(k, rng.randint(0, 2))) for conv in range(2, 12) for k in range(30)}
+    needs |= {(12, k): [(k + 1) % 7] for k in range(7)} | {(12, 8): [3], (12, 9): [10]}
+    calls = [*needs, (1, 0), (12, 10)]
+    call_rows = spark.createDataFrame([(conv, str(k)) for conv, k in calls], "conv_id int, call_id string")
+    arguments = spark.createDataFrame([(conv, str(k), f'"${other}"') for (conv, k), others in needs.items() for other in others], "conv_id int, call_id string, value string")
+    got = {(r.conv_id, int(r.call_id)): r.step for r in call_steps(call_rows, arguments).collect()}
+    want = longest_chains({call: [(call[0], other) for other in others] for call, others in needs.items()}, calls)
+    assert got == {call: step for call, step in want.items() if step is not None}
+    assert got[1, 299] == 299 and (12, 8) not in got
