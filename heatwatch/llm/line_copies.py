@@ -2,12 +2,13 @@
 
 A line's shingles are all its sequences of five characters. Minima of their hashes, in bands,
 bring similar lines together; the exact Jaccard similarity of their shingles decides whether
-they are copies. Of every connected group of copies, the first line
-stays. All of it is built from Spark's own functions.
+they are copies. Of every connected group of copies, the first line stays. All of it is built
+from Spark's own functions.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,12 @@ SHINGLE_CHARS = 5
 #: Lines that agree in all minima of a band are compared. At a similarity of 0.8, two lines
 #: agree in at least one of twelve bands in 99.8 of 100 cases; at 0.2, in 2 of 100.
 BANDS, BAND_ROWS = 12, 4
+#: Each minimum has an order of its own: hashes times an odd number, of which 32 bits count.
+_ORDERS = [random.Random(k).randrange(1 << 30, 1 << 31) | 1 for k in range(BANDS * BAND_ROWS)]
+#: So many shingles share a row while the minima are taken, which is faster than a row for each.
+_PER_ROW = 8
+#: Lines of so many bytes are long enough even if few blanks are in them, as in Chinese.
+LONG_BYTES = 30
 #: Digests of lines are broadcast up to this number, which takes some 50 MB.
 FEW_LINES = 2_000_000
 
@@ -34,13 +41,13 @@ def once(value: Column, function: Callable[[Column], Column]) -> Column:
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, fewest_words: int) -> DataFrame:
-    """``doc``, ``place``, ``digest`` and ``plain`` text of every line with enough words.
+    """``doc``, ``place``, ``digest`` and ``plain`` text of every line that is long enough.
 
     Case and the white space around a line make no difference.
     """
     lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("place", "line"))
     plain = lines.select("doc", "place", F.lower(F.trim("line", F.lit(" \t\r"))).alias("plain"))
-    long = plain.where(F.size(F.split("plain", " ", fewest_words)) >= fewest_words)
+    long = plain.where((F.size(F.split("plain", " ", fewest_words)) >= fewest_words) | (F.octet_length("plain") >= LONG_BYTES))
     return long.select("doc", "place", F.xxhash64("plain").alias("digest"), "plain")
 
 
@@ -49,9 +56,9 @@ def _units(plain: str) -> Column:
     return F.encode(plain, "UTF-32")
 
 
-def _starts(units: str | Column) -> Column:
-    """Where shingles start. A text shorter than a shingle has one, too."""
-    return F.sequence(F.lit(0), F.greatest(F.octet_length(units) / 4 - SHINGLE_CHARS, F.lit(0)).cast("int"))
+def _last_start(units: str | Column) -> Column:
+    """Where the last shingle starts. A text shorter than a shingle has one, too."""
+    return F.greatest(F.octet_length(units) / 4 - SHINGLE_CHARS, F.lit(0)).cast("int")
 
 
 def _shingle(units: str | Column, start: str | Column) -> Column:
@@ -61,19 +68,24 @@ def _shingle(units: str | Column, start: str | Column) -> Column:
 
 def _shingles(plain: str) -> Column:
     """The distinct hashed shingles of a text."""
-    return F.array_distinct(once(_units(plain), lambda units: F.transform(_starts(units), lambda start: _shingle(units, start))))
+    return F.array_distinct(once(_units(plain), lambda units: F.transform(F.sequence(F.lit(0), _last_start(units)), lambda start: _shingle(units, start))))
+
+
+def _least_in_row(order: int) -> Column:
+    return F.least(*((F.col(f"h{k}") * F.lit(order)).bitwiseAND(0xFFFFFFFF) for k in range(_PER_ROW)))
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
     """``digest`` and ``key``, one row for each band of each distinct line.
 
-    Flipping the highest bits of all hashes gives them another order, and so another minimum.
     Equal lines are merged before their shingles are listed, and a line's shingles stay in one task.
     """
-    flips = [(k << 58) - (1 << 64 if k > 31 else 0) for k in range(BANDS * BAND_ROWS)]
     distinct = lines.groupBy("digest").agg(F.min("plain").alias("plain")).select("digest", _units("plain").alias("units"))
-    each = distinct.select("digest", "units", F.explode(_starts("units")).alias("start")).select("digest", _shingle("units", "start").alias("hash"))
-    minima = each.groupBy("digest").agg(*(F.min(F.col("hash").bitwiseXOR(F.lit(flip).cast("bigint"))).alias(f"m{k}") for k, flip in enumerate(flips)))
+    distinct = distinct.withColumn("last", _last_start("units"))
+    rows = distinct.select("digest", "units", "last", F.explode(F.sequence(F.lit(0), F.col("last"), F.lit(_PER_ROW))).alias("start"))
+    # The last row repeats the last shingle, which changes no minimum.
+    each = [_shingle("units", F.least(F.col("start") + k, F.col("last"))).bitwiseAND(0x7FFFFFFF).alias(f"h{k}") for k in range(_PER_ROW)]
+    minima = rows.select("digest", *each).groupBy("digest").agg(*(F.min(_least_in_row(order)).alias(f"m{k}") for k, order in enumerate(_ORDERS)))
     keys = [F.xxhash64(F.lit(band), *(f"m{band * BAND_ROWS + row}" for row in range(BAND_ROWS))) for band in range(BANDS)]
     return minima.select("digest", F.explode(F.array(*keys)).alias("key"))
 
@@ -124,8 +136,8 @@ def similar_groups(lines: DataFrame, threshold: float) -> DataFrame:
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, fewest_words: int = 3) -> DataFrame:
     """``id_col`` and ``places``, the positions (from 0) of its lines that copy an earlier line.
 
-    Lines with fewer than ``fewest_words`` words say too little to be copies and count as
-    new, as do all lines of rows with a NULL id. The first line of a group is the one with the
+    Lines with fewer than ``fewest_words`` words and ``LONG_BYTES`` bytes say too little to be
+    copies and count as new, as do all lines of rows with a NULL id. The first line of a group is the one with the
     smallest document id, then the smallest position. Documents without such lines are not
     listed. Rows with the same id count as one document.
     """

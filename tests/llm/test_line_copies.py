@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from heatwatch.llm.line_copies import repeated_lines, without_lines
+from heatwatch.llm.line_copies import _buckets, _lines, repeated_lines, without_lines
 
 
 def shingles(line):
@@ -96,3 +96,18 @@ def test_text_without_lines(spark):
 
 def test_empty_table(docs_of):
     assert repeated_lines(docs_of([])).count() == 0
+
+
+def test_finds_lines_without_blanks(docs_of):
+    line = "今天天气很好我们一起去公园散步然后回家吃饭看书睡觉明天再继续工作"
+    rows = [(1, line), (2, f"New line here\n{line}"), (3, line[:-1] + "。"), (4, "短い行"), (5, "短い行")]
+    assert {(r.doc_id, *r.places) for r in repeated_lines(docs_of(rows)).collect()} == {(2, 1), (3, 0)}
+
+
+def test_unrelated_short_lines_rarely_meet(docs_of):
+    """Each minimum has an order of its own, so lines of few characters differ in most bands."""
+    rng = random.Random(9)
+    syllables = ["th", "er", "an", "in", "on", "re", "ed", "st", "en", "at"]
+    rows = [(i, " ".join("".join(rng.choices(syllables, k=2)) for _ in range(6))) for i in range(1500)]
+    keys = _buckets(_lines(docs_of(rows), "doc_id", "text", 3)).groupBy("key").count()
+    assert keys.where("count > 1").agg(F.coalesce(F.sum(F.expr("count * (count - 1) / 2")), F.lit(0))).first()[0] < 1500
