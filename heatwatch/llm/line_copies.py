@@ -2,34 +2,35 @@
 
 A line's shingles are all its sequences of five characters. Minima of their hashes, in bands,
 bring similar lines together; the exact Jaccard similarity of their shingles decides whether
-they are copies. Of every connected group of copies, the first line stays. All of it is built
-from Spark's own functions.
+they are copies. Of every connected group of copies, the first line stays. The minima are taken
+with numpy, as Spark's own functions would need all texts to be shuffled for that.
 """
 
 from __future__ import annotations
 
-import random
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatwatch.llm.components import connected_components
-from heatwatch.session import shared_dir
+from heatwatch.session import fresh_dir, shared_dir
 
 #: A shingle has so many characters.
 SHINGLE_CHARS = 5
 #: Lines that agree in all minima of a band are compared. At a similarity of 0.8, two lines
 #: agree in at least one of twelve bands in 99.8 of 100 cases; at 0.2, in 2 of 100.
 BANDS, BAND_ROWS = 12, 4
-#: Each minimum has an order of its own: hashes times an odd number, of which 32 bits count.
-_ORDERS = [random.Random(k).randrange(1 << 30, 1 << 31) | 1 for k in range(BANDS * BAND_ROWS)]
-#: So many shingles share a row while the minima are taken, which is faster than a row for each.
-_PER_ROW = 8
+#: Each minimum has an order of its own: hashes times an odd number.
+_ORDERS = np.random.default_rng(0).integers(1 << 63, size=BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+#: So many characters are hashed at once.
+CHARS_AT_ONCE = 1_000_000
 #: Lines of so many bytes are long enough even if few blanks are in them, as in Chinese.
 LONG_BYTES = 30
-#: Digests of lines are broadcast up to this number, which takes some 50 MB.
-FEW_LINES = 2_000_000
 
 
 def once(value: Column, function: Callable[[Column], Column]) -> Column:
@@ -71,23 +72,55 @@ def _shingles(plain: str) -> Column:
     return F.array_distinct(once(_units(plain), lambda units: F.transform(F.sequence(F.lit(0), _last_start(units)), lambda start: _shingle(units, start))))
 
 
-def _least_in_row(order: int) -> Column:
-    return F.least(*((F.col(f"h{k}") * F.lit(order)).bitwiseAND(0xFFFFFFFF) for k in range(_PER_ROW)))
+def band_keys(lines: list[str]) -> np.ndarray:
+    """A row for each line with a key for each band: the minima of its shingles in the band's orders."""
+    gap = "\0" * (SHINGLE_CHARS - 1)
+    units = np.frombuffer((gap.join(lines) + gap).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    hashes = np.zeros(len(units) - len(gap), np.uint64)
+    for k in range(SHINGLE_CHARS):
+        hashes = (hashes ^ units[k : len(hashes) + k]) * _MIX
+        hashes ^= hashes >> np.uint64(29)
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    counts = np.maximum(sizes - len(gap), 1)
+    ends = np.cumsum(counts)
+    # Shingles that would reach into the gap are left out.
+    first = np.cumsum(sizes + len(gap)) - (sizes + len(gap))
+    hashes = hashes[np.arange(ends[-1]) + np.repeat(first - (ends - counts), counts)]
+    keys = np.empty((len(lines), BANDS), np.uint64)
+    for band in range(BANDS):
+        key = np.full(len(lines), band, np.uint64)
+        for order in _ORDERS[band * BAND_ROWS : (band + 1) * BAND_ROWS]:
+            key = (key ^ np.minimum.reduceat(hashes * order, ends - counts)) * _MIX
+            key ^= key >> np.uint64(32)
+        keys[:, band] = key
+    return keys
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
-    """``digest`` and ``key``, one row for each band of each distinct line.
+    """``digest`` and ``key``, one row for each band of each line.
 
-    Equal lines are merged before their shingles are listed, and a line's shingles stay in one task.
+    Lines that repeat within a batch are listed once. The texts are not shuffled.
     """
-    distinct = lines.groupBy("digest").agg(F.min("plain").alias("plain")).select("digest", _units("plain").alias("units"))
-    distinct = distinct.withColumn("last", _last_start("units"))
-    rows = distinct.select("digest", "units", "last", F.explode(F.sequence(F.lit(0), F.col("last"), F.lit(_PER_ROW))).alias("start"))
-    # The last row repeats the last shingle, which changes no minimum.
-    each = [_shingle("units", F.least(F.col("start") + k, F.col("last"))).bitwiseAND(0x7FFFFFFF).alias(f"h{k}") for k in range(_PER_ROW)]
-    minima = rows.select("digest", *each).groupBy("digest").agg(*(F.min(_least_in_row(order)).alias(f"m{k}") for k, order in enumerate(_ORDERS)))
-    keys = [F.xxhash64(F.lit(band), *(f"m{band * BAND_ROWS + row}" for row in range(BAND_ROWS))) for band in range(BANDS)]
-    return minima.select("digest", F.explode(F.array(*keys)).alias("key"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests, at = np.unique(batch.column(0).to_numpy(), return_index=True)
+            plain = batch.column(1).take(pa.array(at))
+            part = np.cumsum(pc.utf8_length(plain).to_numpy(zero_copy_only=False)) // CHARS_AT_ONCE
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+            for low, high in zip(cuts, cuts[1:]):
+                if low < high:
+                    keys = band_keys(plain[low:high].to_pylist())
+                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(digests[low:high], BANDS)), pa.array(keys.ravel().view(np.int64))], ["digest", "key"])
+
+    return lines.select("digest", "plain").mapInArrow(run, "digest bigint, key bigint")
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """Writes rows to the shared folder and reads them again, which takes less space than a checkpoint."""
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -103,34 +136,37 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 def similar_groups(lines: DataFrame, threshold: float) -> DataFrame:
     """Groups of similar lines: ``root``, the smallest digest of a group, of every other ``node``.
 
-    In each bucket of lines with the same key, some lines are pivots: each is compared with
-    all lines of the bucket that no chain of links joins to it yet, and then leaves. There is
-    one pivot at first and up to four times as many in each turn, linked lines before others,
-    until every bucket has lines of one group only. So each two lines of a bucket are compared
-    or already in one group, but a large group of copies is not turned into all its pairs.
+    First, each line is compared with one other of its buckets. Then, in each bucket, some lines
+    are pivots: each is compared with all lines of the bucket that no chain of links joins to it
+    yet, and then leaves. There is one pivot at first and up to four times as many in each turn,
+    linked lines before others, until every bucket has lines of one group only. So each two
+    lines of a bucket are compared or already in one group, but a large group of copies is not
+    turned into all its pairs.
     """
     bucket = _buckets(lines).repartition("key")  # once, for the minima and for the join with them
     firsts = bucket.groupBy("key").agg(F.min("digest").alias("b"), F.max("digest").alias("last")).where("b < last").drop("last")
-    met = bucket.join(firsts, "key").where("digest <> b").select("key", "digest", "b").checkpoint()
-    pairs = met.select(F.col("digest").alias("a"), "b").distinct()
-    # Later turns only meet lines of the first. If they are few enough to broadcast, the other lines need no shuffle.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    wanted = F.broadcast(wanted) if wanted.count() <= FEW_LINES else wanted
-    texts = lines.join(wanted, "digest").groupBy("digest").agg(F.min("plain").alias("plain"))
-    texts = texts.withColumn("n", F.size(_shingles("plain"))).checkpoint()
-    left, roots, parts = met.select("key", "digest"), None, 1
+    met = _stored(bucket.join(firsts, "key").select("key", "digest", "b"), "line-buckets")
+    pairs = _stored(met.where("digest <> b").groupBy(F.col("digest").alias("a")).agg(F.min("b").alias("b")), "line-pairs")
+    # Later turns only meet lines of the first.
+    wanted = _stored(met.select("digest").distinct(), "wanted-lines")
+    texts = lines.select("digest", "plain").join(wanted, "digest").groupBy("digest").agg(F.min("plain").alias("plain"))
+    texts = _stored(texts.withColumn("n", F.size(_shingles("plain"))), "line-texts")
+    left, roots, parts = met.select("key", "digest").distinct(), None, 1
     while True:
         links = _similar(pairs, texts, threshold)
         roots = connected_components(links if roots is None else links.unionByName(roots.toDF("a", "b")))
-        grouped = left.join(roots.toDF("digest", "root"), "digest", "left").select("key", "digest", F.coalesce("root", "digest").alias("group")).checkpoint()
-        parts *= 4
+        grouped = left.join(roots.toDF("digest", "root"), "digest", "left").select("key", "digest", F.coalesce("root", "digest").alias("group"))
+        # Buckets with lines of one group are done.
+        open_keys = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
+        grouped = _stored(grouped.join(open_keys, "key"), "line-groups")
         pivot = F.min(F.struct(F.col("group") == F.col("digest"), F.col("digest").alias("b"), F.col("group").alias("b_group")))
         pivots = grouped.groupBy("key", F.pmod(F.xxhash64("digest"), F.lit(parts)).alias("part")).agg(pivot.alias("pivot")).select("key", "pivot.b", "pivot.b_group")
         unlinked = grouped.join(pivots, "key").where("group <> b_group")
-        pairs = unlinked.select(F.greatest("digest", "b").alias("a"), F.least("digest", "b").alias("b")).distinct().checkpoint()
+        pairs = _stored(unlinked.select(F.greatest("digest", "b").alias("a"), F.least("digest", "b").alias("b")).distinct(), "line-pairs")
         if pairs.isEmpty():
             return roots
-        left = grouped.join(pivots.select("key", F.col("b").alias("digest")), ["key", "digest"], "left_anti")
+        left = grouped.join(pivots.select("key", F.col("b").alias("digest")), ["key", "digest"], "left_anti").select("key", "digest")
+        parts *= 4
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, fewest_words: int = 3) -> DataFrame:

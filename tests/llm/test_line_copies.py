@@ -109,5 +109,5 @@ def test_unrelated_short_lines_rarely_meet(docs_of):
     rng = random.Random(9)
     syllables = ["th", "er", "an", "in", "on", "re", "ed", "st", "en", "at"]
     rows = [(i, " ".join("".join(rng.choices(syllables, k=2)) for _ in range(6))) for i in range(1500)]
-    keys = _buckets(_lines(docs_of(rows), "doc_id", "text", 3)).groupBy("key").count()
+    keys = _buckets(_lines(docs_of(rows), "doc_id", "text", 3)).distinct().groupBy("key").count()
     assert keys.where("count > 1").agg(F.coalesce(F.sum(F.expr("count * (count - 1) / 2")), F.lit(0))).first()[0] < 1500
