@@ -25,7 +25,10 @@ SHINGLE_CHARS = 5
 #: agree in at least one of twelve bands in 99.8 of 100 cases; at 0.2, in 2 of 100.
 BANDS, BAND_ROWS = 12, 4
 #: Each minimum has an order of its own: hashes times an odd number.
-_ORDERS = np.random.default_rng(0).integers(1 << 63, size=BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_ORDERS = np.random.default_rng(0).integers(1 << 63, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: One bit of each of 64 minima makes a line's sketch. At a similarity of 0.8, fewer than 46 bits
+#: agree in about 1 of 100,000 cases; at 0.2, more do in 3 of 100.
+FEWEST_EQUAL_BITS = 46
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: So many characters are hashed at once.
 CHARS_AT_ONCE = 1_000_000
@@ -72,8 +75,8 @@ def _shingles(plain: str) -> Column:
     return F.array_distinct(once(_units(plain), lambda units: F.transform(F.sequence(F.lit(0), _last_start(units)), lambda start: _shingle(units, start))))
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """A row for each line with a key for each band: the minima of its shingles in the band's orders."""
+def signatures(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of each line, one for each band, and its sketch, from the minima of its shingles."""
     gap = "\0" * (SHINGLE_CHARS - 1)
     units = np.frombuffer((gap.join(lines) + gap).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     hashes = np.zeros(len(units) - len(gap), np.uint64)
@@ -86,18 +89,18 @@ def band_keys(lines: list[str]) -> np.ndarray:
     # Shingles that would reach into the gap are left out.
     first = np.cumsum(sizes + len(gap)) - (sizes + len(gap))
     hashes = hashes[np.arange(ends[-1]) + np.repeat(first - (ends - counts), counts)]
-    keys = np.empty((len(lines), BANDS), np.uint64)
-    for band in range(BANDS):
-        key = np.full(len(lines), band, np.uint64)
-        for order in _ORDERS[band * BAND_ROWS : (band + 1) * BAND_ROWS]:
-            key = (key ^ np.minimum.reduceat(hashes * order, ends - counts)) * _MIX
-            key ^= key >> np.uint64(32)
-        keys[:, band] = key
-    return keys
+    keys, sketch = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lines), 1)), np.zeros(len(lines), np.uint64)
+    for k, order in enumerate(_ORDERS):
+        least = np.minimum.reduceat(hashes * order, ends - counts)
+        sketch |= (least >> np.uint64(20) & np.uint64(1)) << np.uint64(k)
+        if k < BANDS * BAND_ROWS:
+            key = (keys[:, k // BAND_ROWS] ^ least) * _MIX
+            keys[:, k // BAND_ROWS] = key ^ key >> np.uint64(32)
+    return keys, sketch
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
-    """``digest`` and ``key``, one row for each band of each line.
+    """``digest``, ``sketch`` and ``key``, one row for each band of each line.
 
     Lines that repeat within a batch are listed once. The texts are not shuffled.
     """
@@ -110,10 +113,15 @@ def _buckets(lines: DataFrame) -> DataFrame:
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
             for low, high in zip(cuts, cuts[1:]):
                 if low < high:
-                    keys = band_keys(plain[low:high].to_pylist())
-                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(digests[low:high], BANDS)), pa.array(keys.ravel().view(np.int64))], ["digest", "key"])
+                    keys, sketch = signatures(plain[low:high].to_pylist())
+                    columns = np.repeat(digests[low:high], BANDS), np.repeat(sketch.view(np.int64), BANDS), keys.ravel().view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["digest", "sketch", "key"])
 
-    return lines.select("digest", "plain").mapInArrow(run, "digest bigint, key bigint")
+    return lines.select("digest", "plain").mapInArrow(run, "digest bigint, sketch bigint, key bigint")
+
+
+def _may_be_similar() -> Column:
+    return F.bit_count(F.col("sketch").bitwiseXOR(F.col("b_sketch"))) <= len(_ORDERS) - FEWEST_EQUAL_BITS
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
@@ -123,8 +131,11 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     """Those pairs ``a``, ``b`` of digests whose lines are similar enough."""
+    wanted = _stored(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "wanted-lines")
+    texts = lines.select("digest", "plain").join(wanted, "digest").groupBy("digest").agg(F.min("plain").alias("plain"))
+    texts = _stored(texts.withColumn("n", F.size(_shingles("plain"))), "line-texts")
     both = pairs.join(texts.toDF("a", "text_a", "n_a"), "a").join(texts.toDF("b", "text_b", "n_b"), "b")
     shared = F.size(F.array_intersect(_shingles("text_a"), _shingles("text_b")))
     # Sets of too different sizes cannot be similar, and need no look at their members.
@@ -136,7 +147,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 def similar_groups(lines: DataFrame, threshold: float) -> DataFrame:
     """Groups of similar lines: ``root``, the smallest digest of a group, of every other ``node``.
 
-    First, each line is compared with one other of its buckets. Then, in each bucket, some lines
+    Lines whose sketches differ too much count as compared. First, each line is compared with one
+    other of its buckets. Then, in each bucket, some lines
     are pivots: each is compared with all lines of the bucket that no chain of links joins to it
     yet, and then leaves. There is one pivot at first and up to four times as many in each turn,
     linked lines before others, until every bucket has lines of one group only. So each two
@@ -144,28 +156,26 @@ def similar_groups(lines: DataFrame, threshold: float) -> DataFrame:
     turned into all its pairs.
     """
     bucket = _buckets(lines).repartition("key")  # once, for the minima and for the join with them
-    firsts = bucket.groupBy("key").agg(F.min("digest").alias("b"), F.max("digest").alias("last")).where("b < last").drop("last")
-    met = _stored(bucket.join(firsts, "key").select("key", "digest", "b"), "line-buckets")
-    pairs = _stored(met.where("digest <> b").groupBy(F.col("digest").alias("a")).agg(F.min("b").alias("b")), "line-pairs")
-    # Later turns only meet lines of the first.
-    wanted = _stored(met.select("digest").distinct(), "wanted-lines")
-    texts = lines.select("digest", "plain").join(wanted, "digest").groupBy("digest").agg(F.min("plain").alias("plain"))
-    texts = _stored(texts.withColumn("n", F.size(_shingles("plain"))), "line-texts")
-    left, roots, parts = met.select("key", "digest").distinct(), None, 1
+    first = [F.min("digest").alias("b"), F.min_by("sketch", "digest").alias("b_sketch"), F.max("digest").alias("last")]
+    firsts = bucket.groupBy("key").agg(*first).where("b < last").drop("last")
+    met = _stored(bucket.join(firsts, "key").select("key", "digest", "sketch", "b", _may_be_similar().alias("close")), "line-buckets")
+    pairs = _stored(met.where("digest <> b and close").groupBy(F.col("digest").alias("a")).agg(F.min("b").alias("b")), "line-pairs")
+    left, roots, parts = met.select("key", "digest", "sketch").distinct(), None, 1
     while True:
-        links = _similar(pairs, texts, threshold)
-        roots = connected_components(links if roots is None else links.unionByName(roots.toDF("a", "b")))
-        grouped = left.join(roots.toDF("digest", "root"), "digest", "left").select("key", "digest", F.coalesce("root", "digest").alias("group"))
+        if roots is None or not pairs.isEmpty():
+            links = _similar(pairs, lines, threshold)
+            roots = connected_components(links if roots is None else links.unionByName(roots.toDF("a", "b")))
+        grouped = left.join(roots.toDF("digest", "root"), "digest", "left").select("key", "digest", "sketch", F.coalesce("root", "digest").alias("group"))
         # Buckets with lines of one group are done.
         open_keys = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
         grouped = _stored(grouped.join(open_keys, "key"), "line-groups")
-        pivot = F.min(F.struct(F.col("group") == F.col("digest"), F.col("digest").alias("b"), F.col("group").alias("b_group")))
-        pivots = grouped.groupBy("key", F.pmod(F.xxhash64("digest"), F.lit(parts)).alias("part")).agg(pivot.alias("pivot")).select("key", "pivot.b", "pivot.b_group")
-        unlinked = grouped.join(pivots, "key").where("group <> b_group")
-        pairs = _stored(unlinked.select(F.greatest("digest", "b").alias("a"), F.least("digest", "b").alias("b")).distinct(), "line-pairs")
-        if pairs.isEmpty():
+        if grouped.isEmpty():
             return roots
-        left = grouped.join(pivots.select("key", F.col("b").alias("digest")), ["key", "digest"], "left_anti").select("key", "digest")
+        pivot = F.min(F.struct(F.col("group") == F.col("digest"), F.col("digest").alias("b"), F.col("group").alias("b_group"), F.col("sketch").alias("b_sketch")))
+        pivots = grouped.groupBy("key", F.pmod(F.xxhash64("digest"), F.lit(parts)).alias("part")).agg(pivot.alias("pivot")).select("key", "pivot.b", "pivot.b_group", "pivot.b_sketch")
+        unlinked = grouped.join(pivots, "key").where("group <> b_group").where(_may_be_similar())
+        pairs = _stored(unlinked.select(F.greatest("digest", "b").alias("a"), F.least("digest", "b").alias("b")).distinct(), "line-pairs")
+        left = grouped.join(pivots.select("key", F.col("b").alias("digest")), ["key", "digest"], "left_anti").select("key", "digest", "sketch")
         parts *= 4
 
 
