@@ -1,7 +1,7 @@
 """Tells the language of a text by sets of character sequences.
 
 Each language has a Bloom filter of the four-character sequences typical of it. The filters
-are bit-sliced: the same place of all filters is one number with a bit for each language, so
+are bit-sliced: the same place of all filters is one mask with a bit for each language, so
 one lookup returns all languages that have a sequence. The hits of each language, less those
 that its filter's false positives explain, decide.
 """
@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 GRAM = 4
 HASHES = 2
-MOST_LANGUAGES = 64
 UNKNOWN = "und"
-#: Labelled rows that the filters are learned from; more are sampled down to about so many.
-TRAINING_ROWS = 20_000
+#: Labelled rows that each language is learned from; of more, about so many are drawn.
+TRAINING_ROWS = 5_000
 #: A language's typical sequences make up at least this share of its text each, so there are 50,000 at most,
 #: and are at least this fraction as frequent as in the language where they are most frequent.
 LEAST_SHARE, LEAST_RATIO = 2e-5, 0.3
@@ -47,29 +46,30 @@ class LanguageFilters:
 
     def __init__(self, members: dict[str, np.ndarray]):
         self.names = sorted(members)
-        if len(self.names) > MOST_LANGUAGES:
-            raise ValueError(f"more than {MOST_LANGUAGES} languages")
         largest = max((len(x) for x in members.values()), default=0)
         self.bits = max(10, int(np.ceil(np.log2(8 * largest + 1))))
-        self.slots = np.zeros(1 << self.bits, np.uint64)
+        # One row for each 64 languages.
+        self.slots = np.zeros((-(-len(self.names) // 64), 1 << self.bits), np.uint64)
         for k, name in enumerate(self.names):
             for at in self._places(members[name]):
-                self.slots[at] |= np.uint64(1 << k)
-        filled = [np.count_nonzero(self.slots >> np.uint64(k) & np.uint64(1)) / len(self.slots) for k in range(len(self.names))]
-        self.false_positives = np.array(filled) ** HASHES
+                self.slots[k // 64, at] |= np.uint64(1 << k % 64)
+        self.false_positives = (self._popcounts(self.slots) / (1 << self.bits)) ** HASHES
 
     def _places(self, hashes: np.ndarray) -> list[np.ndarray]:
         mask = np.uint64((1 << self.bits) - 1)
         return [(hashes >> np.uint64(k * 32) & mask).astype(np.int64) for k in range(HASHES)]
 
+    def _popcounts(self, masks: np.ndarray) -> np.ndarray:
+        """In how many of the masks each language has its bit."""
+        return np.array([np.count_nonzero(masks[k // 64] & np.uint64(1 << k % 64)) for k in range(len(self.names))])
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language, and its share of the corrected hits of all languages."""
         if not self.names or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         found = grams(text)
         first, second = self._places(found)
-        masks = self.slots[first] & self.slots[second]
-        hits = np.array([np.count_nonzero(masks & np.uint64(1 << k)) for k in range(len(self.names))])
+        hits = self._popcounts(self.slots[:, first] & self.slots[:, second])
         real = np.maximum(0.0, (hits - self.false_positives * len(found)) / (1 - self.false_positives))
         best = int(np.argmax(real))
         return self.names[best], float(real[best] / real.sum()) if real[best] else 0.0
@@ -78,12 +78,13 @@ class LanguageFilters:
 def learn_filters(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageFilters:
     """Filters for all languages of the labelled rows; rows with a NULL text or language are left out.
 
-    If there are more than ``TRAINING_ROWS`` rows, about so many are drawn by a hash of their texts.
+    If a language has more than ``TRAINING_ROWS`` rows, about so many are drawn by a hash of their texts.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    share = TRAINING_ROWS / max(TRAINING_ROWS, docs.where(F.col(lang_col).isNotNull()).count())
-    if share < 1:
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(1_000_000 * share))
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("rows") < 1_000_000 * TRAINING_ROWS
+    # One row for each language, as many as the filters hold.
+    known = known.join(F.broadcast(sizes), "lang").where(drawn).select("lang", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

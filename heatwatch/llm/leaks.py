@@ -172,6 +172,7 @@ def find_leaks(
     shared_dir(spark)
     rows = docs.select(F.col(doc_id).alias("doc"), F.col(text_col).alias("text"))
     doc_type, item_type = rows.schema["doc"].dataType, items.schema[item_id].dataType
+    arrow_type = items.select(item_id).limit(0).toArrow().schema.field(0).type
     schema = f"doc {doc_type.simpleString()}, item {item_type.simpleString()}, similarity double"
     found = spark.createDataFrame([], schema)
     for block in _item_blocks(items, item_id, text_col):
@@ -187,7 +188,7 @@ def find_leaks(
                 ]
                 if out:
                     at, item, alike = zip(*out)
-                    columns = [batch.column(0).take(pa.array(at)), pa.array(item), pa.array(alike, pa.float64())]
+                    columns = [batch.column(0).take(pa.array(at)), pa.array(item, arrow_type), pa.array(alike, pa.float64())]
                     yield pa.RecordBatch.from_arrays(columns, ["doc", "item", "similarity"])
 
         found = found.unionByName(rows.mapInArrow(run, schema).checkpoint())

@@ -18,19 +18,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
-    re.S | re.I,
+_TOKEN_PARTS = (
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"|<(/?)([a-z][^\s/>]*)({attributes})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)"
 )
+#: Every token reaches at least to its ``>`` or to the page's end, so no part of a page is read twice.
+_TOKEN = re.compile(_TOKEN_PARTS.format(attributes=r"(?:[^>\"']++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+"), re.S | re.I)
+#: Tokens where quotes have no meaning.
+_PLAIN_TOKEN = re.compile(_TOKEN_PARTS.format(attributes="[^>]*+"), re.S | re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-#: Elements that are never part of an article, and words in their class, id or role that say the same.
-_ASIDE = frozenset("head nav footer aside form button select dialog menu".split())
+#: Elements that are never part of an article, and words in an element's class, id or role that say
+#: the same, unless they stand for what the element has.
+_ASIDE = frozenset("head nav footer aside button select dialog menu".split())
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*"
+    r"(?:^|(?<!\bhas)(?<!\bwith)(?<!\bno)[_-]|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*"
     r"|related|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
@@ -53,14 +57,29 @@ class Element:
     link_tags: int = 0
     density: float = 0.0
     sum: float = 0.0
+    aside: bool = False
+
+
+def _tokens(page: str) -> Iterator[re.Match]:
+    """The page's tags and comments. From a tag whose quotes are never closed on, quotes mean nothing."""
+    pattern, at = _TOKEN, 0
+    while token := pattern.search(page, at):
+        if pattern is _TOKEN and token[3] and token.end(4) == len(page):
+            pattern, at = _PLAIN_TOKEN, token.start()
+            continue
+        yield token
+        at = token.end()
 
 
 def parse(page: str) -> Element:
-    """The page's elements, without those that are no part of an article; unclosed tags end with their parents."""
+    """The page's elements, without those that are no part of an article; unclosed tags end with their parents.
+
+    Forms, and elements whose names tell them from an article, are only marked as ``aside``.
+    """
     root = at = Element("body")
     skipped, at_text = 0, 0
     skipping = ""
-    for token in _TOKEN.finditer(page):
+    for token in _tokens(page):
         if not skipping and token.start() > at_text:
             at.parts.append(page[at_text : token.start()])
         at_text = token.end()
@@ -83,9 +102,11 @@ def parse(page: str) -> Element:
         names = " ".join(x for found in _NAMES.findall(attributes) for x in found) if "=" in attributes else ""
         above = list(_upwards(at)) if name == "header" else []
         of_page = name == "header" and len(above) < 3 and not any(x.name in ("article", "main") for x in above)
-        if name in _ASIDE or of_page or names and name not in ("html", "body", "article", "main") and _ASIDE_NAMES.search(names):
-            if name not in _VOID:
-                skipping, skipped = name, 1
+        if name in _ASIDE or of_page:
+            skipping, skipped = name, 1
+            continue
+        aside = name == "form" or bool(names and name not in ("html", "body", "article", "main") and _ASIDE_NAMES.search(names))
+        if aside and name in _VOID:
             continue
         if name in ("html", "body"):
             continue
@@ -96,7 +117,7 @@ def parse(page: str) -> Element:
                 break
             if one.name in _HOLDERS or one.name not in _INLINE and name not in _CLOSES and one.name != "p":
                 break
-        child = Element(name, at)
+        child = Element(name, at, aside=aside)
         at.parts.append(child)
         if name not in _VOID:
             at = child
@@ -119,6 +140,29 @@ def _in_order(root: Element) -> list[Element]:
     return found
 
 
+def drop_asides(root: Element) -> None:
+    """Removes the elements marked as ``aside``, except those around the page's article.
+
+    Such a one holds more than half of the page's text, and either the page's only ``article``,
+    ``main`` or ``h1`` elements, or, as a form, nearly all of its text.
+    """
+    elements = _in_order(root)
+    if not any(e.aside for e in elements):
+        return
+    chars, marks = {}, {}
+    for e in reversed(elements):
+        children = [x for x in e.parts if isinstance(x, Element)]
+        chars[e] = sum(len(x.strip()) for x in e.parts if isinstance(x, str)) + sum(chars[x] for x in children)
+        marks[e] = (e.name in ("article", "main", "h1")) + sum(marks[x] for x in children)
+
+    def around_article(e: Element) -> bool:
+        alone = marks[e] and marks[e] == marks[root] or e.name == "form" and chars[e] > 0.9 * chars[root]
+        return alone and 2 * chars[e] > chars[root]
+
+    for e in elements:
+        e.parts = [x for x in e.parts if isinstance(x, str) or not x.aside or around_article(x)]
+
+
 def measure(elements: list[Element]) -> None:
     """Sets the densities of a page's elements, given parents first. Tags that only format text don't count."""
     for e in reversed(elements):
@@ -159,7 +203,9 @@ def _blocks(parts: list) -> Iterator[str]:
 
 def main_text(page: str | None) -> str:
     """The article of a page: blocks between empty lines, each with single blanks; empty if there is none."""
-    elements = _in_order(parse(page or ""))
+    root = parse(page or "")
+    drop_asides(root)
+    elements = _in_order(root)
     measure(elements)
     best = max((e for e in elements if e.name not in _INLINE), key=lambda e: e.sum)
     way = [e for e in _upwards(best) if e.parent]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatwatch.llm.line_copies import once
+from heatwatch.llm.line_copies import once, without_lines
 
 WHITE = " \t\n\x0b\f\r"
 WINDOW = 8
@@ -74,26 +74,37 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return measured.select(id_col, n_words, "word_chars", "n_symbols", "n_dup_lines", F.col("counts.repeated").alias("n_repeat_words"))
 
 
-def boilerplate_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """``id_col`` and ``n_boilerplate``, words in lines that too many of the host's documents have.
+def frequent_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """``id_col``; ``places``, positions (from 0) of lines that too many of the host's documents have;
+    and ``n_boilerplate``, the words in them.
 
     Case, digits and white space around a line make no difference. NULL is a host of its own.
-    Documents without such lines, and rows with a NULL id, are not listed.
+    Documents without such lines, and rows with a NULL id, are not listed. Rows with the same
+    id count as one document.
     """
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.split(text_col, "\n").alias("lines"))
-    plain = F.transform("lines", lambda line: F.lower(F.trim(line, F.lit(WHITE))))
-    worded = rows.select("id", "host", F.filter(plain, lambda line: line != "").alias("lines"))
+    plain = rows.withColumn("lines", F.transform("lines", lambda line: F.lower(F.trim(line, F.lit(WHITE)))))
 
     def key(line: Column) -> Column:
         return F.xxhash64(F.col("host").isNull(), "host", F.translate(line, "123456789", "000000000"))
 
-    counts = worded.select("host", F.explode(F.array_distinct(F.transform("lines", key))).alias("line")).groupBy("line")
+    worded = F.filter("lines", lambda line: line != "")
+    counts = plain.select("host", F.explode(F.array_distinct(F.transform(worded, key))).alias("line")).groupBy("line")
     counts = counts.agg(F.count(F.lit(1)).alias("n"), F.first("host").alias("host")).where(F.col("n") >= LINE_DOCUMENTS)
     hosts = docs.groupBy(F.col(host_col).alias("of")).agg(F.count(F.lit(1)).alias("documents"))
     frequent = counts.join(hosts, F.col("host").eqNullSafe(F.col("of"))).where(F.col("n") > LINE_SHARE * F.col("documents")).select("line")
-    own = F.transform("lines", lambda line: F.struct(key(line).alias("line"), F.size(F.split(line, r"[\x20\x09-\x0D]+")).alias("words")))
-    found = worded.select("id", F.explode(own).alias("own")).select("id", "own.*").join(frequent, "line")
-    return found.groupBy(F.col("id").alias(id_col)).agg(F.sum("words").alias("n_boilerplate"))
+    placed = F.transform("lines", lambda line, k: F.struct(F.when(line != "", key(line)).alias("line"), k.alias("place"), F.size(F.split(line, r"[\x20\x09-\x0D]+")).alias("words")))
+    own = plain.select("id", F.explode(F.filter(placed, lambda x: x["line"].isNotNull())).alias("own"))
+    found = own.select("id", "own.*").join(frequent, "line").groupBy(F.col("id").alias(id_col)).agg(F.collect_set(F.struct("place", "words")).alias("found"))
+    words = F.aggregate("found.words", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return found.select(id_col, F.col("found.place").alias("places"), words.alias("n_boilerplate"))
+
+
+def without_frequent_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """The documents, all columns kept, with ``text_col`` without the lines that ``frequent_lines`` finds."""
+    found = frequent_lines(docs, id_col, text_col, host_col).select(F.col(id_col).alias("_id"), F.col("places").alias("_places"))
+    shorter = docs.join(found, F.col(id_col) == F.col("_id"), "left").withColumn(text_col, without_lines(F.col(text_col), F.col("_places")))
+    return shorter.select(*docs.columns)
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
@@ -103,7 +114,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     repeated sequences. It is kept if it passes them and is not depleted: at least
     ``LEAST_LEFT`` of its words are left without its host's boilerplate.
     """
-    both = text_measures(docs, id_col, text_col).join(boilerplate_words(docs, id_col, text_col, host_col), id_col, "left")
+    lines = frequent_lines(docs, id_col, text_col, host_col).select(id_col, "n_boilerplate")
+    both = text_measures(docs, id_col, text_col).join(lines, id_col, "left")
     both = both.withColumn("n_boilerplate", F.coalesce("n_boilerplate", F.lit(0)))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     left = F.col("n_words") - F.col("n_boilerplate") >= LEAST_LEFT * F.col("n_words")

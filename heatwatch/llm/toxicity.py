@@ -33,8 +33,6 @@ LOOKALIKES = {
 SHORTEST, LONGEST = 3, 8
 #: Labelled rows that the lexicon is learned from; more are sampled down to about so many.
 TRAINING_ROWS = 20_000
-#: Most terms, and most exceptions, that a learned lexicon can have.
-MOST_TERMS = 20_000
 
 
 class _Folding(dict):
@@ -165,14 +163,16 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     telling = counted.where(F.col("toxic") > 2 * expected).where(surprise > math.log(counted.count()))
     # Of beginnings with equal evidence, such as "idio" and "idiot", the longest is the term.
     terms: dict[str, float] = {}
-    for r in telling.orderBy(surprise.desc(), F.length("term").desc(), "term").limit(MOST_TERMS).collect():
-        covered = any(r.term[:k] in terms for k in range(SHORTEST, len(r.term))) or any(t.startswith(r.term) for t in terms)
-        if not covered:
+    begun: set[str] = set()  # all beginnings of the terms
+    for r in telling.orderBy(surprise.desc(), F.length("term").desc(), "term").collect():
+        beginnings = {r.term[:k] for k in range(SHORTEST, len(r.term) + 1)}
+        if r.term not in begun and beginnings.isdisjoint(terms):
+            begun |= beginnings
             terms[r.term] = math.log((r.toxic + 0.5) / (n[1] + 1)) - math.log((r.clean + 0.5) / (n[0] + 1))
     lexicon = Lexicon(terms)
 
     harmless = _in_texts(known, lambda: Matcher(Lexicon(terms)).pairs).where("toxic = 0 and clean >= 3")
-    lexicon.exceptions = {r.term for r in harmless.orderBy(F.desc("clean"), "term").limit(MOST_TERMS).collect()}
+    lexicon.exceptions = {r.term for r in harmless.select("term").collect()}
     seen = np.array(_densities(known.withColumnRenamed("label", "key"), lexicon).collect(), float)
     lexicon.slope, lexicon.offset = _fit(seen[:, 1], seen[:, 0])
     return lexicon

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from heatwatch.llm.language import learn_filters, predict_languages
 from heatwatch.llm.leaks import find_leaks
 from heatwatch.llm.mixing import mix, mixed_documents
-from heatwatch.llm.quality import judge, text_measures
+from heatwatch.llm.quality import judge, text_measures, without_frequent_lines
 from heatwatch.llm.repeated_text import SHORTEST, chunk_starts, repeated_chunks, without_repeats
 
 ODD = [(900, None), (901, ""), (902, " \n\t"), (903, "one"), (904, "## | 12 <>"), (905, "x y " * 20_000)]
@@ -46,6 +46,11 @@ def test_boilerplate_depletes(docs_of):
     docs = docs_of(rows).withColumn("source", F.when(F.col("doc_id") % 2 == 0, "h"))
     kept = {r.doc_id: r.kept for r in judge(docs).collect()}
     assert kept == {i: i >= 20 for i, _ in rows}
+    odd = docs.unionByName(docs.where("doc_id = 30")).unionByName(docs_of(ODD).withColumn("source", F.lit("h")))
+    texts = sorted((r.doc_id, r.text) for r in without_frequent_lines(odd).collect())
+    assert texts == sorted([(i, t.removeprefix(menu + "\n")) for i, t in [*rows, rows[30]]] + ODD)
+    assert {r.doc_id: r.kept for r in judge(odd).collect()} == kept | {i: False for i, _ in ODD}
+    assert judge(docs.limit(0)).count() == 0
 
 
 def test_mix_meets_its_targets(docs_of):
@@ -104,6 +109,15 @@ def test_leaks(docs_of, spark):
     assert find_leaks(docs_of(rows), spark.createDataFrame([], "item_id bigint, text string")).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["int", "bigint", "string", "decimal(9,2)"])
+def test_leaked_items_keep_the_type_of_their_ids(docs_of, spark, kind):
+    text = prose(random.Random(3), 20)
+    items = spark.createDataFrame([(7, text), (7, text)], "item_id bigint, text string").withColumn("item_id", F.col("item_id").cast(kind))
+    found = find_leaks(docs_of([(1, text)]), items)
+    assert found.schema["item_id"].dataType == items.schema["item_id"].dataType
+    assert [str(r.item_id).split(".")[0] for r in found.collect()] == ["7", "7"]
+
+
 def test_repeated_passages(docs_of):
     rng = random.Random(9)
     passage = prose(rng, 70)
@@ -149,6 +163,16 @@ def test_languages_of_held_out_texts(docs_of):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_more_than_64_languages(docs_of):
+    """Each made-up language has eight letters of its own; the last one has few texts."""
+    rng = random.Random(5)
+    rows = [(i, prose(rng, 30, [chr(0x4E00 + 8 * (i % 70) + k) for k in range(8)])) for i in range(420) if i % 70 < 69 or i < 140]
+    docs = docs_of(rows).withColumn("lang", F.concat(F.lit("x"), F.col("doc_id") % 70))
+    got = {r.doc_id: r.lang_pred for r in predict_languages(docs, learn_filters(docs)).collect()}
+    assert got == {i: f"x{i % 70}" for i, _ in rows}
+    assert predict_languages(docs, learn_filters(docs.limit(0))).where("lang_pred <> 'und'").count() == 0
+
+
 def test_repeated_chunks_are_all_that_a_dictionary_finds(docs_of):
     rng = random.Random(12)
     passages = [" ".join("".join(rng.choices("abcdefgé", k=rng.randint(2, 8))) for _ in range(60)) for _ in range(40)]
