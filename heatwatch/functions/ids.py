@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 STANDARD_ID = r"^[A-Z]+_[0-9]+\z"
 # A final underscore followed by one or more ASCII digits.
 NUMBER_SUFFIX = r"_[0-9]+\z"
+SPACES_AND_CONTROLS = r"[\p{Z}\p{Cc}\p{Cf}]"
 
 
 def machine_type(machine_id: Column) -> Column:
@@ -18,3 +19,9 @@ def machine_type(machine_id: Column) -> Column:
 
 def is_standard_id(machine_id: Column) -> Column:
     return machine_id.rlike(STANDARD_ID)
+
+
+def clean_id(machine_id: Column) -> Column:
+    """The id without spaces, control and invisible characters, in capitals (A to Z), with underscores for hyphens."""
+    lower, upper = "abcdefghijklmnopqrstuvwxyz-", "ABCDEFGHIJKLMNOPQRSTUVWXYZ_"
+    return F.translate(F.regexp_replace(machine_id, SPACES_AND_CONTROLS, ""), lower, upper)

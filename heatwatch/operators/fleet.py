@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwatch.functions.calendar import in_epoch_range
-from heatwatch.functions.ids import machine_type
-
-SPACES_AND_CONTROLS = r"[\p{Z}\p{Cc}\p{Cf}]"
+from heatwatch.functions.ids import clean_id, machine_type
 
 
 def silent_periods(readings: DataFrame, as_of: int, silence_s: int = 3600) -> DataFrame:
@@ -39,9 +37,7 @@ def machine_registry(readings: DataFrame) -> DataFrame:
     spelled = readings.where(F.col("machine_id").isNotNull()).groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("readings"), F.min(known).alias("first_ts"), F.max(known).alias("last_ts")
     )
-    lower, upper = "abcdefghijklmnopqrstuvwxyz-", "ABCDEFGHIJKLMNOPQRSTUVWXYZ_"
-    clean = F.translate(F.regexp_replace("machine_id", SPACES_AND_CONTROLS, ""), lower, upper)
-    machines = spelled.withColumn("clean", clean).where("clean <> ''").groupBy("clean").agg(
+    machines = spelled.withColumn("clean", clean_id(F.col("machine_id"))).where("clean <> ''").groupBy("clean").agg(
         F.sort_array(F.collect_list("machine_id")).alias("spellings"),
         F.sum("readings").alias("readings"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
     )

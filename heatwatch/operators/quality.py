@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatwatch.functions.calendar import event_date, in_epoch_range
+from heatwatch.functions.calendar import event_date, in_epoch_range, in_whole_seconds
 from heatwatch.functions.exact import DEFAULT_THRESHOLD, is_alert, is_finite
-from heatwatch.functions.ids import is_standard_id
+from heatwatch.functions.ids import clean_id, is_standard_id
 
 REASONS = ("undecodable", "no_timestamp", "no_machine_id", "no_temperature", "bad_timestamp", "bad_temperature")
 
@@ -37,6 +37,18 @@ def validate(readings: DataFrame) -> DataFrame:
     return readings.withColumn("reason", reject_reason()).withColumn("valid", F.col("reason").isNull())
 
 
+def is_rejected() -> Column:
+    """Whether a reading is no measurement: a field is missing, or its time, temperature or clean id means nothing."""
+    usable = in_epoch_range(in_whole_seconds(F.col("timestamp"))) & is_finite(F.col("temperature")) & (clean_id(F.col("machine_id")) != "")
+    return ~F.coalesce(usable, F.lit(False))
+
+
+def measurements(readings: DataFrame) -> DataFrame:
+    """Each measurement once, with tidy machine id and time in seconds; ``copies`` counts its readings."""
+    tidy = readings.select(clean_id(F.col("machine_id")).alias("machine_id"), in_whole_seconds(F.col("timestamp")).alias("timestamp"), "temperature")
+    return tidy.groupBy("machine_id", "timestamp", "temperature").agg(F.count(F.lit(1)).alias("copies"))
+
+
 def decode_quality_daily(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Per UTC arrival date: records, undecodable, NULL fields, non-finite values, alerts.
 

@@ -19,6 +19,8 @@ HISTORY_HOURS = 168
 # Forecasts start with the topic's week, 2025-06-01T00:00:00Z, and cover its 168 hours.
 FORECAST_START = 1748736000
 FORECAST_HOURS = 168
+# The maintenance report covers the topic's week.
+WEEK_START = 1748736000
 # Archive day ranges.
 SCAN_FIRST_DAY = dt.date(2025, 5, 1)
 SCAN_LAST_DAY = dt.date(2025, 5, 7)

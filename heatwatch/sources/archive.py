@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from heatwatch.functions.calendar import MAX_EPOCH, in_whole_seconds, with_calendar
 from heatwatch.functions.codec import decode
+from heatwatch.operators.quality import is_rejected, measurements
 
 DAY = ("year", "month", "day")
 ARCHIVE_COLUMNS = ("timestamp", "machine_id", "temperature", "date", *DAY)
 RECORD = ("topic", "partition", "offset")
 _SCHEMA = "timestamp bigint, machine_id string, temperature float, date timestamp, topic string, partition int, offset bigint, year int, month int, day int"
+READING = "timestamp bigint, machine_id string, temperature float"
+CLEAN = "machine_id string, timestamp bigint, temperature float, copies bigint"
 ROWS_PER_FILE = 4_000_000
 STREAM, BATCH = "stream", "batch"
 
@@ -134,6 +137,21 @@ def route_validated(validated: DataFrame, archive_path: str, quarantine_path: st
     invalid.write.mode("append").parquet(quarantine_path)
 
 
+def write_clean(readings: DataFrame, path: str) -> DataFrame:
+    """Store a clean history under ``path`` and read it back.
+
+    The rows as they were sent are written once, to ``source``, split by whether they are rejected:
+    its folder ``rejected=true`` is the quarantine. ``clean`` holds each measurement once,
+    partitioned by event day.
+    """
+    spark = readings.sparkSession
+    readings.withColumn("rejected", is_rejected()).write.partitionBy("rejected").parquet(f"{path}/source")
+    sent = spark.read.schema(f"{READING}, rejected boolean").parquet(f"{path}/source")
+    clean = with_calendar(measurements(sent.where(~F.col("rejected")))).drop("date")
+    clean.hint("rebalance", *map(F.col, DAY)).write.partitionBy(*DAY).parquet(f"{path}/clean")
+    return spark.read.schema(f"{CLEAN}, year int, month int, day int").parquet(f"{path}/clean").drop(*DAY)
+
+
 def write_rollup(rollup: DataFrame, path: str) -> None:
     """Store an hourly rollup as a table partitioned by its UTC day (``day`` DATE).
 
