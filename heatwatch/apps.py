@@ -8,18 +8,22 @@
 from its checkpoint), appends alerts every 5 seconds and prints them to the console.
 ``archiving`` replays the topic from the earliest offset into the day-partitioned
 archive every 10 seconds. ``--source-dir`` reads stored topic files instead of Kafka.
+``publishing`` sends the archived readings of a data folder to the topic once.
 """
 
 from __future__ import annotations
 
 import argparse
 
+from heatwatch.plans.storage import publish_readings
 from heatwatch.session import build_session
-from heatwatch.sources.topic import DEFAULT_TOPIC, read_kafka_stream, read_topic_files
+from heatwatch.sources.topic import DEFAULT_TOPIC, read_kafka_stream, read_new_topic_files, read_topic_files
 from heatwatch.streaming import jobs
 
 
 def _source(spark, args, starting):
+    if args.source_dir and args.new_records_only:
+        return read_new_topic_files(spark, args.source_dir, f"{args.checkpoint}/start")
     if args.source_dir:
         return read_topic_files(spark, args.source_dir)
     limit = {"maxOffsetsPerTrigger": args.max_records} if args.max_records else {}
@@ -44,13 +48,21 @@ def parse_args(argv=None) -> argparse.Namespace:
     sub.choices["alerting"].add_argument("--alerts-path", required=True)
     sub.choices["alerting"].add_argument("--threshold", type=float, default=80.0)
     sub.choices["alerting"].add_argument("--no-console", action="store_true")
+    sub.choices["alerting"].add_argument("--new-records-only", action="store_true", help="with --source-dir: skip records stored before the first start, as with Kafka")
     sub.choices["archiving"].add_argument("--archive-path", required=True)
+    sub.choices["archiving"].set_defaults(new_records_only=False)
+    publishing = sub.add_parser("publishing")
+    publishing.add_argument("--servers", default="localhost:9092")
+    publishing.add_argument("--topic", default=DEFAULT_TOPIC)
+    publishing.add_argument("--data-dir", required=True)
     return p.parse_args(argv)
 
 
 def run(spark, args: argparse.Namespace) -> None:
     """Start the chosen job and wait until it ends (a stop, a failure, or available-now)."""
-    if args.job == "alerting":
+    if args.job == "publishing":
+        publish_readings(spark, args.data_dir, args.servers, args.topic)
+    elif args.job == "alerting":
         queries = jobs.start_alerting(
             _source(spark, args, None), args.alerts_path, args.checkpoint, args.threshold, args.trigger, not args.no_console
         )

@@ -14,6 +14,7 @@ from heatwatch.plans import defaults
 from heatwatch.session import fresh_dir
 from heatwatch.sources.archive import add_rows, backfill_alerts, compact, read_alert_table, read_archive_at, repair_times
 from heatwatch.sources.tables import ARCHIVE, archive_readings, read_archive, read_archive_days, table_path
+from heatwatch.sources.topic import DEFAULT_TOPIC, publish
 
 
 
@@ -88,9 +89,12 @@ def alert_backfill(spark: SparkSession, data_dir: str, threshold: float = 80.0,
     return read_alert_table(spark, root)
 
 
-def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived readings as keyless JSON messages, ready to publish to the topic."""
-    return encode(archive_readings(spark, data_dir))
+def publish_readings(spark: SparkSession, data_dir: str, servers: str | None = None, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Archived readings as keyless JSON messages, published to the topic if ``servers`` are given."""
+    messages = encode(archive_readings(spark, data_dir))
+    if servers:
+        publish(messages, servers, topic)
+    return messages
 
 
 def wire_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,21 +55,21 @@ def dedup_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming alert counts per event minute, as of the end of the topic."""
     run = fresh_dir(spark, "alert-counts")
-    _await(jobs.start_upserts(jobs.alert_counts(topic_stream(spark, data_dir)), f"{run}/counts", f"{run}/checkpoint", trigger=None))
+    _await(jobs.start_upserts(jobs.alert_counts(topic_stream(spark, data_dir)), f"{run}/counts", ["window_start"], f"{run}/checkpoint", trigger=None))
     return jobs.read_upserts(spark, f"{run}/counts", ["window_start"])
 
 
 def daily_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming daily fleet mean by event date, as of the end of the topic."""
     run = fresh_dir(spark, "daily-mean")
-    _await(jobs.start_upserts(jobs.daily_mean_state(topic_stream(spark, data_dir)), f"{run}/state", f"{run}/checkpoint", trigger=None))
+    _await(jobs.start_upserts(jobs.daily_mean_state(topic_stream(spark, data_dir)), f"{run}/state", ["date"], f"{run}/checkpoint", trigger=None))
     return jobs.daily_mean_view(jobs.read_upserts(spark, f"{run}/state", ["date"]))
 
 
 def live_machine_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's latest temperature and critical flag, kept current by a stream."""
     run = fresh_dir(spark, "live-status")
-    _await(jobs.start_upserts(jobs.machine_status_state(topic_stream(spark, data_dir)), f"{run}/status", f"{run}/checkpoint", trigger=None))
+    _await(jobs.start_upserts(jobs.machine_status_state(topic_stream(spark, data_dir)), f"{run}/status", ["machine_id"], f"{run}/checkpoint", trigger=None))
     return jobs.read_upserts(spark, f"{run}/status", ["machine_id"])
 
 

@@ -59,6 +59,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def is_there(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can read."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20, cores: int = 8) -> dict[str, str]:
     """Shuffle and scan sizes for an input of ``input_bytes``.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from heatwatch.functions.calendar import MAX_EPOCH, in_whole_seconds, with_calendar
 from heatwatch.functions.codec import decode
 from heatwatch.operators.quality import is_rejected, measurements
+from heatwatch.session import is_there
 
 DAY = ("year", "month", "day")
 ARCHIVE_COLUMNS = ("timestamp", "machine_id", "temperature", "date", *DAY)
@@ -25,15 +26,10 @@ ROWS_PER_FILE = 4_000_000
 STREAM, BATCH = "stream", "batch"
 
 
-def _is_there(spark: SparkSession, path: str) -> bool:
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
-
-
 def _part(spark: SparkSession, path: str, part: str) -> DataFrame:
     """One of the archive's tables; it has no rows before its first write is complete."""
     complete = {STREAM: "_spark_metadata", BATCH: "_SUCCESS"}[part]
-    if not _is_there(spark, f"{path}/{part}/{complete}"):
+    if not is_there(spark, f"{path}/{part}/{complete}"):
         return spark.createDataFrame([], _SCHEMA)
     return spark.read.schema(_SCHEMA).parquet(f"{path}/{part}")
 
@@ -115,7 +111,7 @@ def read_alert_table(spark: SparkSession, alerts_root: str) -> DataFrame:
     """Streamed and backfilled alerts; either part may still be missing."""
     alerts = spark.createDataFrame([], "timestamp bigint, machine_id string, temperature float")
     for part in (f"{alerts_root}/{part}" for part in (ALERTS_STREAM, ALERTS_HISTORY)):
-        if _is_there(spark, part):
+        if is_there(spark, part):
             alerts = alerts.unionByName(spark.read.schema(alerts.schema).parquet(part))
     return alerts
 
@@ -132,7 +128,7 @@ def route_validated(validated: DataFrame, archive_path: str, quarantine_path: st
     valid = validated.where("valid").select("timestamp", "machine_id", "temperature", *RECORD)
     add_rows(with_calendar(valid.join(archived, [*RECORD], "left_anti")), archive_path)
     invalid = validated.where(~F.col("valid")).select(*RECORD, "value", "reason")
-    if _is_there(spark, f"{quarantine_path}/_SUCCESS"):
+    if is_there(spark, f"{quarantine_path}/_SUCCESS"):
         invalid = invalid.join(spark.read.schema(invalid.schema).parquet(quarantine_path).select(*RECORD), [*RECORD], "left_anti")
     invalid.write.mode("append").parquet(quarantine_path)
 

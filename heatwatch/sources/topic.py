@@ -7,9 +7,10 @@ offset, timestamp, timestampType), so every downstream transform is shared.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heatwatch.session import use_utc
+from heatwatch.session import is_there, use_utc
 
 DEFAULT_TOPIC = "machine_temps"
 
@@ -60,6 +61,26 @@ def read_topic_files(spark: SparkSession, directory: str, pattern: str = "*.parq
     return reader.parquet(directory)
 
 
+def read_new_topic_files(spark: SparkSession, directory: str, start_path: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """The records that come to stored topic files after the first start, as a stream.
+
+    That is what Kafka's newest offsets are. The last offset of each topic partition at the
+    first start is kept in a table at ``start_path``, so a restart goes on from its checkpoint
+    and misses nothing that came in between. Use a path for each query.
+    """
+    use_utc(spark)
+    keys = ["topic", "partition"]
+    stored = spark.read.schema(MESSAGE_SCHEMA).option("pathGlobFilter", pattern).parquet(directory)
+    # Leaves a complete table as it is, and writes one that is not there yet.
+    stored.groupBy(*keys).agg(F.max("offset").alias("_start")).coalesce(1).write.mode("ignore").parquet(start_path)
+    if not is_there(spark, f"{start_path}/_SUCCESS"):
+        raise ValueError(f"{start_path} is not complete; remove it to start from the newest records again")
+    start = spark.read.schema("topic string, partition int, _start bigint").parquet(start_path)
+    records = read_topic_files(spark, directory, pattern, max_files_per_trigger)
+    # One row for each partition of the topic.
+    return records.join(F.broadcast(start), keys, "left").where("_start is null or offset > _start").select(*MESSAGE_SCHEMA.names)
+
+
 def publish_options(servers: str, topic: str = DEFAULT_TOPIC) -> dict[str, str]:
     """Producer options for publishing: acknowledgement from all replicas, 3 retries."""
     return {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.acks": "all", "kafka.retries": "3"}

@@ -29,6 +29,13 @@ def test_alerting_app_over_topic_files(spark, small_dir):
     assert spark.read.parquet(f"{run_dir}-alerts").count() == alert_readings(msgs).count()
 
 
+def test_publishing_app_sends_every_archived_reading(spark, small_dir, monkeypatch):
+    sent = []
+    monkeypatch.setattr("heatwatch.plans.storage.publish", lambda messages, servers, topic: sent.append((messages.count(), servers, topic)))
+    run(spark, parse_args(["publishing", "--data-dir", small_dir, "--servers", "k:9092"]))
+    assert sent == [(spark.read.parquet(f"{small_dir}/temp_archive.parquet").count(), "k:9092", "machine_temps")]
+
+
 def test_defaults_of_the_applications():
     a = parse_args(["alerting", "--alerts-path", "a", "--checkpoint", "c"])
     assert (a.trigger, a.threshold, a.topic) == ("5 seconds", 80.0, "machine_temps")

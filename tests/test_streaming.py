@@ -13,7 +13,7 @@ from helpers import rows_multiset
 from heatwatch.functions.codec import decode
 from heatwatch.plans import streams
 from heatwatch.sources.archive import read_archive_at
-from heatwatch.sources.topic import read_topic_files
+from heatwatch.sources.topic import read_new_topic_files, read_topic_files
 from heatwatch.streaming import jobs
 
 ARROW_SCHEMA = pa.schema(
@@ -99,12 +99,12 @@ def test_state_streams_match_batch(spark, small_dir):
         pq.write_table(pa.Table.from_pandas(pdf.iloc[i::3], schema=ARROW_SCHEMA, preserve_index=False), f"{src}/p{i}.parquet")
     msgs = spark.read.parquet(f"{small_dir}/temp_messages.parquet")
 
-    jobs.start_upserts(jobs.machine_status_state(read_topic_files(spark, src, max_files_per_trigger=1)), f"{run}/status", f"{run}/ck1", trigger=None).awaitTermination()
+    jobs.start_upserts(jobs.machine_status_state(read_topic_files(spark, src, max_files_per_trigger=1)), f"{run}/status", ["machine_id"], f"{run}/ck1", trigger=None).awaitTermination()
     live = jobs.read_upserts(spark, f"{run}/status", ["machine_id"])
     batch = jobs.machine_status_state(msgs)
     assert sorted(map(tuple, live.select(*batch.columns).collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
 
-    jobs.start_upserts(jobs.alert_counts(read_topic_files(spark, src, max_files_per_trigger=1)), f"{run}/counts", f"{run}/ck2", trigger=None).awaitTermination()
+    jobs.start_upserts(jobs.alert_counts(read_topic_files(spark, src, max_files_per_trigger=1)), f"{run}/counts", ["window_start"], f"{run}/ck2", trigger=None).awaitTermination()
     counts = jobs.read_upserts(spark, f"{run}/counts", ["window_start"])
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, jobs.alert_counts(msgs).collect()))
 
@@ -121,3 +121,48 @@ def test_topic_stored_as_a_folder(spark, small_dir, job):
     folder = tempfile.mkdtemp(prefix="run-")
     spark.read.parquet(f"{small_dir}/temp_messages.parquet").repartition(3).write.parquet(f"{folder}/temp_messages.parquet")
     assert rows_multiset(job(spark, folder)) == rows_multiset(job(spark, small_dir))
+
+
+def test_upserts_are_folded(spark):
+    run = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(f"{run}/topic")
+
+    def consume(files):
+        for i in files:
+            _write_topic_file(f"{run}/topic", f"{i:03}.parquet", [_reading(1000 + i, 50.0 + i, f"M_{m}") for m in {i % 3, 7}], i)
+        stream = read_topic_files(spark, f"{run}/topic", max_files_per_trigger=1)
+        jobs.start_upserts(jobs.machine_status_state(stream), f"{run}/status", ["machine_id"], f"{run}/ck", trigger=None, fold_every=4).awaitTermination()
+        return {r.machine_id: (r.latest_ts, r.readings) for r in jobs.read_upserts(spark, f"{run}/status", ["machine_id"]).collect()}
+
+    assert consume(range(18)) == {"M_0": (1015, 6), "M_1": (1016, 6), "M_2": (1017, 6), "M_7": (1017, 18)}
+    assert len(os.listdir(f"{run}/status/changes")) + len(os.listdir(f"{run}/status/folded")) <= 2 * 4 + 2
+    # A run that stopped while it folded leaves a folder that is not complete.
+    os.makedirs(f"{run}/status/folded/batch=17")
+    assert consume(range(18, 21)) == {"M_0": (1018, 7), "M_1": (1019, 7), "M_2": (1020, 7), "M_7": (1020, 21)}
+
+
+def test_restart_keeps_the_state_of_deduplication(spark):
+    run = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(f"{run}/topic")
+    for i, times in enumerate([(1, 2, 2), (2, 3), (1, 3, 4)]):
+        _write_topic_file(f"{run}/topic", f"{i}.parquet", [_reading(t) for t in times], 10 * i)
+        jobs.start_dedup(read_topic_files(spark, f"{run}/topic"), f"{run}/out", f"{run}/ck", trigger=None).awaitTermination()
+    assert sorted(r.timestamp for r in spark.read.parquet(f"{run}/out").collect()) == [1, 2, 3, 4]
+    assert any(name.endswith((".changelog", ".zip")) for _, _, names in os.walk(f"{run}/ck/state") for name in names)
+
+
+def test_only_records_after_the_start_alert(spark):
+    run = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(f"{run}/topic")
+    _write_topic_file(f"{run}/topic", "a.parquet", [_reading(1), _reading(2)])
+
+    def alerts():
+        stream = read_new_topic_files(spark, f"{run}/topic", f"{run}/start")
+        jobs.start_alerting(stream, f"{run}/alerts", f"{run}/ck", trigger=None, console=False)[0].awaitTermination()
+        return sorted(r.timestamp for r in spark.read.schema("timestamp bigint").parquet(f"{run}/alerts").collect())
+
+    assert alerts() == []
+    _write_topic_file(f"{run}/topic", "b.parquet", [_reading(3), _reading(4, 79.0)], 2)
+    assert alerts() == [3]
+    _write_topic_file(f"{run}/topic", "c.parquet", [_reading(5)], 4)
+    assert alerts() == [3, 5]
