@@ -7,6 +7,8 @@ NULLs, NaN or repeats.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,40 +22,53 @@ GENUINE_SPAN = 60.0
 #: A temperature holds until the next one, but for an hour at most.
 LONGEST_HOLD_S = 3600
 WEEK_S = 7 * 86400
+#: A machine's history is cut into slots of a day. Most rows then have all their neighbours in their own slot.
+SLOT_S = 86400
+
+
+def in_slots(measured: DataFrame, slot_s: int = SLOT_S) -> DataFrame:
+    """Adds ``_slot``, a part of the machine's history, and distributes the rows by it.
+
+    A machine may send a large share of all rows, so none is looked at whole. Measurements
+    have no NULLs; with that said here, all uses have the same filters, and Spark shuffles
+    the rows once for all of them.
+    """
+    slotted = measured.withColumn("_slot", F.floor(F.col("timestamp") / slot_s))
+    return slotted.where("machine_id is not null and _slot is not null").repartition("machine_id", "_slot")
 
 
-def with_neighbours(measured: DataFrame, before: int, after: int, slot_s: int = 3600) -> DataFrame:
+def with_neighbours(measured: DataFrame, before: int, after: int, slot_s: int = SLOT_S) -> DataFrame:
     """Adds ``before`` and ``after``, the machine's nearest measurements on each side, in order.
 
-    They are structs of ``timestamp`` and ``temperature``, fewer at the ends of the history. A
-    machine may send a large share of all rows, so its history is cut into slots of
-    ``slot_s`` seconds; only the rows at the edges of the slots are looked up across them.
-    The result does not depend on ``slot_s``.
+    They are structs of ``timestamp`` and ``temperature``, fewer at the ends of the history. Only
+    the rows at the edges of the slots are looked up across them, so the result does not
+    depend on ``slot_s``. Rows that have a ``_slot`` keep it, and stay distributed by it.
     """
+    slotted = measured if "_slot" in measured.columns else in_slots(measured, slot_s)
     row = F.struct("timestamp", "temperature")
     in_slot = Window.partitionBy("machine_id", "_slot").orderBy("timestamp", "temperature")
     none = F.array().cast("array<struct<timestamp:bigint,temperature:float>>")
-    local = measured.withColumn("_slot", F.floor(F.col("timestamp") / slot_s)).withColumns(
-        {
-            "before": F.collect_list(row).over(in_slot.rowsBetween(-before, -1)) if before else none,
-            "after": F.collect_list(row).over(in_slot.rowsBetween(1, after)) if after else none,
-            "_last": F.lead("timestamp", before).over(in_slot).isNull() if before else F.lit(False),
-            "_first": F.lag("timestamp", after).over(in_slot).isNull() if after else F.lit(False),
-        }
-    )
-    edges = local.where("_last or _first").groupBy("machine_id", "_slot").agg(
-        F.sort_array(F.collect_list(F.when(F.col("_last"), row))).alias("tail"), F.sort_array(F.collect_list(F.when(F.col("_first"), row))).alias("head")
+
+    def nearest(step: Callable[[Column, int], Column], count: int) -> Column:
+        """Neighbours in the same slot, the nearest first."""
+        return F.array_compact(F.array(*(step(row, k).over(in_slot) for k in range(1, count + 1)))) if count else none
+
+    last = F.lead("timestamp", before).over(in_slot).isNull() if before else F.lit(False)
+    first = F.lag("timestamp", after).over(in_slot).isNull() if after else F.lit(False)
+    edges = slotted.select("machine_id", "_slot", row.alias("row"), last.alias("last"), first.alias("first")).where("last or first")
+    edges = edges.groupBy("machine_id", "_slot").agg(
+        F.sort_array(F.collect_list(F.when(F.col("last"), F.col("row")))).alias("tail"), F.sort_array(F.collect_list(F.when(F.col("first"), F.col("row")))).alias("head")
     )
     slots = Window.partitionBy("machine_id").orderBy("_slot")
     beside = edges.select(
         "machine_id",
         "_slot",
-        (F.flatten(F.collect_list("tail").over(slots.rowsBetween(-before, -1))) if before else none).alias("_earlier"),
-        (F.flatten(F.collect_list("head").over(slots.rowsBetween(1, after))) if after else none).alias("_later"),
+        (F.slice(F.reverse(F.flatten(F.collect_list("tail").over(slots.rowsBetween(-before, -1)))), 1, before) if before else none).alias("_earlier"),
+        (F.slice(F.flatten(F.collect_list("head").over(slots.rowsBetween(1, after))), 1, after) if after else none).alias("_later"),
     )
-    earlier, later = F.concat("_earlier", "before"), F.concat("after", "_later")
-    nearest = {"before": F.slice(earlier, F.greatest(F.size(earlier) - before, F.lit(0)) + 1, before), "after": F.slice(later, 1, after)}
-    return local.join(beside, ["machine_id", "_slot"]).withColumns(nearest).select(*measured.columns, "before", "after")
+    local = slotted.withColumns({"before": nearest(F.lag, before), "after": nearest(F.lead, after)})
+    found = {"before": F.reverse(F.slice(F.concat("before", "_earlier"), 1, before)), "after": F.slice(F.concat("after", "_later"), 1, after)}
+    return local.join(beside, ["machine_id", "_slot"]).withColumns(found).select(*measured.columns, "before", "after")
 
 
 def _hundredths(temperature: Column) -> Column:

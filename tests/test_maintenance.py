@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from test_reference_sql import test_job_matches_sql as check_job
 
+from heatwatch.operators import alerting
 from heatwatch.operators.alerting import with_neighbours
 from heatwatch.operators.grouping import daily_profiles, machine_groups
 from heatwatch.plans import maintenance
@@ -65,3 +66,13 @@ def test_profiles_and_few_machines(spark):
     assert groups["B"] == groups["C"] != groups["A"] and {d for _, d in groups.values()} == {0.0}
     assert {r.group_no for r in machine_groups(measured, 1).collect()} == {1}
     assert machine_groups(measured.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("job", [lambda m: alerting.backtest_rules(m, range(70, 91), 10)], ids=["backtest"])
+def test_history_is_shuffled_once(spark, job):
+    path = fresh_dir(spark, "measured")
+    spark.range(2000).selectExpr("string(id % 7) machine_id", "id * 1000 timestamp", "float(id % 100) temperature").write.parquet(path)
+    found = job(spark.read.parquet(path))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
