@@ -77,11 +77,12 @@ def _hundredths(temperature: Column) -> Column:
 
 
 def with_faults(measured: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Adds ``usual``, the median of a measurement's neighbours (NULL without any), and ``fault``.
+    """Adds ``usual``, the median of an alert's neighbours (NULL without any), and ``fault``.
 
-    Only alerts can be faults.
+    Only alerts can be faults, so only their neighbours are looked at.
     """
     near = F.array_sort(F.transform(F.concat("before", "after"), lambda x: _hundredths(x["temperature"])))
+    near = F.when(is_alert(F.col("temperature"), threshold), near)
     judged = with_neighbours(measured, NEIGHBOURS, NEIGHBOURS).withColumn("_near", near)
     middle = F.expr("get(_near, (size(_near) - 1) div 2) + get(_near, size(_near) div 2)")
     above = 2 * _hundredths(F.col("temperature")) - middle > 200 * GENUINE_SPAN

@@ -68,7 +68,7 @@ def test_profiles_and_few_machines(spark):
     assert machine_groups(measured.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("job", [lambda m: alerting.backtest_rules(m, range(70, 91), 10)], ids=["backtest"])
+@pytest.mark.parametrize("job", [lambda m: alerting.backtest_rules(m, range(70, 91), 10), alerting.triage], ids=["backtest", "triage"])
 def test_history_is_shuffled_once(spark, job):
     path = fresh_dir(spark, "measured")
     spark.range(2000).selectExpr("string(id % 7) machine_id", "id * 1000 timestamp", "float(id % 100) temperature").write.parquet(path)
