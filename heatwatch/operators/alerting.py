@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatwatch.functions.exact import DEFAULT_THRESHOLD, is_alert, mean_temperature
+from heatwatch.functions.exact import DEFAULT_THRESHOLD, MEAN_PARTS, is_alert, mean_1dp, mean_parts
 from heatwatch.operators.ranking import global_rank
 
 #: A measurement is judged by so many others on each side.
@@ -137,17 +137,34 @@ def maintenance_report(measured: DataFrame, start: int, threshold: float = DEFAU
     sensors are left out. Of several temperatures at one time, the highest holds.
     """
     end = start + WEEK_S
-    sound = with_neighbours(with_faults(measured, threshold).where(~F.col("fault")).select("machine_id", "timestamp", "temperature"), 0, 1)
-    ts, t, following = F.col("timestamp"), F.col("temperature"), F.get("after", F.lit(0))["timestamp"]
+    sound = with_faults(in_slots(measured), threshold).where(~F.col("fault"))
+    ts, t = F.col("timestamp"), F.col("temperature")
     in_week = (ts >= start) & (ts < end)
+    hot = in_week & is_alert(t, threshold)
+
+    def held(since: Column, following: Column) -> Column:
+        return F.least(F.coalesce(following, F.lit(end)), since + LONGEST_HOLD_S, F.lit(end)) - since
+
     # The next row is a hotter one if it has the same time, and the time in between is zero.
-    held = F.least(F.coalesce(following, F.lit(end)), ts + LONGEST_HOLD_S, F.lit(end)) - ts
-    machines = sound.groupBy("machine_id").agg(
+    ordered = sound.withColumn("_next", F.lead("timestamp").over(Window.partitionBy("machine_id", "_slot").orderBy("timestamp", "temperature")))
+    following = F.col("_next")
+    means = {"week": mean_parts(F.when(in_week, t)), "prior": mean_parts(F.when(ts < start, t))}
+    slots = ordered.groupBy("machine_id", "_slot").agg(
         F.count_if(in_week).alias("readings"),
-        F.coalesce(F.sum(F.when(in_week & is_alert(t, threshold), held)), F.lit(0)).alias("hot_seconds"),
+        F.sum(F.when(hot & following.isNotNull(), held(ts, following))).alias("hot_seconds"),
         F.max(F.when(in_week, t)).alias("max_temp"),
-        mean_temperature(F.when(in_week, t)).alias("avg_temp"),
-        mean_temperature(F.when(ts < start, t)).alias("prior_avg"),
+        *(part.alias(of + name) for of, parts in means.items() for name, part in parts.items()),
+        F.min("timestamp").alias("first"),
+        F.max(F.when(hot & following.isNull(), ts)).alias("last_hot"),
+    )
+    # What the last row of a slot holds ends in a later slot.
+    later = F.lead("first").over(Window.partitionBy("machine_id").orderBy("_slot"))
+    machines = slots.withColumn("last_held", held(F.col("last_hot"), later)).groupBy("machine_id").agg(
+        F.sum("readings").alias("readings"),
+        (F.coalesce(F.sum("hot_seconds"), F.lit(0)) + F.coalesce(F.sum(F.when(F.col("last_hot").isNotNull(), F.col("last_held"))), F.lit(0))).alias("hot_seconds"),
+        F.max("max_temp").alias("max_temp"),
+        *(F.sum(of + part).alias(of + part) for of in means for part in MEAN_PARTS),
     )
-    ranked = global_rank(machines.where("readings > 0"), [F.desc("hot_seconds"), F.asc("machine_id")])
+    averages = [mean_1dp(*(F.col(of + part) for part in ("_cents", "_finite", "_blocks"))).alias(name) for of, name in (("week", "avg_temp"), ("prior", "prior_avg"))]
+    ranked = global_rank(machines.where("readings > 0").select("machine_id", "readings", "hot_seconds", "max_temp", *averages), [F.desc("hot_seconds"), F.asc("machine_id")])
     return ranked.select(F.col("rank").cast("bigint").alias("rank"), "machine_id", "readings", "hot_seconds", "max_temp", "avg_temp", "prior_avg")

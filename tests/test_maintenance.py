@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +77,22 @@ def test_history_is_shuffled_once(spark, job):
     found.collect()
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "ReusedExchange" in plan
+
+
+def test_report_holds_temperatures_across_days(spark):
+    """A hot row holds until the next sound one, whatever day that is on; the fault in between does not count."""
+    day = 86400
+    rows = [("A", day - 600, 85.0), ("A", day + 60, 900.0), ("A", day + 300, 70.0), ("A", 3 * day - 5, 81.0), ("A", 9 * day, 99.0)]
+    rows += [("B", ts, 20.0 + ts % 7) for ts in range(0, 3 * day, 7200)] + [("C", 8 * day, 90.0)]
+    report = alerting.maintenance_report(spark.createDataFrame(rows, MEASURED), day // 2)
+    assert [(r.rank, r.machine_id, r.readings, r.hot_seconds) for r in report.orderBy("rank").collect()] == [(1, "A", 4 - 1, 900 + 3600), (2, "B", 30, 0)]
+
+
+def test_report_needs_no_second_shuffle(spark):
+    """Rows judged for faults still lie by slot, where the report looks for the next of them."""
+    measured = spark.createDataFrame([("A", k * 1000, 85.0) for k in range(300)], MEASURED)
+    sound = alerting.with_faults(alerting.in_slots(measured)).where("not fault")
+    by_slot = sound.groupBy("machine_id", "_slot").agg(F.max("temperature"))
+    by_slot.collect()
+    plan = by_slot._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert not re.search(r"hashpartitioning\(machine_id#\d+, _slot#\d+L, \d+\), ENSURE", plan)
