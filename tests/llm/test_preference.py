@@ -52,6 +52,16 @@ def test_threshold_keeps_the_labelled_share():
     assert abs((ranking.scores(rows) >= 0.5).sum() - labels.sum()) <= 1
 
 
+def test_learns_from_every_label(docs_of, spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(["abc", "de", "f.", "G", "1"], k=rng.randint(1, 12))) for _ in range(30_000)]
+    labels = [int(text.count("G") + rng.random() > 1.5) for text in texts]
+    got = learn_ranking(docs_of(list(enumerate(texts))), spark.createDataFrame(list(enumerate(labels)), "doc_id bigint, quality int"))
+    want = rank_labelled(np.array([measures(text) for text in texts]), np.array(labels))
+    for name in ("middle", "spread", "weights", "threshold"):
+        assert np.allclose(getattr(got, name), getattr(want, name), atol=1e-6), name
+
+
 def test_stored_documents(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
