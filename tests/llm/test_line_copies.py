@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from heatwatch.llm.line_copies import _buckets, _lines, repeated_lines, without_lines
+from heatwatch.llm.line_copies import _buckets, _lines, repeated_lines, signatures, without_lines
 
 
 def shingles(line):
@@ -111,3 +112,12 @@ def test_unrelated_short_lines_rarely_meet(docs_of):
     rows = [(i, " ".join("".join(rng.choices(syllables, k=2)) for _ in range(6))) for i in range(1500)]
     keys = _buckets(_lines(docs_of(rows), "doc_id", "text", 3)).distinct().groupBy("key").count()
     assert keys.where("count > 1").agg(F.coalesce(F.sum(F.expr("count * (count - 1) / 2")), F.lit(0))).first()[0] < 1500
+
+
+def test_unrelated_long_lines_rarely_meet():
+    """Pairs of unrelated lines grow with the square of the table, so few of them may share a band."""
+    rng = random.Random(9)
+    syllables = ["th", "er", "an", "in", "on", "re", "ed", "st", "en", "at"]
+    lines = [" ".join("".join(rng.choices(syllables, k=2)) for _ in range(30)) for _ in range(4000)]
+    sizes = np.unique(signatures(lines)[0], return_counts=True)[1]
+    assert (sizes * (sizes - 1) // 2).sum() < 8000
