@@ -17,17 +17,20 @@ STARTS = 8
 def daily_profiles(measured: DataFrame) -> DataFrame:
     """``machine_id`` and ``profile``: the median temperature of each UTC hour of the day.
 
-    An hour without measurements has the median of all the machine's measurements. They are counted
-    by temperature first, so a machine with very many is no hot spot.
+    An hour without measurements has the median of all the machine's measurements, which is
+    taken only for machines with such an hour. Measurements are counted by temperature before
+    they are shuffled, as ``percentile`` does, so a machine with very many is no hot spot.
     """
+    shared_dir(measured.sparkSession)
     hour = F.floor(F.col("timestamp") % 86400 / 3600).cast("int").alias("hour")
-    counted = measured.groupBy("machine_id", hour, F.col("temperature").cast("double").alias("t")).agg(F.count(F.lit(1)).alias("n"))
-    medians = counted.groupBy("machine_id", "hour").agg(F.percentile("t", F.lit(0.5), F.col("n")).alias("median"))
-    overall = counted.groupBy("machine_id").agg(F.percentile("t", F.lit(0.5), F.col("n")).alias("overall"))
-    by_hour = medians.groupBy("machine_id").agg(F.map_from_entries(F.collect_list(F.struct("hour", "median"))).alias("by_hour"))
+    median = F.percentile(F.col("temperature").cast("double"), F.lit(0.5))
+    medians = measured.groupBy("machine_id", hour).agg(median.alias("median"))
+    by_hour = medians.groupBy("machine_id").agg(F.map_from_entries(F.collect_list(F.struct("hour", "median"))).alias("by_hour")).checkpoint()
+    gaps = by_hour.where(F.size("by_hour") < HOURS).select("machine_id")
+    overall = measured.join(F.broadcast(gaps), "machine_id").groupBy("machine_id").agg(median.alias("overall"))
     hours = F.sequence(F.lit(0), F.lit(HOURS - 1))
     profile = F.transform(hours, lambda h: F.coalesce(F.try_element_at("by_hour", h), F.col("overall")))
-    return by_hour.join(overall, "machine_id").select("machine_id", profile.alias("profile"))
+    return by_hour.join(overall, "machine_id", "left").select("machine_id", profile.alias("profile"))
 
 
 def machine_groups(measured: DataFrame, groups: int = 8) -> DataFrame:

@@ -69,6 +69,14 @@ def test_profiles_and_few_machines(spark):
     assert machine_groups(measured.limit(0)).count() == 0
 
 
+def test_only_gaps_need_the_median_of_all(spark):
+    """Machines that were measured in every hour are not looked at a second time."""
+    measured = spark.range(96).selectExpr("string(id % 2) machine_id", "id * 1800 timestamp", "float(id) temperature")
+    profiles = daily_profiles(measured)
+    assert {r.machine_id: r.profile[:2] for r in profiles.collect()} == {"0": [24.0, 26.0], "1": [25.0, 27.0]}
+    assert "percentile" not in profiles._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
 @pytest.mark.parametrize("job", [lambda m: alerting.backtest_rules(m, range(70, 91), 10), alerting.triage], ids=["backtest", "triage"])
 def test_history_is_shuffled_once(spark, job):
     path = fresh_dir(spark, "measured")
