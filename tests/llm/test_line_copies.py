@@ -2,10 +2,9 @@
 
 import random
 
-import numpy as np
 from pyspark.sql import functions as F
 
-from heatwatch.llm.line_copies import _buckets, _lines, repeated_lines, signatures, without_lines
+from heatwatch.llm.line_copies import _buckets, _lines, repeated_lines, without_lines
 
 
 def shingles(line):
@@ -114,10 +113,18 @@ def test_unrelated_short_lines_rarely_meet(docs_of):
     assert keys.where("count > 1").agg(F.coalesce(F.sum(F.expr("count * (count - 1) / 2")), F.lit(0))).first()[0] < 1500
 
 
-def test_unrelated_long_lines_rarely_meet():
+def test_unrelated_long_lines_rarely_meet(docs_of):
     """Pairs of unrelated lines grow with the square of the table, so few of them may share a band."""
     rng = random.Random(9)
     syllables = ["th", "er", "an", "in", "on", "re", "ed", "st", "en", "at"]
-    lines = [" ".join("".join(rng.choices(syllables, k=2)) for _ in range(30)) for _ in range(4000)]
-    sizes = np.unique(signatures(lines)[0], return_counts=True)[1]
-    assert (sizes * (sizes - 1) // 2).sum() < 8000
+    rows = [(i, " ".join("".join(rng.choices(syllables, k=2)) for _ in range(30))) for i in range(4000)]
+    keys = _buckets(_lines(docs_of(rows), "doc_id", "text", 3)).groupBy("key").count()
+    assert keys.agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0] < 8000
+
+
+def test_buckets_are_made_by_spark_alone(docs_of, capsys):
+    """No text leaves the JVM, and the texts are shuffled once."""
+    _buckets(_lines(docs_of([(1, "a line of some words")]), "doc_id", "text", 3)).explain()
+    plan = capsys.readouterr().out
+    assert "Arrow" not in plan and "Python" not in plan
+    assert plan.count("Exchange") == 1
