wire_roundtrip: count readings sent and decoded in one aggregation

Symptom: The check of the wire format shuffles 207 MB for 0.03 GB of archive.
Evidence: Sent and decoded readings are grouped apart, 51 MB each, and both results are shuffled again, 52 MB each, for a null-safe full join.
Fix: Messages carry the reading they were made of, so both sides of a row are counted in one grouping, added up in each task before the only shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 703 -> 459 s, shuffle 2.18 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.15 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3014 -> 2000 s, shuffle 13.31 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 0.87 GB, longest task 70 -> 76 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 721 -> 521 s, shuffle 2.11 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.14 GB, longest task 33 -> 38 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -91,9 +91,13 @@ def encode_value(timestamp: Column, machine_id: Column, temperature: Column) ->
     return F.encode(text, "UTF-8")
 
 
-def encode(readings: DataFrame) -> DataFrame:
-    """Readings to keyless messages: ``key BINARY`` (NULL) and ``value BINARY``."""
+def encode(readings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Readings to keyless messages: ``key BINARY`` (NULL) and ``value BINARY``.
+
+    ``keep`` names columns carried along; they come first.
+    """
     return readings.select(
+        *keep,
         F.lit(None).cast("binary").alias("key"),
         encode_value(F.col("timestamp"), F.col("machine_id"), F.col("temperature")).alias("value"),
     )

@@ -13,7 +13,7 @@ from heatwatch.operators.readings import alerts
 from heatwatch.plans import defaults
 from heatwatch.session import fresh_dir
 from heatwatch.sources.archive import add_rows, backfill_alerts, compact, read_alert_table, read_archive_at, repair_times
-from heatwatch.sources.tables import ARCHIVE, archive_readings, read_archive, read_archive_days, table_path
+from heatwatch.sources.tables import ARCHIVE, READING_COLUMNS, archive_readings, read_archive, read_archive_days, table_path
 from heatwatch.sources.topic import DEFAULT_TOPIC, publish
 
 
@@ -103,14 +103,17 @@ def wire_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     Triples are compared null-safely (NaN equals NaN), so a lossless codec gives
     ``copies_in == copies_out`` on every row and no row with ``copies_in`` NULL.
     """
-    keys = ["timestamp", "machine_id", "temperature"]
     original = archive_readings(spark, data_dir)
-    decoded = decode(encode(original)).select(*keys)
-    c_in = original.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies_in"))
-    c_out = decoded.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies_out"))
-    joined = c_in.join(c_out, [c_in[k].eqNullSafe(c_out[k]) for k in keys], "full")
-    return joined.select(
-        *[F.coalesce(c_in[k], c_out[k]).alias(k) for k in keys],
-        F.coalesce(F.col("copies_in"), F.lit(0)).alias("copies_in"),
-        F.coalesce(F.col("copies_out"), F.lit(0)).alias("copies_out"),
-    )
+    decoded = decode(encode(original.withColumn("sent", F.struct(*READING_COLUMNS)), keep=("sent",)), keep=("sent",))
+    return count_copies(decoded)
+
+
+def count_copies(decoded: DataFrame) -> DataFrame:
+    """How often each triple was ``sent`` (a struct) and how often it came back as the reading beside it.
+
+    Both are counted together, so a task adds them up before anything is shuffled.
+    """
+    sent = [F.col(f"sent.{k}") for k in READING_COLUMNS]
+    sides = F.stack(F.lit(2), *sent, F.lit(1), F.lit(0), *map(F.col, READING_COLUMNS), F.lit(0), F.lit(1))
+    rows = decoded.select(sides.alias(*READING_COLUMNS, "copies_in", "copies_out"))
+    return rows.groupBy(*READING_COLUMNS).agg(F.sum("copies_in").alias("copies_in"), F.sum("copies_out").alias("copies_out"))

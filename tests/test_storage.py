@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from heatwatch.functions.calendar import with_calendar
 from heatwatch.functions.codec import decode, encode
 from heatwatch.operators.quality import validate
-from heatwatch.plans.storage import alert_backfill
-from heatwatch.sources.archive import add_rows, backfill, compact, read_alert_table, read_archive_at, repair_times, route_validated, write_rollup
+from heatwatch.plans.storage import alert_backfill, count_copies, wire_roundtrip
+from heatwatch.sources.archive import READING, add_rows, backfill, compact, read_alert_table, read_archive_at, repair_times, route_validated, write_rollup
 from heatwatch.sources.tables import days_predicate
 from heatwatch.sources.topic import read_topic_files
 from heatwatch.streaming.jobs import start_alerting, start_archiving
@@ -142,3 +142,26 @@ def test_publish_round_trip_on_archive(spark, odd_dir):
     a = archive.groupBy(key.alias("k")).count()
     b = back.groupBy(key.alias("k")).count()
     assert a.join(b, a.k.eqNullSafe(b.k), "full").where(a["count"].isNull() | b["count"].isNull() | (a["count"] != b["count"])).count() == 0
+
+
+def test_round_trip_counts_lost_and_changed_readings(spark):
+    nan = float("nan")
+    sent_and_back = [
+        ((1, "a", 0.5), (1, "a", 0.5)),
+        ((1, "a", 0.5), (1, "a", 0.5)),
+        ((2, "a", nan), (2, "a", nan)),
+        ((None, None, None), (None, None, None)),
+        ((3, None, 1.5), (3, "null", 1.5)),
+        ((4, "", -0.0), (4, "", 0.0)),
+    ]
+    decoded = spark.createDataFrame([(s, *b) for s, b in sent_and_back], f"sent struct<{READING}>, {READING}")
+    got = {(r.timestamp, r.machine_id, str(r.temperature)): (r.copies_in, r.copies_out) for r in count_copies(decoded).collect()}
+    assert got == {
+        (1, "a", "0.5"): (2, 2), (2, "a", "nan"): (1, 1), (None, None, "None"): (1, 1),
+        (3, None, "1.5"): (1, 0), (3, "null", "1.5"): (0, 1), (4, "", "0.0"): (1, 1),
+    }
+
+
+def test_round_trip_shuffles_once(spark, small_dir, capsys):
+    wire_roundtrip(spark, small_dir).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
