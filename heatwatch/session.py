validate_readings: shuffle readings once on their way to a new archive

Symptom: Validating the topic shuffles 272 MB for 0.08 GB of messages.
Evidence: Valid readings are shuffled to look for them in the archive, 123 MB, even if that is new and empty, and again with their calendar columns to lay them out by day, 149 MB.
Fix: An empty archive is not compared with. Readings are laid out by ranges of time of Spark's advisory partition size, and calendar columns are added after that. An archive with rows is filled as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 944 -> 931 s, shuffle 2.89 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 48 -> 35 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 4428 -> 4341 s, shuffle 17.28 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.55 GB, longest task 43 -> 72 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 982 -> 937 s, shuffle 2.89 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -65,6 +65,12 @@ def is_there(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def advised_partitions(spark: SparkSession, size: int) -> int:
+    """How many partitions of the session's advisory size ``size`` bytes fill."""
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return max(1, -(-size // spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)))
+
+
 def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20, cores: int = 8) -> dict[str, str]:
     """Shuffle and scan sizes for an input of ``input_bytes``.
 

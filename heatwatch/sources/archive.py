@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from heatwatch.functions.calendar import MAX_EPOCH, in_whole_seconds, with_calendar
 from heatwatch.functions.codec import decode
 from heatwatch.operators.quality import is_rejected, measurements
-from heatwatch.session import is_there
+from heatwatch.session import advised_partitions, is_there
 
 DAY = ("year", "month", "day")
 ARCHIVE_COLUMNS = ("timestamp", "machine_id", "temperature", "date", *DAY)
@@ -23,6 +23,8 @@ _SCHEMA = "timestamp bigint, machine_id string, temperature float, date timestam
 READING = "timestamp bigint, machine_id string, temperature float"
 CLEAN = "machine_id string, timestamp bigint, temperature float, copies bigint"
 ROWS_PER_FILE = 4_000_000
+#: What a reading and its record take in a shuffle, besides the machine id.
+BYTES_PER_READING = 26
 STREAM, BATCH = "stream", "batch"
 
 
@@ -44,14 +46,26 @@ def read_archive_at(spark: SparkSession, path: str) -> DataFrame:
     return archived_records(spark, path).select(*ARCHIVE_COLUMNS)
 
 
-def add_rows(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def by_time(readings: DataFrame) -> DataFrame:
+    """Readings and their records laid out by ranges of time of about Spark's advisory partition size.
+
+    Written to the archive, small days get one or two files, and large ones are split, even if
+    they come from one part of the topic. ``readings`` are read three times, so they should be stored.
+    """
+    size = readings.agg(F.sum(F.octet_length("machine_id") + BYTES_PER_READING)).first()[0] or 0
+    return readings.repartitionByRange(advised_partitions(readings.sparkSession, size), "timestamp", "offset")
+
+
+def add_rows(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, laid_out: bool = False) -> None:
     """Append rows with the archive's columns, and those of their records if they have them.
 
-    Rebalancing gives small days one file and splits large ones, whatever their rows hold.
+    Rebalancing gives small days one file and splits large ones, whatever their rows hold. Rows
+    that are ``laid_out`` already are written as they lie.
     """
     known = {c: F.lit(None).cast("string" if c == "topic" else "bigint" if c == "offset" else "int") for c in RECORD if c not in rows.columns}
-    laid_out = rows.withColumns(known).select(*ARCHIVE_COLUMNS, *RECORD).hint("rebalance", *map(F.col, DAY))
-    laid_out.write.mode("append").option("maxRecordsPerFile", rows_per_file).partitionBy(*DAY).parquet(f"{path}/{BATCH}")
+    stored = rows.withColumns(known).select(*ARCHIVE_COLUMNS, *RECORD)
+    stored = stored if laid_out else stored.hint("rebalance", *map(F.col, DAY))
+    stored.write.mode("append").option("maxRecordsPerFile", rows_per_file).partitionBy(*DAY).parquet(f"{path}/{BATCH}")
 
 
 def backfill(messages: DataFrame, path: str, feed_runs: bool = False) -> None:
@@ -126,7 +140,11 @@ def route_validated(validated: DataFrame, archive_path: str, quarantine_path: st
     spark = validated.sparkSession
     archived = archived_records(spark, archive_path).select(*RECORD).where("offset is not null")
     valid = validated.where("valid").select("timestamp", "machine_id", "temperature", *RECORD)
-    add_rows(with_calendar(valid.join(archived, [*RECORD], "left_anti")), archive_path)
+    if archived.isEmpty():
+        # Nothing to compare with: readings are shuffled once, before they get calendar columns.
+        add_rows(with_calendar(by_time(valid)), archive_path, laid_out=True)
+    else:
+        add_rows(with_calendar(valid.join(archived, [*RECORD], "left_anti")), archive_path)
     invalid = validated.where(~F.col("valid")).select(*RECORD, "value", "reason")
     if is_there(spark, f"{quarantine_path}/_SUCCESS"):
         invalid = invalid.join(spark.read.schema(invalid.schema).parquet(quarantine_path).select(*RECORD), [*RECORD], "left_anti")

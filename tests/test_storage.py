@@ -165,3 +165,41 @@ def test_round_trip_counts_lost_and_changed_readings(spark):
 def test_round_trip_shuffles_once(spark, small_dir, capsys):
     wire_roundtrip(spark, small_dir).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def _routed(spark, rows, run):
+    """Readings (timestamp, machine_id, temperature) routed as records of one topic partition, and the archive's files."""
+    readings = rows.selectExpr("'t' as topic", "0 as partition", "id as offset", "cast(null as binary) as value", "timestamp", "machine_id", "temperature")
+    route_validated(validate(readings), f"{run}/archive", f"{run}/quarantine")
+    return read_archive_at(spark, f"{run}/archive")
+
+
+def test_routing_splits_large_days_and_keeps_small_ones_together(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20k")
+    try:
+        # One input partition with two small days and a large one, whose readings all have the same time.
+        rows = spark.range(0, 6000, 1, 1).selectExpr("id", "least(id div 100, 2) * 86400 as timestamp", "'A_1' as machine_id", "cast(1.5 as float) as temperature")
+        archive = _routed(spark, rows, tempfile.mkdtemp(prefix="run-"))
+        files = archive.groupBy("day", F.input_file_name().alias("file")).count().collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sum(f["count"] for f in files) == 6000
+    assert len([f for f in files if f.day < 3]) <= 4 and max(f["count"] for f in files) < 2000
+
+
+def test_routing_adds_only_missing_records(spark):
+    run = tempfile.mkdtemp(prefix="run-")
+    # Every tenth reading has no machine id, every record from 50 on comes twice.
+    rows = spark.range(100).selectExpr("id", "id * 3600 as timestamp", "if(id % 10 = 0, null, 'A_1') as machine_id", "cast(id as float) as temperature")
+    _routed(spark, rows.where("id < 30"), run)
+    archive = _routed(spark, rows.unionByName(rows.where("id >= 50")), run)
+    got = {r.timestamp: r["count"] for r in archive.groupBy("timestamp").count().collect()}
+    assert got == {i * 3600: 1 if i < 50 else 2 for i in range(100) if i % 10}
+    assert spark.read.parquet(f"{run}/quarantine").count() == 15
+
+
+def test_routing_without_valid_readings(spark):
+    rows = spark.range(3).selectExpr("id", "cast(null as bigint) as timestamp", "'A_1' as machine_id", "cast(1 as float) as temperature")
+    assert _routed(spark, rows, tempfile.mkdtemp(prefix="run-")).count() == 0
